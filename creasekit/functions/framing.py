@@ -12,15 +12,20 @@ lineage, de-duplication) runs as Spark expressions.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BOM = "﻿"
+# Ship this module's code with the UDF, so executors need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BOM = "\ufeff"
 _WHITE = " \t\n\r"
-_DECODER = json.JSONDecoder()
 
 FRAME_TYPE = T.ArrayType(T.StructType([
     T.StructField("row_number", T.LongType()),
@@ -51,7 +56,7 @@ def _describe(obj) -> tuple[bool, int | None]:
     return is_match, number
 
 
-def split_documents(body: str | None) -> list[dict] | None:
+def split_documents(body: str | None, decoder: json.JSONDecoder | None = None) -> list[dict] | None:
     """Documents of one body, or None when the body is not entirely JSON.
 
     A leading byte-order mark is ignored.  A body holding exactly one array
@@ -59,6 +64,7 @@ def split_documents(body: str | None) -> list[dict] | None:
     """
     if body is None:
         return None
+    decoder = decoder or json.JSONDecoder()
     text = body[1:] if body.startswith(BOM) else body
     n = len(text)
     pos = _skip_white(text, 0)
@@ -67,7 +73,7 @@ def split_documents(body: str | None) -> list[dict] | None:
     values = []
     while pos < n:
         try:
-            obj, end = _DECODER.raw_decode(text, pos)
+            obj, end = decoder.raw_decode(text, pos)
         except ValueError:
             return None
         values.append((obj, text[pos:end]))
@@ -92,7 +98,8 @@ def _skip_white(text: str, pos: int) -> int:
 
 @F.pandas_udf(FRAME_TYPE)
 def _frame_udf(bodies: pd.Series) -> pd.Series:
-    return bodies.map(split_documents)
+    decoder = json.JSONDecoder()
+    return bodies.map(lambda body: split_documents(body, decoder))
 
 
 def frame_documents(body: str | Column) -> Column:

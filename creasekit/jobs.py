@@ -401,3 +401,135 @@ def match_latest_revision(spark, data_dir):
 
 def union_all(parts):
     return reduce(DataFrame.unionByName, parts)
+
+
+# -- incremental refresh ------------------------------------------------------------------------
+def refreshed_store(spark, data_dir, label: str, commit: str = "rename", stop_after_writes=None,
+                    root: str | None = None):
+    """Layers bootstrapped from match_raw, then one refresh over both landed sources."""
+    from .streaming.refresh import refresh
+    store = empty_store(spark, root or new_work_dir(spark, label),
+                        raw_paths=[f"{data_dir}/match_raw.parquet"], commit=commit)
+    write_layers(store, store.read("match_raw"))
+    store.stop_after_writes = stop_after_writes
+    result = refresh(store, read_landed(spark, data_dir))
+    return store, result
+
+
+def star_schema_refresh(spark, data_dir):
+    from .streaming.refresh import refresh, table_counts
+    store, _ = refreshed_store(spark, data_dir, "refresh")
+    refresh(store, read_landed(spark, data_dir))
+    return table_counts(store)
+
+
+def idle_refresh(spark, data_dir):
+    from .streaming.refresh import refresh
+    store, _ = refreshed_store(spark, data_dir, "idle")
+    before = {t: store.count(t) for t in STAR_TABLES}
+    refresh(store, read_landed(spark, data_dir))
+    rows = [(t, store.count(t) - before[t]) for t in STAR_TABLES]
+    return spark.createDataFrame(rows, "table_name string, rows_added bigint")
+
+
+def refresh_on_object_store(spark, data_dir):
+    from .streaming.refresh import refresh, table_counts
+    store, _ = refreshed_store(spark, data_dir, "object-store", commit="marker")
+    refresh(store, read_landed(spark, data_dir))
+    return table_counts(store)
+
+
+def clean_incremental(spark, data_dir):
+    store, _ = refreshed_store(spark, data_dir, "clean-incremental")
+    return store.read("match_detail_clean").select(
+        "match_type_number", "first_team", "second_team", "venue", "event_date", "match_result",
+        "stg_file_name", "stg_file_row_number")
+
+
+def incremental_dims(spark, data_dir):
+    store, _ = refreshed_store(spark, data_dir, "incremental-dims")
+    teams = store.read("team_dim")
+    null = F.lit(None).cast("string")
+    parts = [
+        teams.select(F.lit("team_dim").alias("dimension"), F.col("team_id").alias("id"),
+                     F.col("team_name").alias("name"), null.alias("team_name"), null.alias("city")),
+        store.read("player_dim").join(teams, "team_id").select(
+            F.lit("player_dim").alias("dimension"), F.col("player_id").alias("id"),
+            F.col("player_name").alias("name"), "team_name", null.alias("city")),
+        store.read("venue_dim").select(F.lit("venue_dim").alias("dimension"), F.col("venue_id").alias("id"),
+                                       F.col("venue_name").alias("name"), null.alias("team_name"), "city"),
+        store.read("match_type_dim").select(
+            F.lit("match_type_dim").alias("dimension"), F.col("match_type_id").alias("id"),
+            F.col("match_type").alias("name"), null.alias("team_name"), null.alias("city")),
+        store.read("referee_dim").select(
+            F.lit("referee_dim").alias("dimension"), F.col("referee_id").alias("id"),
+            F.col("referee_name").alias("name"), null.alias("team_name"), null.alias("city")),
+    ]
+    return union_all(parts)
+
+
+def incremental_match_fact(spark, data_dir):
+    store, result = refreshed_store(spark, data_dir, "incremental-match-fact")
+    return store.read_batches("match_fact", result.processed_batches).select(
+        "match_id", "date_id", "referee_id", "team_a_id", "team_b_id", "venue_id",
+        "total_score_by_team_a", "total_score_by_team_b", "winner_team_id")
+
+
+def incremental_delivery_fact(spark, data_dir):
+    store, result = refreshed_store(spark, data_dir, "incremental-delivery-fact")
+    return store.read_batches("delivery_fact", result.processed_batches)
+
+
+def sixes_by_venue_after_refresh(spark, data_dir):
+    store, _ = refreshed_store(spark, data_dir, "sixes-refresh")
+    return analytics.sixes_by_venue(store.read("delivery_fact"), store.read("match_fact"),
+                                    store.read("venue_dim"))
+
+
+# -- whole-schema builds and bulk loads -----------------------------------------------------------
+def star_schema_rebuild_from_raw(spark, data_dir):
+    from .plans.star_schema import rebuild_from_raw
+    store = empty_store(spark, new_work_dir(spark, "rebuild"),
+                        raw_paths=[f"{data_dir}/match_raw.parquet"])
+    return rebuild_from_raw(store, store.read("match_raw"))
+
+
+def star_schema_bootstrap(spark, data_dir):
+    from .plans.star_schema import bootstrap
+    store = empty_store(spark, new_work_dir(spark, "bootstrap"))
+    counts, _rejects = bootstrap(store, read_landed(spark, data_dir))
+    return counts
+
+
+def raw_bulk_load(spark, data_dir, on_error: str = "continue"):
+    """Stage files into the raw table (match_raw read in place), skipping loaded content."""
+    from .streaming.refresh import load_new_files
+    store = empty_store(spark, new_work_dir(spark, "bulk-load"),
+                        raw_paths=[f"{data_dir}/match_raw.parquet"])
+    load_new_files(store, read_stage(spark, data_dir), on_error=on_error)
+    return store.read("match_raw")
+
+
+def team_ids_by_batch(spark, data_dir):
+    """Team ids assigned batch by batch, batches being load years of the kept documents.
+
+    Adding each batch's unseen names in name order after the current largest
+    id gives, over all batches, ids in order of (first batch year, name), so
+    one distributed numbering replaces the batch loop.
+    """
+    from .operators.keys import assign_ids
+    m = star(spark, data_dir).matches
+    year = F.year(F.date_from_unix_date(
+        F.floor(F.unix_micros("stg_modified_ts") / F.lit(86_400_000_000)).cast("int"))).cast("bigint")
+    names = m.select(year.alias("y"), F.explode(F.array("first_team", "second_team")).alias("team_name"))
+    first = (names.where(F.col("team_name").isNotNull())
+             .groupBy("team_name").agg(F.min("y").alias("first_year")))
+    return assign_ids(first, ["first_year", "team_name"], "team_id").select(
+        "team_id", "team_name", "first_year")
+
+
+def revision_field_diff(spark, data_dir):
+    from .plans import revisions
+    raw = read_raw(spark, data_dir)
+    new_rows = landed.raw_rows(landed.chosen_files(read_landed(spark, data_dir), raw))
+    return revisions.revision_field_diff(raw, new_rows)

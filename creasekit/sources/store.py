@@ -32,10 +32,15 @@ from pyspark.sql import types as T
 from ..schemas import STAR_TABLES
 
 
+class WriteStopped(Exception):
+    """Raised after a configured number of table writes (used to rehearse a crash)."""
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, commit: str = "rename",
                  external: dict[str, list[str]] | None = None,
-                 schemas: dict[str, T.StructType] | None = None):
+                 schemas: dict[str, T.StructType] | None = None,
+                 stop_after_writes: int | None = None):
         if commit not in ("rename", "marker"):
             raise ValueError("commit must be 'rename' or 'marker'")
         self.spark = spark
@@ -43,6 +48,8 @@ class TableStore:
         self.commit = commit
         self.external = dict(external or {})
         self.schemas = {**STAR_TABLES, **(schemas or {})}
+        self.stop_after_writes = stop_after_writes
+        self.writes = 0
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -149,6 +156,7 @@ class TableStore:
         self.external.pop(table, None)
         conformed = _conform(df, self.schemas[table])
         conformed.write.mode("overwrite").parquet(self.path(table))
+        self._written()
 
     def committed(self, table: str, batch_id: str) -> bool:
         if self.commit == "rename":
@@ -165,9 +173,19 @@ class TableStore:
             staging = f"{self.root}/_staging/{attempt}"
             conformed.write.mode("errorifexists").parquet(staging)
             self._fs.mkdirs(self._Path(self.path(table)))
-            return bool(self._fs.rename(self._Path(staging), self._Path(f"{self.path(table)}/b-{batch_id}")))
-        conformed.write.mode("errorifexists").parquet(f"{self.path(table)}/_attempts/{attempt}")
-        return self._write_marker(f"{self.root}/_commits/{table}/b-{batch_id}", attempt)
+            done = bool(self._fs.rename(self._Path(staging),
+                                        self._Path(f"{self.path(table)}/b-{batch_id}")))
+        else:
+            conformed.write.mode("errorifexists").parquet(f"{self.path(table)}/_attempts/{attempt}")
+            done = self._write_marker(f"{self.root}/_commits/{table}/b-{batch_id}", attempt)
+        if done:
+            self._written()
+        return done
+
+    def _written(self) -> None:
+        self.writes += 1
+        if self.stop_after_writes is not None and self.writes >= self.stop_after_writes:
+            raise WriteStopped(f"stopped after {self.writes} table writes")
 
     def count(self, table: str) -> int:
         return self.read(table).count()

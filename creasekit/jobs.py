@@ -393,10 +393,20 @@ def load_verification(spark, data_dir):
 
 
 def match_latest_revision(spark, data_dir):
+    """Winning document per match over raw and newly chosen files; the clean tables of the
+    re-issued matches are replaced by their winners' rows."""
     from .plans import revisions
-    raw = read_raw(spark, data_dir)
-    files = read_landed(spark, data_dir)
-    return revisions.latest_revision(raw, landed.raw_rows(landed.chosen_files(files, raw)))
+    store = built_store(spark, data_dir, "latest-revision")
+    raw = store.read("match_raw")
+    new_rows = landed.raw_rows(landed.chosen_files(read_landed(spark, data_dir), raw)).checkpoint(eager=True)
+    latest = revisions.latest_revision(raw, new_rows).checkpoint(eager=True)
+    winners = revisions.winning_documents(raw, new_rows)
+    current = {t: store.read(t) for t in ("match_detail_clean", "player_clean_tbl", "delivery_clean_tbl")}
+    # Materialise all three before replacing any: each reads match_detail_clean.
+    upserted = {t: df.checkpoint(eager=True) for t, df in revisions.upsert_clean(current, winners).items()}
+    for table, df in upserted.items():
+        store.replace(table, df)
+    return latest
 
 
 def union_all(parts):
@@ -533,3 +543,67 @@ def revision_field_diff(spark, data_dir):
     raw = read_raw(spark, data_dir)
     new_rows = landed.raw_rows(landed.chosen_files(read_landed(spark, data_dir), raw))
     return revisions.revision_field_diff(raw, new_rows)
+
+
+# -- restart and equivalence rehearsals -----------------------------------------------------------
+def refresh_restart_after_failure(spark, data_dir, stop_points: tuple[int, ...] = (1, 4, 9, 13)):
+    """Stop a refresh right after its k-th table write, rerun it, and compare with an uninterrupted run.
+
+    Reports, per table, the final row count and the largest number of
+    duplicate rows the interrupted runs added beyond the uninterrupted one,
+    and fails if any dimension id differs.
+    """
+    from .plans.compare import duplicate_rows
+    from .sources.store import WriteStopped
+    from .streaming.refresh import refresh
+    files = read_landed(spark, data_dir)
+    ref_store, _ = refreshed_store(spark, data_dir, "restart-reference")
+    tables = list(STAR_TABLES)
+    ref_counts = {t: ref_store.count(t) for t in tables}
+    ref_dups = {t: duplicate_rows(ref_store.read(t)) for t in tables}
+    worst = {t: 0 for t in tables}
+    for k in stop_points:
+        try:
+            store, _ = refreshed_store(spark, data_dir, f"restart-{k}", stop_after_writes=None)
+            store.stop_after_writes = store.writes + k
+            refresh(store, files)
+        except WriteStopped:
+            store.stop_after_writes = None
+            refresh(store, files)
+        for t in tables:
+            if store.count(t) != ref_counts[t]:
+                raise AssertionError(f"{t}: {store.count(t)} rows after restart at write {k}, "
+                                     f"{ref_counts[t]} without")
+            worst[t] = max(worst[t], duplicate_rows(store.read(t)) - ref_dups[t])
+        for dim, id_col in (("team_dim", "team_id"), ("player_dim", "player_id"),
+                            ("venue_dim", "venue_id"), ("match_type_dim", "match_type_id"),
+                            ("referee_dim", "referee_id"), ("date_dim", "date_id")):
+            a, b = store.read(dim), ref_store.read(dim)
+            if a.exceptAll(b).count() or b.exceptAll(a).count():
+                raise AssertionError(f"{dim}: ids differ after restart at write {k}")
+    rows = [(t, ref_counts[t], worst[t]) for t in tables]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, duplicates_added bigint")
+
+
+def incremental_equals_bootstrap(spark, data_dir):
+    """Feed match_raw year by year (UTC year of stg_modified_ts) through the incremental steps
+    and compare every table with the bootstrap over all of match_raw, on natural keys."""
+    from .plans.compare import multiset_difference, natural
+    from .streaming.refresh import refresh
+    raw = read_raw(spark, data_dir)
+    boot = empty_store(spark, new_work_dir(spark, "equal-bootstrap"),
+                       raw_paths=[f"{data_dir}/match_raw.parquet"])
+    write_layers(boot, boot.read("match_raw"))
+    inc = empty_store(spark, new_work_dir(spark, "equal-incremental"))
+    year = F.year(F.date_from_unix_date(
+        F.floor(F.unix_micros("stg_modified_ts") / F.lit(86_400_000_000)).cast("int")))
+    keyed = raw.withColumn("_year", year)
+    years = [r[0] for r in keyed.select("_year").distinct().orderBy("_year").collect()]
+    for y in years:
+        inc.append("match_raw", keyed.where(F.col("_year") == y).drop("_year"), f"year-{y:04d}")
+        refresh(inc, None)
+    tables = [t for t in STAR_TABLES if t != "match_raw"]
+    a = natural({t: boot.read(t) for t in tables})
+    b = natural({t: inc.read(t) for t in tables})
+    rows = [(t, *multiset_difference(a[t], b[t])) for t in tables]
+    return spark.createDataFrame(rows, "table_name string, rows_missing bigint, rows_extra bigint")

@@ -187,6 +187,11 @@ class TableStore:
         if self.stop_after_writes is not None and self.writes >= self.stop_after_writes:
             raise WriteStopped(f"stopped after {self.writes} table writes")
 
+    def ensure(self, table: str) -> str:
+        """Create the table's folder if absent (a file stream needs it to exist)."""
+        self._fs.mkdirs(self._Path(self.path(table)))
+        return self.path(table)
+
     def count(self, table: str) -> int:
         return self.read(table).count()
 

@@ -4,8 +4,12 @@ A global row_number() would pull every member into one task.  Instead the
 members are range-partitioned on the natural key and sorted within each
 partition; a tiny per-partition count (one row per partition) gives each
 partition its offset, and a row's id is start + offset + its position.
-The ranged data is checkpointed first, so the counting pass and the
-numbering pass see exactly the same partitions, also after an executor loss.
+
+The range repartition names its partition count, so adaptive execution
+neither coalesces nor splits it, and its range bounds are fixed in the
+shuffle: the counting pass and the numbering pass read the same partitions
+(the exchange is reused), and a recomputed partition after an executor loss
+holds the same rows in the same order.
 """
 
 from __future__ import annotations
@@ -13,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
 
 _POS_MASK = (1 << 33) - 1
 
@@ -26,13 +29,11 @@ def assign_ids(members: DataFrame, order_cols: list[str], id_col: str, start: in
     column comes first, followed by the member's columns.
     """
     spark = members.sparkSession
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (members.repartitionByRange(n, *order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POS_MASK)))
-              .checkpoint(eager=True))
+              .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POS_MASK))))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",

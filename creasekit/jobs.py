@@ -224,7 +224,7 @@ def fact_delivery_corrected(spark, data_dir):
 
 def fact_match_drops(spark, data_dir):
     store = built_store(spark, data_dir, "fact-drops")
-    kept = kept_documents(store.read("match_raw"))
+    kept = kept_documents(store.read("match_raw"), ("info",))
     return facts.match_fact_drops(
         store.read("match_detail_clean"), store.read("delivery_clean_tbl"), kept,
         store.read("date_dim"), store.read("team_dim"), store.read("venue_dim"),
@@ -304,7 +304,7 @@ def player_name_collisions(spark, data_dir):
 
 
 def ball_fanout_report(spark, data_dir):
-    return analytics.ball_fanout_report(star(spark, data_dir).kept)
+    return analytics.ball_fanout_report(star(spark, data_dir).kept_innings)
 
 
 def delivery_names_not_in_squad(spark, data_dir):

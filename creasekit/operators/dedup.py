@@ -25,15 +25,20 @@ def with_match_number(raw: DataFrame) -> DataFrame:
     return raw.withColumn("match_type_number", match_number("info"))
 
 
-def kept_documents(raw: DataFrame) -> DataFrame:
+ROOTS = ("meta", "info", "innings")
+
+
+def kept_documents(raw: DataFrame, roots: tuple[str, ...] = ROOTS) -> DataFrame:
     """One raw row per match_type_number: its first-loaded document.
 
-    Returns the raw columns plus match_type_number.  Of identical first rows
-    exactly one survives.  The ordering struct leads with the load order; the
-    remaining fields only break ties between identical copies.
+    Returns match_type_number, the lineage columns and the requested roots
+    (only those are read and moved, so a build that needs info alone never
+    reads innings).  Of identical first rows exactly one survives: the
+    ordering struct leads with the load order and the content key, and rows
+    equal on those are copies of the same document.
     """
-    keyed = with_match_number(raw)
-    order = LOAD_ORDER + ["stg_file_hashkey", "meta", "info", "innings"]
+    keyed = raw if "match_type_number" in raw.columns else with_match_number(raw)
+    order = LOAD_ORDER + ["stg_file_hashkey"] + list(roots)
     best = (keyed.groupBy("match_type_number")
             .agg(F.min(F.struct(*order)).alias("_first")))
     return best.select("match_type_number", *[F.col(f"_first.{c}").alias(c) for c in order])

@@ -16,6 +16,13 @@ from ..functions.json_fields import (EXTRA_TYPES, as_bigint, as_date, match_numb
 from ..schemas import LINEAGE_COLUMNS
 
 
+def _match_number(raw: DataFrame):
+    """The document's match number: the column when present, else read from info."""
+    if "match_type_number" in raw.columns:
+        return F.col("match_type_number")
+    return match_number("info").alias("match_type_number")
+
+
 def match_detail(raw: DataFrame) -> DataFrame:
     """One typed row per raw document (match_detail_clean's columns)."""
     i = F.col("_i")
@@ -24,8 +31,7 @@ def match_detail(raw: DataFrame) -> DataFrame:
     result = text(i["outcome"]["result"])
     winner = text(i["outcome"]["winner"])
     stage = F.coalesce(text(i["event"]["match_number"]), text(i["event"]["stage"]), F.lit("NA"))
-    return (raw.select(match_number("info").alias("match_type_number"),
-                       parse_info("info").alias("_i"), *LINEAGE_COLUMNS)
+    return (raw.select(_match_number(raw), parse_info("info").alias("_i"), *LINEAGE_COLUMNS)
             .select(
                 "match_type_number",
                 text(i["event"]["name"]).alias("event_name"),
@@ -56,8 +62,7 @@ def match_detail(raw: DataFrame) -> DataFrame:
 def players(raw: DataFrame, lineage: bool = True) -> DataFrame:
     """One row per (match, squad key, listed name); non-text elements give no row."""
     keep = LINEAGE_COLUMNS if lineage else []
-    squads = raw.select(match_number("info").alias("match_type_number"),
-                        parse_info("info")["players"].alias("_p"), *keep)
+    squads = raw.select(_match_number(raw), parse_info("info")["players"].alias("_p"), *keep)
     teams = squads.select("match_type_number", F.explode("_p").alias("country", "_names"), *keep)
     names = teams.select("match_type_number", "country", F.explode("_names").alias("_e"), *keep)
     return (names.where(F.schema_of_variant("_e") == "STRING")
@@ -71,8 +76,7 @@ def balls(raw: DataFrame, lineage: bool = False) -> DataFrame:
     Keeps the parsed delivery struct in `_d` for callers that fan it out.
     """
     keep = LINEAGE_COLUMNS if lineage else []
-    inn = raw.select(match_number("info").alias("match_type_number"),
-                     F.posexplode(parse_innings("innings")).alias("_ip", "_inn"), *keep)
+    inn = raw.select(_match_number(raw), F.posexplode(parse_innings("innings")).alias("_ip", "_inn"), *keep)
     ovs = inn.select("match_type_number", (F.col("_ip") + 1).alias("innings_no"),
                      F.col("_inn.team").alias("team_name"),
                      F.posexplode("_inn.overs").alias("_op", "_ov"), *keep)

@@ -12,8 +12,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ..operators.dedup import kept_documents
+from ..schemas import MATCH_RAW
 from ..sources import landed
 from ..sources.store import TableStore
 from . import clean, dimensions, facts
@@ -24,6 +26,9 @@ FACT_TABLES = ["match_fact", "delivery_fact"]
 ALL_TABLES = ["match_raw"] + CLEAN_TABLES + DIM_TABLES + FACT_TABLES
 
 
+KEPT_SCHEMA = T.StructType([T.StructField("match_type_number", T.LongType()), *MATCH_RAW.fields])
+
+
 class StarSchema:
     """Every layer over one raw table, as lazy DataFrames (nothing is written)."""
 
@@ -33,7 +38,13 @@ class StarSchema:
 
     @cached_property
     def kept(self) -> DataFrame:
-        return kept_documents(self.raw)
+        """Kept documents with info only (match-level builds never read innings)."""
+        return kept_documents(self.raw, ("info",))
+
+    @cached_property
+    def kept_innings(self) -> DataFrame:
+        """Kept documents with innings only, for the ball-level builds."""
+        return kept_documents(self.raw, ("innings",))
 
     @cached_property
     def matches(self) -> DataFrame:
@@ -45,15 +56,15 @@ class StarSchema:
 
     @cached_property
     def deliveries(self) -> DataFrame:
-        return clean.deliveries(self.kept)
+        return clean.deliveries(self.kept_innings)
 
     @cached_property
     def per_ball(self) -> DataFrame:
-        return clean.deliveries_per_ball(self.kept)
+        return clean.deliveries_per_ball(self.kept_innings)
 
     @cached_property
     def wickets(self) -> DataFrame:
-        return clean.wicket_entries(self.kept)
+        return clean.wicket_entries(self.kept_innings)
 
     @cached_property
     def date_dim(self) -> DataFrame:
@@ -109,12 +120,18 @@ class StarSchema:
         }.get(name, lambda: getattr(self, name))()
 
 
+KEPT_WORK_TABLE = "_kept_documents"
+
+
 def write_layers(store: TableStore, raw: DataFrame) -> None:
     """Replace the clean, dimension and fact tables with their builds over raw.
 
-    The kept documents feed four builds, so they are checkpointed once.
+    The kept documents feed four builds, so they are written once as a
+    Parquet work table; each build then reads only the roots it needs.
     """
-    kept = kept_documents(raw).checkpoint(eager=True)
+    store.schemas[KEPT_WORK_TABLE] = KEPT_SCHEMA
+    store.replace(KEPT_WORK_TABLE, kept_documents(raw))
+    kept = store.read(KEPT_WORK_TABLE)
     store.replace("match_detail_clean", clean.match_detail(kept))
     store.replace("player_clean_tbl", clean.players(kept))
     store.replace("delivery_clean_tbl", clean.deliveries(kept))

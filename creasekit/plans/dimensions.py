@@ -93,8 +93,9 @@ def team_dim(matches: DataFrame) -> DataFrame:
 
 def player_members(players: DataFrame, teams: DataFrame) -> DataFrame:
     """Distinct (team_id, player_name, team_name) of squad rows whose country is a team."""
+    # The planner broadcasts the team dimension when its measured size allows.
     joined = players.select("country", "player_name").join(
-        F.broadcast(teams.select("team_id", F.col("team_name").alias("country"))), "country")
+        teams.select("team_id", F.col("team_name").alias("country")), "country")
     return joined.select("team_id", "player_name", F.col("country").alias("team_name")).distinct()
 
 

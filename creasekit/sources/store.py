@@ -29,7 +29,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ..schemas import STAR_TABLES
+from ..schemas import NOT_NULL, STAR_TABLES
 
 
 class WriteStopped(Exception):
@@ -40,7 +40,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str, commit: str = "rename",
                  external: dict[str, list[str]] | None = None,
                  schemas: dict[str, T.StructType] | None = None,
-                 stop_after_writes: int | None = None):
+                 stop_after_writes: int | None = None, enforce_not_null: bool = True):
         if commit not in ("rename", "marker"):
             raise ValueError("commit must be 'rename' or 'marker'")
         self.spark = spark
@@ -50,6 +50,7 @@ class TableStore:
         self.schemas = {**STAR_TABLES, **(schemas or {})}
         self.stop_after_writes = stop_after_writes
         self.writes = 0
+        self.enforce_not_null = enforce_not_null
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -151,10 +152,26 @@ class TableStore:
         return [n[2:] for n in names]
 
     # -- writes ----------------------------------------------------------
+    def _check_not_null(self, table: str, staged: str) -> None:
+        """Fail before the commit when a declared NOT NULL column holds NULL in staged data."""
+        if not self.enforce_not_null or table not in NOT_NULL:
+            return
+        from ..operators.checks import assert_not_null
+        assert_not_null(self.spark.read.schema(self.schemas[table]).parquet(staged), table)
+
     def replace(self, table: str, df: DataFrame) -> None:
-        """Replace the whole table (batches included) with df."""
+        """Replace the whole table (batches included) with df.
+
+        Tables with NOT NULL columns are staged and checked first, so a
+        violating build never replaces the table.
+        """
         self.external.pop(table, None)
         conformed = _conform(df, self.schemas[table])
+        if self.enforce_not_null and table in NOT_NULL:
+            staged = f"{self.root}/_staging/{table}-replace-{uuid.uuid4().hex[:12]}"
+            conformed.write.mode("errorifexists").parquet(staged)
+            self._check_not_null(table, staged)
+            conformed = self.spark.read.schema(self.schemas[table]).parquet(staged)
         conformed.write.mode("overwrite").parquet(self.path(table))
         self._written()
 
@@ -172,11 +189,13 @@ class TableStore:
         if self.commit == "rename":
             staging = f"{self.root}/_staging/{attempt}"
             conformed.write.mode("errorifexists").parquet(staging)
+            self._check_not_null(table, staging)
             self._fs.mkdirs(self._Path(self.path(table)))
             done = bool(self._fs.rename(self._Path(staging),
                                         self._Path(f"{self.path(table)}/b-{batch_id}")))
         else:
             conformed.write.mode("errorifexists").parquet(f"{self.path(table)}/_attempts/{attempt}")
+            self._check_not_null(table, f"{self.path(table)}/_attempts/{attempt}")
             done = self._write_marker(f"{self.root}/_commits/{table}/b-{batch_id}", attempt)
         if done:
             self._written()

@@ -44,3 +44,39 @@ def test_bootstrap_counts_match_contract_tables(spark, data_root):
     assert counts["match_detail_clean"] == jobs.clean_match_detail(spark, d).count()
     assert counts["delivery_clean_tbl"] == jobs.clean_deliveries(spark, d).count()
     assert counts["team_dim"] == jobs.dim_team(spark, d).count()
+
+
+def test_not_null_violation_fails_the_write(spark, tmp_path):
+    import pytest
+    from creasekit.operators.checks import ConstraintViolation
+    from creasekit.sources.store import TableStore
+    store = TableStore(spark, str(tmp_path / "w"))
+    bad = spark.createDataFrame([(1, None)], "team_id bigint, team_name string")
+    with pytest.raises(ConstraintViolation):
+        store.replace("team_dim", bad)
+    with pytest.raises(ConstraintViolation):
+        store.append("team_dim", bad, "b1")
+    assert store.read("team_dim").count() == 0
+    store.append("team_dim", spark.createDataFrame([(1, "A")], "team_id bigint, team_name string"), "b2")
+    assert store.read("team_dim").count() == 1
+
+
+def test_bulk_load_aborts_without_writing(spark, data_root):
+    import pytest
+    from creasekit.sources import landed
+    from creasekit.sources.store import TableStore
+    from creasekit.streaming.refresh import LoadRejected, load_new_files
+    d = os.path.join(data_root, "sf0.01")
+    files = jobs.read_landed(spark, d)
+    raw = jobs.read_raw(spark, d)
+    chosen_rejects = landed.load_rejects(landed.chosen_files(files, raw)).count()
+    store = TableStore(spark, os.path.join(jobs.new_work_dir(spark, "abort"), "s"),
+                       external={"match_raw": [f"{d}/match_raw.parquet"]})
+    if chosen_rejects:
+        with pytest.raises(LoadRejected):
+            load_new_files(store, files, on_error="abort")
+        assert store.read("match_raw").count() == raw.count()
+    load_new_files(store, files, on_error="continue")
+    once = store.read("match_raw").count()
+    load_new_files(store, files, on_error="continue")
+    assert store.read("match_raw").count() == once > raw.count()

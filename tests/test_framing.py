@@ -68,3 +68,19 @@ def test_load_once_skips_loaded_and_duplicate_content(spark):
     raw = spark.createDataFrame([(hashlib.md5(loaded_body.encode()).hexdigest(),)], "stg_file_hashkey string")
     chosen = [(r.source, r.file_name) for r in landed.load_once(files, raw).collect()]
     assert chosen == [("bucket", "y.json")]
+
+
+def test_read_landed_dir_gives_relative_names_and_text(spark, tmp_path):
+    import os
+    root = tmp_path / "stage"
+    (root / "matches" / "json").mkdir(parents=True)
+    body = "﻿" + json.dumps(MATCH)
+    (root / "matches" / "json" / "one (1).json").write_bytes(body.encode("utf-8"))
+    (root / "top.json").write_text("[" + json.dumps(MATCH) + "]", encoding="utf-8")
+    files = landed.read_landed_dir(spark, str(root), "stage")
+    got = {r.file_name: r.body for r in files.collect()}
+    assert set(got) == {"matches/json/one (1).json", "top.json"}
+    assert got["matches/json/one (1).json"] == body
+    docs = landed.json_document_split(files).collect()
+    assert len(docs) == 2 and all(d.is_match for d in docs)
+    assert os.path.isdir(root)

@@ -402,10 +402,10 @@ def match_latest_revision(spark, data_dir):
     latest = revisions.latest_revision(raw, new_rows).checkpoint(eager=True)
     winners = revisions.winning_documents(raw, new_rows)
     current = {t: store.read(t) for t in ("match_detail_clean", "player_clean_tbl", "delivery_clean_tbl")}
-    # Materialise all three before replacing any: each reads match_detail_clean.
-    upserted = {t: df.checkpoint(eager=True) for t, df in revisions.upsert_clean(current, winners).items()}
-    for table, df in upserted.items():
-        store.replace(table, df)
+    # Each new version is written beside the one it reads; readers switch at the pointer.
+    upserted = revisions.upsert_clean(current, winners)
+    for table in ("player_clean_tbl", "delivery_clean_tbl", "match_detail_clean"):
+        store.replace(table, upserted[table])
     return latest
 
 
@@ -427,9 +427,8 @@ def refreshed_store(spark, data_dir, label: str, commit: str = "rename", stop_af
 
 
 def star_schema_refresh(spark, data_dir):
-    from .streaming.refresh import refresh, table_counts
+    from .streaming.refresh import table_counts
     store, _ = refreshed_store(spark, data_dir, "refresh")
-    refresh(store, read_landed(spark, data_dir))
     return table_counts(store)
 
 
@@ -443,6 +442,7 @@ def idle_refresh(spark, data_dir):
 
 
 def refresh_on_object_store(spark, data_dir):
+    """The refresh with marker commits (no rename needed); a rerun adds nothing."""
     from .streaming.refresh import refresh, table_counts
     store, _ = refreshed_store(spark, data_dir, "object-store", commit="marker")
     refresh(store, read_landed(spark, data_dir))

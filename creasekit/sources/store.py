@@ -1,36 +1,51 @@
-"""Layered table store: one folder of Parquet files per table, batch commits done once.
+"""Layered table store: Parquet folders per table, versioned replaces, batch commits done once.
 
-A table is the Parquet data written by replace() plus every committed batch
-folder `b-<batch_id>` of append().  Batch ids are chosen by the caller from
-its input (a source batch, a stream epoch), so a job that is stopped after
-any write and rerun finds its earlier batches committed and skips them:
-every table write is applied exactly once.
+Layout of a table `t` under the store root:
 
-Two commit modes:
+* `t/<version>/` holds the data of the last replace() (part files) and,
+  below it, every committed batch `b-<batch_id>` appended since;
+* `_versions/t/<version>` is an empty object per completed replace; the
+  current version is the greatest name.  A replace writes a new version
+  folder and only then creates its pointer, so readers switch from the old
+  to the new version at once and a failed replace is never seen.  Old
+  versions stay in place until the operator removes them.
+
+Batch ids are chosen by the caller from its input (a source batch, a stream
+epoch), so a job stopped after any write and rerun finds its earlier batches
+committed and skips them: every table write is applied exactly once.
+
+Two commit modes for batches:
 
 * "rename" (HDFS, local disks): a batch is written under `_staging/` and
-  renamed into the table folder.  Readers, batch or streaming, only ever
+  renamed into the version folder.  Readers, batch or streaming, only ever
   see whole batches.
 * "marker" (object stores, where rename is a copy): a batch is written to
-  its own attempt folder inside the table's hidden `_attempts/` and is
-  committed by creating the object `_commits/<table>/b-<batch_id>`, named
-  by the attempt, without overwrite.  Creating one object is atomic, so the
-  first attempt to commit wins; readers list the commit objects and read
+  its own attempt folder inside the version's hidden `_attempts/` and is
+  committed by creating the object `_commits/t/<version>/b-<batch_id>`,
+  naming the attempt, without overwrite.  Creating one object is atomic, so
+  the first attempt to commit wins; readers list the commit objects and read
   exactly the committed attempts.
 
+Declared NOT NULL columns are counted with observe() during the write
+itself, and a violating write is never committed.
+
 File-system calls go through the Hadoop FileSystem of the path, so the same
 code runs on any URI the cluster can reach.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import NOT_NULL, STAR_TABLES
 
+FIRST_VERSION = "v0000000000000000000-initial"
+
 
 class WriteStopped(Exception):
     """Raised after a configured number of table writes (used to rehearse a crash)."""
@@ -55,10 +70,7 @@ class TableStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    # -- paths and file-system helpers ---------------------------------
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
+    # -- file-system helpers ---------------------------------------------
     def _exists(self, p: str) -> bool:
         return bool(self._fs.exists(self._Path(p)))
 
@@ -88,24 +100,34 @@ class TableStore:
         reader.close()
         return line or ""
 
+    # -- versions ----------------------------------------------------------
+    def version(self, table: str) -> str:
+        """Name of the table's current version (the initial one until a replace)."""
+        names = self._list(f"{self.root}/_versions/{table}")
+        return names[-1] if names else FIRST_VERSION
+
+    def path(self, table: str) -> str:
+        """Folder of the table's current version; streams read it recursively."""
+        return f"{self.root}/{table}/{self.version(table)}"
+
+    def ensure(self, table: str) -> str:
+        """Create the current version's folder if absent (a file stream needs it to exist)."""
+        self._fs.mkdirs(self._Path(self.path(table)))
+        return self.path(table)
+
+    def _commit_dir(self, table: str) -> str:
+        return f"{self.root}/_commits/{table}/{self.version(table)}"
+
     # -- reads -----------------------------------------------------------
     def data_paths(self, table: str) -> list[str]:
         """Folders and files that currently make up the table."""
-        paths = list(self.external.get(table, []))
+        version = self.version(table)
+        paths = list(self.external.get(table, [])) if version == FIRST_VERSION else []
         base = self.path(table)
         names = self._list(base)
-        if self.commit == "rename":
-            if any(n.startswith("part-") for n in names):
-                paths.append(base + "/part-*")
-            paths += [f"{base}/{n}" for n in names if n.startswith("b-")]
-        else:
-            if any(n.startswith("part-") for n in names):
-                paths.append(base + "/part-*")
-            for marker in self._list(f"{self.root}/_commits/{table}"):
-                attempt = self._read_marker(f"{self.root}/_commits/{table}/{marker}")
-                # A replace() overwrote the folder: its older attempts are gone.
-                if self._exists(f"{base}/_attempts/{attempt}"):
-                    paths.append(f"{base}/_attempts/{attempt}")
+        if any(n.startswith("part-") for n in names):
+            paths.append(base + "/part-*")
+        paths += self.read_batches_paths(table, self.batches(table))
         return paths
 
     def read(self, table: str, exclude_batch: str | None = None) -> DataFrame:
@@ -131,7 +153,7 @@ class TableStore:
             if self.commit == "rename":
                 paths.append(f"{self.path(table)}/b-{b}")
             else:
-                attempt = self._read_marker(f"{self.root}/_commits/{table}/b-{b}")
+                attempt = self._read_marker(f"{self._commit_dir(table)}/b-{b}")
                 paths.append(f"{self.path(table)}/_attempts/{attempt}")
         return paths
 
@@ -144,59 +166,61 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def batches(self, table: str) -> list[str]:
-        """Committed batch ids, in name order."""
+        """Committed batch ids of the current version, in name order."""
         if self.commit == "rename":
             names = [n for n in self._list(self.path(table)) if n.startswith("b-")]
         else:
-            names = self._list(f"{self.root}/_commits/{table}")
+            names = self._list(self._commit_dir(table))
         return [n[2:] for n in names]
 
-    # -- writes ----------------------------------------------------------
-    def _check_not_null(self, table: str, staged: str) -> None:
-        """Fail before the commit when a declared NOT NULL column holds NULL in staged data."""
-        if not self.enforce_not_null or table not in NOT_NULL:
-            return
-        from ..operators.checks import assert_not_null
-        assert_not_null(self.spark.read.schema(self.schemas[table]).parquet(staged), table)
+    def committed(self, table: str, batch_id: str) -> bool:
+        if self.commit == "rename":
+            return self._exists(f"{self.path(table)}/b-{batch_id}")
+        return self._exists(f"{self._commit_dir(table)}/b-{batch_id}")
 
-    def replace(self, table: str, df: DataFrame) -> None:
-        """Replace the whole table (batches included) with df.
+    # -- writes ----------------------------------------------------------
+    def _write_checked(self, table: str, df: DataFrame, target: str) -> None:
+        """Write df to target; raise ConstraintViolation when a NOT NULL column holds NULL.
 
-        Tables with NOT NULL columns are staged and checked first, so a
-        violating build never replaces the table.
+        The NULL counts are observed during the write, so checking costs no
+        extra pass; the caller commits only after this returns.
         """
-        self.external.pop(table, None)
         conformed = _conform(df, self.schemas[table])
-        if self.enforce_not_null and table in NOT_NULL:
-            staged = f"{self.root}/_staging/{table}-replace-{uuid.uuid4().hex[:12]}"
-            conformed.write.mode("errorifexists").parquet(staged)
-            self._check_not_null(table, staged)
-            conformed = self.spark.read.schema(self.schemas[table]).parquet(staged)
-        conformed.write.mode("overwrite").parquet(self.path(table))
-        self._written()
+        cols = NOT_NULL.get(table, []) if self.enforce_not_null else []
+        if not cols:
+            conformed.write.mode("errorifexists").parquet(target)
+            return
+        obs = Observation(f"not_null_{table}_{uuid.uuid4().hex[:8]}")
+        observed = conformed.observe(obs, *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+        observed.write.mode("errorifexists").parquet(target)
+        bad = {c: n for c, n in obs.get.items() if n}
+        if bad:
+            from ..operators.checks import ConstraintViolation
+            raise ConstraintViolation(f"{table}: NULL in NOT NULL columns {bad}")
 
-    def committed(self, table: str, batch_id: str) -> bool:
-        if self.commit == "rename":
-            return self._exists(f"{self.path(table)}/b-{batch_id}")
-        return self._exists(f"{self.root}/_commits/{table}/b-{batch_id}")
+    def replace(self, table: str, df: DataFrame) -> None:
+        """Replace the whole table (its batches included) with df, atomically for readers."""
+        version = f"v{time.time_ns():019d}-{uuid.uuid4().hex[:8]}"
+        self._write_checked(table, df, f"{self.root}/{table}/{version}")
+        self._fs.mkdirs(self._Path(f"{self.root}/_versions/{table}"))
+        self._write_marker(f"{self.root}/_versions/{table}/{version}", "")
+        self._written()
 
     def append(self, table: str, df: DataFrame, batch_id: str) -> bool:
         """Append df as batch `batch_id`, exactly once; False when already committed."""
         if self.committed(table, batch_id):
             return False
-        conformed = _conform(df, self.schemas[table])
         attempt = f"{table}-{batch_id}-{uuid.uuid4().hex[:12]}"
         if self.commit == "rename":
             staging = f"{self.root}/_staging/{attempt}"
-            conformed.write.mode("errorifexists").parquet(staging)
-            self._check_not_null(table, staging)
+            self._write_checked(table, df, staging)
             self._fs.mkdirs(self._Path(self.path(table)))
             done = bool(self._fs.rename(self._Path(staging),
                                         self._Path(f"{self.path(table)}/b-{batch_id}")))
         else:
-            conformed.write.mode("errorifexists").parquet(f"{self.path(table)}/_attempts/{attempt}")
-            self._check_not_null(table, f"{self.path(table)}/_attempts/{attempt}")
-            done = self._write_marker(f"{self.root}/_commits/{table}/b-{batch_id}", attempt)
+            self._write_checked(table, df, f"{self.path(table)}/_attempts/{attempt}")
+            self._fs.mkdirs(self._Path(self._commit_dir(table)))
+            done = self._write_marker(f"{self._commit_dir(table)}/b-{batch_id}", attempt)
         if done:
             self._written()
         return done
@@ -206,23 +230,18 @@ class TableStore:
         if self.stop_after_writes is not None and self.writes >= self.stop_after_writes:
             raise WriteStopped(f"stopped after {self.writes} table writes")
 
-    def ensure(self, table: str) -> str:
-        """Create the table's folder if absent (a file stream needs it to exist)."""
-        self._fs.mkdirs(self._Path(self.path(table)))
-        return self.path(table)
-
     def count(self, table: str) -> int:
         return self.read(table).count()
 
     # -- change-feed cursors ----------------------------------------------
     def unread_batches(self, consumer: str, table: str) -> list[str]:
         """Committed batches of `table` that `consumer` has not acknowledged."""
-        done = set(self._list(f"{self.root}/_cursors/{consumer}/{table}"))
+        done = set(self._list(f"{self.root}/_cursors/{consumer}/{table}/{self.version(table)}"))
         return [b for b in self.batches(table) if f"b-{b}" not in done]
 
     def acknowledge(self, consumer: str, table: str, batch_ids: list[str]) -> None:
         for b in batch_ids:
-            self._write_marker(f"{self.root}/_cursors/{consumer}/{table}/b-{b}", "done")
+            self._write_marker(f"{self.root}/_cursors/{consumer}/{table}/{self.version(table)}/b-{b}", "done")
 
     def start_cursor(self, consumer: str, table: str) -> None:
         """A new consumer starts after everything already committed."""
@@ -230,5 +249,4 @@ class TableStore:
 
 
 def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    from pyspark.sql import functions as F
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

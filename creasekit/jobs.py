@@ -223,10 +223,10 @@ def fact_delivery_corrected(spark, data_dir):
 
 
 def fact_match_drops(spark, data_dir):
+    from .schemas import MATCH_REFEREE
     store = built_store(spark, data_dir, "fact-drops")
-    kept = kept_documents(store.read("match_raw"), ("info",))
     return facts.match_fact_drops(
-        store.read("match_detail_clean"), store.read("delivery_clean_tbl"), kept,
+        store.read("match_detail_clean"), store.read("delivery_clean_tbl"), store.read(MATCH_REFEREE),
         store.read("date_dim"), store.read("team_dim"), store.read("venue_dim"),
         store.read("match_type_dim"), store.read("referee_dim"), store.read("match_fact"))
 

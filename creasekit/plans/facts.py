@@ -93,11 +93,11 @@ def reference_measures(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     return g.select(*out)
 
 
-def match_fact(matches: DataFrame, deliveries: DataFrame, kept_raw: DataFrame, dates: DataFrame,
+def match_keys(matches: DataFrame, referees_by_match: DataFrame, dates: DataFrame,
                teams: DataFrame, venues: DataFrame, match_types: DataFrame,
                referees: DataFrame) -> DataFrame:
-    """match_fact by the original rules: every lookup must match, else the match drops."""
-    m = matches.join(first_referee(kept_raw), "match_type_number")
+    """Match rows whose every lookup matches, with their dimension ids (match grain)."""
+    m = matches.join(referees_by_match, "match_type_number")
     m = _lookup(m, dates, ["event_date"], ["full_dt"], "date_id", "date_id")
     m = _lookup(m, teams, ["first_team"], ["team_name"], "team_id", "team_a_id")
     m = _lookup(m, teams, ["second_team"], ["team_name"], "team_id", "team_b_id")
@@ -105,14 +105,30 @@ def match_fact(matches: DataFrame, deliveries: DataFrame, kept_raw: DataFrame, d
     m = _lookup(m, venues, ["venue", "city"], ["venue_name", "city"], "venue_id", "venue_id")
     m = _lookup(m, teams, ["toss_winner"], ["team_name"], "team_id", "toss_winner_team_id")
     m = _lookup(m, teams, ["winner"], ["team_name"], "team_id", "winner_team_id")
-    m = _lookup(m, referees, ["referee_name"], ["referee_name"], "referee_id", "referee_id")
-    measures = reference_measures(matches, deliveries)
-    f = m.join(measures, "match_type_number")
+    return _lookup(m, referees, ["referee_name"], ["referee_name"], "referee_id", "referee_id")
+
+
+def match_fact_from_keys(keys: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """match_fact rows for matches that passed their lookups and have delivery rows."""
+    measures = reference_measures(keys, deliveries)
+    f = keys.join(measures, "match_type_number")
     return f.select(
         F.col("match_type_number").alias("match_id"),
         *[_fact_col(c.name) for c in MATCH_FACT.fields[1:]])
 
 
+def match_fact(matches: DataFrame, deliveries: DataFrame, referees_by_match: DataFrame,
+               dates: DataFrame, teams: DataFrame, venues: DataFrame, match_types: DataFrame,
+               referees: DataFrame) -> DataFrame:
+    """match_fact by the original rules: every lookup must match, else the match drops.
+
+    referees_by_match holds (match_type_number, referee_name): the first
+    match referee of each kept document (first_referee).
+    """
+    keys = match_keys(matches, referees_by_match, dates, teams, venues, match_types, referees)
+    return match_fact_from_keys(keys, deliveries)
+
+
 def _fact_col(name: str) -> Column:
     if name == "total_overs":
         return F.lit(50).cast("bigint").alias(name)
@@ -218,15 +234,16 @@ def delivery_fact_corrected(per_ball: DataFrame, matches: DataFrame, teams: Data
         F.when(kinds == "", F.lit("None")).otherwise(kinds).alias("extra_type"), "wickets")
 
 
-def match_fact_drops(matches: DataFrame, deliveries: DataFrame, kept_raw: DataFrame,
+def match_fact_drops(matches: DataFrame, deliveries: DataFrame, referees_by_match: DataFrame,
                      dates: DataFrame, teams: DataFrame, venues: DataFrame,
                      match_types: DataFrame, referees: DataFrame, fact: DataFrame) -> DataFrame:
     """Each clean match missing from the fact, with the first rule it fails."""
-    has_balls = deliveries.select("match_type_number").distinct().withColumn("has_balls", F.lit(True))
-    m = (matches.join(fact.select(F.col("match_id").alias("match_type_number")), "match_type_number",
-                      "left_anti")
-         .join(has_balls, "match_type_number", "left")
-         .join(first_referee(kept_raw), "match_type_number", "left"))
+    missing = matches.join(fact.select(F.col("match_id").alias("match_type_number")),
+                           "match_type_number", "left_anti")
+    has_balls = (deliveries.join(missing.select("match_type_number"), "match_type_number", "left_semi")
+                 .select("match_type_number").distinct().withColumn("has_balls", F.lit(True)))
+    m = (missing.join(has_balls, "match_type_number", "left")
+         .join(referees_by_match, "match_type_number", "left"))
     m = _lookup(m, dates, ["event_date"], ["full_dt"], "date_id", "date_id", "left")
     m = _lookup(m, match_types, ["match_type"], ["match_type"], "match_type_id", "mt_id", "left")
     m = _lookup(m, venues, ["venue", "city"], ["venue_name", "city"], "venue_id", "venue_id", "left")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ..operators.dedup import kept_documents
-from ..schemas import MATCH_RAW
+from ..schemas import DELIVERED_MATCHES, KEPT_DOCUMENTS, MATCH_RAW, MATCH_REFEREE
 from ..sources import landed
 from ..sources.store import TableStore
 from . import clean, dimensions, facts
@@ -93,8 +93,9 @@ class StarSchema:
 
     @cached_property
     def match_fact(self) -> DataFrame:
-        return facts.match_fact(self.matches, self.deliveries, self.kept, self.date_dim,
-                                self.team_dim, self.venue_dim, self.match_type_dim, self.referee_dim)
+        return facts.match_fact(self.matches, self.deliveries, facts.first_referee(self.kept),
+                                self.date_dim, self.team_dim, self.venue_dim, self.match_type_dim,
+                                self.referee_dim)
 
     @cached_property
     def match_fact_corrected(self) -> DataFrame:
@@ -120,7 +121,7 @@ class StarSchema:
         }.get(name, lambda: getattr(self, name))()
 
 
-KEPT_WORK_TABLE = "_kept_documents"
+KEPT_WORK_TABLE = KEPT_DOCUMENTS
 
 
 def write_layers(store: TableStore, raw: DataFrame) -> None:
@@ -129,9 +130,9 @@ def write_layers(store: TableStore, raw: DataFrame) -> None:
     The kept documents feed four builds, so they are written once as a
     Parquet work table; each build then reads only the roots it needs.
     """
-    store.schemas[KEPT_WORK_TABLE] = KEPT_SCHEMA
     store.replace(KEPT_WORK_TABLE, kept_documents(raw))
     kept = store.read(KEPT_WORK_TABLE)
+    store.replace(MATCH_REFEREE, facts.first_referee(kept))
     store.replace("match_detail_clean", clean.match_detail(kept))
     store.replace("player_clean_tbl", clean.players(kept))
     store.replace("delivery_clean_tbl", clean.deliveries(kept))
@@ -145,11 +146,12 @@ def write_layers(store: TableStore, raw: DataFrame) -> None:
     store.replace("match_type_dim", dimensions.match_type_dim(matches))
     store.replace("referee_dim", dimensions.referee_dim(kept))
     store.replace("match_fact", facts.match_fact(
-        matches, store.read("delivery_clean_tbl"), kept, store.read("date_dim"),
+        matches, store.read("delivery_clean_tbl"), store.read(MATCH_REFEREE), store.read("date_dim"),
         store.read("team_dim"), store.read("venue_dim"), store.read("match_type_dim"),
         store.read("referee_dim")))
     store.replace("delivery_fact", facts.delivery_fact(
         store.read("delivery_clean_tbl"), store.read("team_dim"), store.read("player_dim")))
+    store.replace(DELIVERED_MATCHES, store.read("delivery_fact").select("match_id").distinct())
 
 
 def table_counts(store: TableStore, tables: list[str]) -> DataFrame:

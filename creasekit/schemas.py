@@ -105,6 +105,19 @@ STAR_TABLES = {
     "delivery_fact": DELIVERY_FACT,
 }
 
+# Work tables kept beside the star schema: the first-loaded documents of a
+# build, and match-grain side tables that keep incremental steps off the
+# ball-grain tables.
+KEPT_DOCUMENTS = "_kept_documents"
+MATCH_REFEREE = "_match_referee"
+DELIVERED_MATCHES = "_delivery_fact_matches"
+WORK_TABLES = {
+    KEPT_DOCUMENTS: T.StructType([T.StructField("match_type_number", T.LongType()), *MATCH_RAW.fields]),
+    MATCH_REFEREE: T.StructType([T.StructField("match_type_number", T.LongType()),
+                                 T.StructField("referee_name", T.StringType())]),
+    DELIVERED_MATCHES: T.StructType([T.StructField("match_id", T.LongType())]),
+}
+
 # Columns the star schema declares NOT NULL, per stored table.
 NOT_NULL = {
     "player_clean_tbl": ["match_type_number", "country", "player_name"],

@@ -42,7 +42,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..schemas import NOT_NULL, STAR_TABLES
+from ..schemas import NOT_NULL, STAR_TABLES, WORK_TABLES
 
 FIRST_VERSION = "v0000000000000000000-initial"
 
@@ -62,7 +62,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.commit = commit
         self.external = dict(external or {})
-        self.schemas = {**STAR_TABLES, **(schemas or {})}
+        self.schemas = {**STAR_TABLES, **WORK_TABLES, **(schemas or {})}
         self.stop_after_writes = stop_after_writes
         self.writes = 0
         self.enforce_not_null = enforce_not_null

@@ -25,10 +25,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json_fields import match_number
 from ..operators.dedup import kept_documents
 from ..plans import clean, dimensions, facts
 from ..plans.star_schema import ALL_TABLES
+from ..schemas import DELIVERED_MATCHES, MATCH_REFEREE
 from ..sources import landed
 from ..sources.store import TableStore
 
@@ -100,30 +100,48 @@ def process_raw_batch(store: TableStore, batch: str) -> None:
         store.append("date_dim", dimensions.extend_date_dim(
             store.read("date_dim", exclude_batch=batch), md_new), batch)
 
+    if not store.committed(MATCH_REFEREE, batch):
+        store.append(MATCH_REFEREE, facts.first_referee(kept), batch)
+
     matches = store.read("match_detail_clean")
+    batch_matches = md_new.select("match_type_number")
     if not store.committed("match_fact", batch):
         todo = matches.join(
-            store.read("match_fact", exclude_batch=batch).select(F.col("match_id").alias("match_type_number")),
+            store.read("match_fact", exclude_batch=batch)
+            .select(F.col("match_id").alias("match_type_number")),
             "match_type_number", "left_anti")
-        dels = store.read("delivery_clean_tbl").join(todo.select("match_type_number"),
-                                                     "match_type_number", "left_semi")
-        cleaned_docs = store.read("match_raw").join(
-            todo.select("stg_file_name", "stg_file_row_number", "stg_file_hashkey"),
-            ["stg_file_name", "stg_file_row_number", "stg_file_hashkey"], "left_semi") \
-            .select("*", match_number("info").alias("match_type_number")) \
-            .dropDuplicates(["match_type_number"])
-        store.append("match_fact", facts.match_fact(
-            todo, dels, cleaned_docs, store.read("date_dim"), store.read("team_dim"),
-            store.read("venue_dim"), store.read("match_type_dim"), store.read("referee_dim")), batch)
+        keys = facts.match_keys(todo, store.read(MATCH_REFEREE), store.read("date_dim"),
+                                store.read("team_dim"), store.read("venue_dim"),
+                                store.read("match_type_dim"), store.read("referee_dim")).checkpoint()
+        dels = _deliveries_of(store, keys.select("match_type_number"), batch, batch_matches)
+        store.append("match_fact", facts.match_fact_from_keys(keys, dels), batch)
     if not store.committed("delivery_fact", batch):
-        have = store.read("delivery_fact", exclude_batch=batch).select(
-            F.col("match_id").alias("match_type_number")).distinct()
-        dels = store.read("delivery_clean_tbl").join(have, "match_type_number", "left_anti")
+        todo = matches.select("match_type_number").join(
+            store.read(DELIVERED_MATCHES, exclude_batch=batch)
+            .select(F.col("match_id").alias("match_type_number")),
+            "match_type_number", "left_anti")
+        dels = _deliveries_of(store, todo, batch, batch_matches)
         store.append("delivery_fact", facts.delivery_fact(dels, store.read("team_dim"),
                                                           store.read("player_dim")), batch)
+    if not store.committed(DELIVERED_MATCHES, batch):
+        store.append(DELIVERED_MATCHES, store.read_batches("delivery_fact", [batch])
+                     .select("match_id").distinct(), batch)
     store.acknowledge(CLEAN_CONSUMER, "match_raw", [batch])
 
 
+def _deliveries_of(store: TableStore, wanted: DataFrame, batch: str, batch_matches: DataFrame) -> DataFrame:
+    """Clean delivery rows of the wanted matches.
+
+    Usually every wanted match was cleaned in this batch, so only the
+    batch's rows are read; only when an older match is wanted (a dimension
+    member it lacked has arrived) is the whole table read.
+    """
+    older = wanted.join(batch_matches, "match_type_number", "left_anti")
+    source = (store.read_batches("delivery_clean_tbl", [batch]) if older.isEmpty()
+              else store.read("delivery_clean_tbl"))
+    return source.join(wanted, "match_type_number", "left_semi")
+
+
 def refresh(store: TableStore, files: DataFrame | None) -> RefreshResult:
     """Take new landed files through raw, clean, dimensions and facts."""
     raw_batch, rejects = (None, None)

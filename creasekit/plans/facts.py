@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.json_fields import as_bigint, null_token, parse_info
-from ..schemas import DELIVERY_FACT, MATCH_FACT, TEAM_MEASURES
+from ..schemas import MATCH_FACT
 
 SIDES = {"a": "first_team", "b": "second_team"}
 
@@ -266,7 +266,3 @@ def match_fact_drops(matches: DataFrame, deliveries: DataFrame, referees_by_matc
 def conform(df: DataFrame, schema) -> DataFrame:
     """Select and cast a DataFrame to a stored table's schema (by name)."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-__all__ = ["match_fact", "match_fact_corrected", "delivery_fact", "delivery_fact_corrected",
-           "match_fact_drops", "conform", "DELIVERY_FACT", "MATCH_FACT", "TEAM_MEASURES"]

@@ -9,6 +9,7 @@ cut at every layer and dimension sizes are known when facts join them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,34 +125,56 @@ class StarSchema:
 KEPT_WORK_TABLE = KEPT_DOCUMENTS
 
 
+def concurrently(*writes) -> None:
+    """Run independent table writes as concurrent Spark jobs (they share the cluster)."""
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for f in [pool.submit(w) for w in writes]:
+            f.result()
+
+
 def write_layers(store: TableStore, raw: DataFrame) -> None:
     """Replace the clean, dimension and fact tables with their builds over raw.
 
     The kept documents feed four builds, so they are written once as a
     Parquet work table; each build then reads only the roots it needs.
+    Writes that do not depend on each other run as concurrent jobs, in
+    dependency order: clean, dimensions (team before player), facts.
     """
     store.replace(KEPT_WORK_TABLE, kept_documents(raw))
     kept = store.read(KEPT_WORK_TABLE)
-    store.replace(MATCH_REFEREE, facts.first_referee(kept))
-    store.replace("match_detail_clean", clean.match_detail(kept))
-    store.replace("player_clean_tbl", clean.players(kept))
-    store.replace("delivery_clean_tbl", clean.deliveries(kept))
+    concurrently(
+        lambda: store.replace(MATCH_REFEREE, facts.first_referee(kept)),
+        lambda: store.replace("match_detail_clean", clean.match_detail(kept)),
+        lambda: store.replace("player_clean_tbl", clean.players(kept)),
+        lambda: store.replace("delivery_clean_tbl", clean.deliveries(kept)))
     matches = store.read("match_detail_clean")
-    lo, hi = dimensions.match_dates(matches)
-    store.replace("date_dim", dimensions.date_dim(store.spark, lo, hi))
-    store.replace("team_dim", dimensions.team_dim(matches))
-    store.replace("player_dim", dimensions.player_dim(store.read("player_clean_tbl"),
-                                                      store.read("team_dim")))
-    store.replace("venue_dim", dimensions.venue_dim(matches))
-    store.replace("match_type_dim", dimensions.match_type_dim(matches))
-    store.replace("referee_dim", dimensions.referee_dim(kept))
-    store.replace("match_fact", facts.match_fact(
-        matches, store.read("delivery_clean_tbl"), store.read(MATCH_REFEREE), store.read("date_dim"),
-        store.read("team_dim"), store.read("venue_dim"), store.read("match_type_dim"),
-        store.read("referee_dim")))
-    store.replace("delivery_fact", facts.delivery_fact(
-        store.read("delivery_clean_tbl"), store.read("team_dim"), store.read("player_dim")))
-    store.replace(DELIVERED_MATCHES, store.read("delivery_fact").select("match_id").distinct())
+
+    def dates() -> None:
+        lo, hi = dimensions.match_dates(matches)
+        store.replace("date_dim", dimensions.date_dim(store.spark, lo, hi))
+
+    def teams_then_players() -> None:
+        store.replace("team_dim", dimensions.team_dim(matches))
+        store.replace("player_dim", dimensions.player_dim(store.read("player_clean_tbl"),
+                                                          store.read("team_dim")))
+
+    concurrently(
+        dates, teams_then_players,
+        lambda: store.replace("venue_dim", dimensions.venue_dim(matches)),
+        lambda: store.replace("match_type_dim", dimensions.match_type_dim(matches)),
+        lambda: store.replace("referee_dim", dimensions.referee_dim(kept)))
+
+    def delivery_fact() -> None:
+        store.replace("delivery_fact", facts.delivery_fact(
+            store.read("delivery_clean_tbl"), store.read("team_dim"), store.read("player_dim")))
+        store.replace(DELIVERED_MATCHES, store.read("delivery_fact").select("match_id").distinct())
+
+    concurrently(
+        lambda: store.replace("match_fact", facts.match_fact(
+            matches, store.read("delivery_clean_tbl"), store.read(MATCH_REFEREE),
+            store.read("date_dim"), store.read("team_dim"), store.read("venue_dim"),
+            store.read("match_type_dim"), store.read("referee_dim"))),
+        delivery_fact)
 
 
 def table_counts(store: TableStore, tables: list[str]) -> DataFrame:

@@ -35,6 +35,7 @@ code runs on any URI the cluster can reach.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 
@@ -66,6 +67,7 @@ class TableStore:
         self.stop_after_writes = stop_after_writes
         self.writes = 0
         self.enforce_not_null = enforce_not_null
+        self._lock = threading.Lock()
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -226,8 +228,10 @@ class TableStore:
         return done
 
     def _written(self) -> None:
-        self.writes += 1
-        if self.stop_after_writes is not None and self.writes >= self.stop_after_writes:
+        with self._lock:
+            self.writes += 1
+            stop = self.stop_after_writes is not None and self.writes >= self.stop_after_writes
+        if stop:
             raise WriteStopped(f"stopped after {self.writes} table writes")
 
     def count(self, table: str) -> int:

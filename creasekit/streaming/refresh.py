@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..operators.dedup import kept_documents
 from ..plans import clean, dimensions, facts
-from ..plans.star_schema import ALL_TABLES
+from ..plans.star_schema import ALL_TABLES, concurrently
 from ..schemas import DELIVERED_MATCHES, MATCH_REFEREE
 from ..sources import landed
 from ..sources.store import TableStore
@@ -74,38 +74,45 @@ class LoadRejected(Exception):
 
 def process_raw_batch(store: TableStore, batch: str) -> None:
     """Clean, dimension and fact steps for one raw batch (each write at most once)."""
-    spark = store.spark
     new_raw = store.read_batches("match_raw", [batch])
     done_matches = store.read("match_detail_clean", exclude_batch=batch).select("match_type_number")
     kept = (kept_documents(new_raw).join(done_matches, "match_type_number", "left_anti")
             .checkpoint(eager=True))
-    store.append("match_detail_clean", clean.match_detail(kept), batch)
-    store.append("player_clean_tbl", clean.players(kept), batch)
-    store.append("delivery_clean_tbl", clean.deliveries(kept), batch)
+    concurrently(
+        lambda: store.append("match_detail_clean", clean.match_detail(kept), batch),
+        lambda: store.append("player_clean_tbl", clean.players(kept), batch),
+        lambda: store.append("delivery_clean_tbl", clean.deliveries(kept), batch),
+        lambda: store.append(MATCH_REFEREE, facts.first_referee(kept), batch))
 
     md_new = store.read_batches("match_detail_clean", [batch])
     players_new = store.read_batches("player_clean_tbl", [batch])
 
-    def add(dim: str, members: DataFrame) -> None:
+    def add(dim: str, members_of) -> None:
         if not store.committed(dim, batch):
             store.append(dim, dimensions.add_members(store.read(dim, exclude_batch=batch),
-                                                     members, dim), batch)
+                                                     members_of(), dim), batch)
 
-    add("team_dim", dimensions.team_members(md_new))
-    add("player_dim", dimensions.player_members(players_new, store.read("team_dim")))
-    add("venue_dim", dimensions.venue_members(md_new))
-    add("match_type_dim", dimensions.match_type_members(md_new))
-    add("referee_dim", dimensions.referee_members(kept))
-    if not store.committed("date_dim", batch):
-        store.append("date_dim", dimensions.extend_date_dim(
-            store.read("date_dim", exclude_batch=batch), md_new), batch)
+    def teams_then_players() -> None:
+        add("team_dim", lambda: dimensions.team_members(md_new))
+        add("player_dim", lambda: dimensions.player_members(players_new, store.read("team_dim")))
 
-    if not store.committed(MATCH_REFEREE, batch):
-        store.append(MATCH_REFEREE, facts.first_referee(kept), batch)
+    def dates() -> None:
+        if not store.committed("date_dim", batch):
+            store.append("date_dim", dimensions.extend_date_dim(
+                store.read("date_dim", exclude_batch=batch), md_new), batch)
+
+    concurrently(
+        teams_then_players, dates,
+        lambda: add("venue_dim", lambda: dimensions.venue_members(md_new)),
+        lambda: add("match_type_dim", lambda: dimensions.match_type_members(md_new)),
+        lambda: add("referee_dim", lambda: dimensions.referee_members(kept)))
 
     matches = store.read("match_detail_clean")
     batch_matches = md_new.select("match_type_number")
-    if not store.committed("match_fact", batch):
+
+    def match_fact() -> None:
+        if store.committed("match_fact", batch):
+            return
         todo = matches.join(
             store.read("match_fact", exclude_batch=batch)
             .select(F.col("match_id").alias("match_type_number")),
@@ -115,17 +122,21 @@ def process_raw_batch(store: TableStore, batch: str) -> None:
                                 store.read("match_type_dim"), store.read("referee_dim")).checkpoint()
         dels = _deliveries_of(store, keys.select("match_type_number"), batch, batch_matches)
         store.append("match_fact", facts.match_fact_from_keys(keys, dels), batch)
-    if not store.committed("delivery_fact", batch):
-        todo = matches.select("match_type_number").join(
-            store.read(DELIVERED_MATCHES, exclude_batch=batch)
-            .select(F.col("match_id").alias("match_type_number")),
-            "match_type_number", "left_anti")
-        dels = _deliveries_of(store, todo, batch, batch_matches)
-        store.append("delivery_fact", facts.delivery_fact(dels, store.read("team_dim"),
-                                                          store.read("player_dim")), batch)
-    if not store.committed(DELIVERED_MATCHES, batch):
-        store.append(DELIVERED_MATCHES, store.read_batches("delivery_fact", [batch])
-                     .select("match_id").distinct(), batch)
+
+    def delivery_fact() -> None:
+        if not store.committed("delivery_fact", batch):
+            todo = matches.select("match_type_number").join(
+                store.read(DELIVERED_MATCHES, exclude_batch=batch)
+                .select(F.col("match_id").alias("match_type_number")),
+                "match_type_number", "left_anti")
+            dels = _deliveries_of(store, todo, batch, batch_matches)
+            store.append("delivery_fact", facts.delivery_fact(dels, store.read("team_dim"),
+                                                              store.read("player_dim")), batch)
+        if not store.committed(DELIVERED_MATCHES, batch):
+            store.append(DELIVERED_MATCHES, store.read_batches("delivery_fact", [batch])
+                         .select("match_id").distinct(), batch)
+
+    concurrently(match_fact, delivery_fact)
     store.acknowledge(CLEAN_CONSUMER, "match_raw", [batch])
 
 

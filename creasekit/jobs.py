@@ -312,6 +312,15 @@ def delivery_names_not_in_squad(spark, data_dir):
     return analytics.delivery_names_not_in_squad(s.per_ball, s.players, s.matches)
 
 
+def partnership_runs(spark, data_dir):
+    return analytics.partnership_runs(star(spark, data_dir).per_ball)
+
+
+def over_run_rates(spark, data_dir):
+    s = star(spark, data_dir)
+    return analytics.over_run_rates(s.matches, s.per_ball)
+
+
 def squad_size_check(spark, data_dir):
     return analytics.squad_size_check(star(spark, data_dir).kept)
 

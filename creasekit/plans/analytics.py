@@ -291,3 +291,29 @@ def squad_size_check(kept_raw: DataFrame) -> DataFrame:
            | (F.col("_nteams") != 2) | (F.col("min_size") != 11) | (F.col("max_size") != 11)
            | (F.col("repeats") > 0))
     return s.where(bad).select("match_type_number", "squad_keys", "min_size", "max_size", "repeats")
+
+
+def partnership_runs(per_ball: DataFrame) -> DataFrame:
+    """Runs and balls added by each batting pair in each innings.
+
+    The pair is the two batters at the crease, unordered; every ball they
+    share counts, extras included.  Balls without a known non-striker are
+    left out.
+    """
+    b = per_ball.where(F.col("batter").isNotNull() & F.col("non_striker").isNotNull())
+    return (b.groupBy("match_type_number", "innings_no", "team_name",
+                      F.least("batter", "non_striker").alias("batter_1"),
+                      F.greatest("batter", "non_striker").alias("batter_2"))
+            .agg(F.sum("runs_total").alias("runs"), F.count(F.lit(1)).alias("balls")))
+
+
+def over_run_rates(matches: DataFrame, per_ball: DataFrame) -> DataFrame:
+    """Per match type and over number: innings reaching that over, runs and wickets per over."""
+    per_over = per_ball.groupBy("match_type_number", "innings_no", "over").agg(
+        F.sum("runs_total").alias("runs"), F.sum("wickets").alias("wickets"))
+    typed = per_over.join(matches.select("match_type_number", "match_type"), "match_type_number")
+    return typed.groupBy("match_type", "over").agg(
+        F.count(F.lit(1)).alias("innings"),
+        F.sum("runs").alias("runs"),
+        F.sum("wickets").alias("wickets"),
+        (F.sum("runs") / F.count(F.lit(1))).cast("double").alias("runs_per_over"))

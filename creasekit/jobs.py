@@ -566,7 +566,7 @@ def refresh_restart_after_failure(spark, data_dir, stop_points: tuple[int, ...]
     from .sources.store import WriteStopped
     from .streaming.refresh import refresh
     files = read_landed(spark, data_dir)
-    ref_store, _ = refreshed_store(spark, data_dir, "restart-reference")
+    ref_store, _ = refreshed_store(spark, data_dir, "restart-uninterrupted")
     tables = list(STAR_TABLES)
     ref_counts = {t: ref_store.count(t) for t in tables}
     ref_dups = {t: duplicate_rows(ref_store.read(t)) for t in tables}

@@ -1,6 +1,6 @@
-"""Facts: match_fact and delivery_fact, by the original formulas and corrected.
+"""Facts: match_fact and delivery_fact, by the standard formulas and corrected.
 
-The original match fact joins matches to their delivery rows and then
+The standard match fact is defined by joining matches to their delivery rows and then
 aggregates, which moves every ball through the join.  Here the deliveries are
 first aggregated to one row per (match, batting team) with map-side
 combining, and only that small table meets the match rows; the per-team
@@ -49,8 +49,8 @@ def _team_sums(deliveries: DataFrame) -> DataFrame:
         F.count(F.col("player_out")).alias("outs"))
 
 
-def reference_measures(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Per match with delivery rows: the eight measures of each side by the original formulas.
+def standard_measures(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per match with delivery rows: the eight measures of each side by the standard formulas.
 
     For side X every delivery row of the match contributes X's value or 0
     for rows of other teams, NULLs skipped: a sum is NULL only when X holds
@@ -110,7 +110,7 @@ def match_keys(matches: DataFrame, referees_by_match: DataFrame, dates: DataFram
 
 def match_fact_from_keys(keys: DataFrame, deliveries: DataFrame) -> DataFrame:
     """match_fact rows for matches that passed their lookups and have delivery rows."""
-    measures = reference_measures(keys, deliveries)
+    measures = standard_measures(keys, deliveries)
     f = keys.join(measures, "match_type_number")
     return f.select(
         F.col("match_type_number").alias("match_id"),
@@ -120,7 +120,7 @@ def match_fact_from_keys(keys: DataFrame, deliveries: DataFrame) -> DataFrame:
 def match_fact(matches: DataFrame, deliveries: DataFrame, referees_by_match: DataFrame,
                dates: DataFrame, teams: DataFrame, venues: DataFrame, match_types: DataFrame,
                referees: DataFrame) -> DataFrame:
-    """match_fact by the original rules: every lookup must match, else the match drops.
+    """match_fact by the standard rules: every lookup must match, else the match drops.
 
     referees_by_match holds (match_type_number, referee_name): the first
     match referee of each kept document (first_referee).

@@ -14,7 +14,7 @@ def test_idle_refresh_adds_nothing(spark, data_root):
 
 def test_restart_after_stop_equals_uninterrupted(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
-    ref, _ = jobs.refreshed_store(spark, d, "t-reference")
+    ref, _ = jobs.refreshed_store(spark, d, "t-uninterrupted")
     files = jobs.read_landed(spark, d)
     store, _ = jobs.refreshed_store(spark, d, "t-stopped", stop_after_writes=None)
     store.stop_after_writes = store.writes + 3

@@ -22,6 +22,7 @@ def test_split_shapes():
 
 
 def test_split_rejects_partial_and_empty_bodies():
+    # Truncated, trailing-garbage and HTML bodies are made up for the test.
     one = json.dumps(MATCH)
     for bad in ("", "   \n", one[:-5], one + " trailing", "<html>error</html>"):
         assert split_documents(bad) is None

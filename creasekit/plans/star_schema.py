@@ -125,6 +125,12 @@ class StarSchema:
 KEPT_WORK_TABLE = KEPT_DOCUMENTS
 
 
+def by_match(df: DataFrame, col: str = "match_type_number") -> DataFrame:
+    """Rows grouped by match inside each output file, so row-group statistics
+    on the match key let single-match reads skip the rest (no shuffle)."""
+    return df.sortWithinPartitions(col)
+
+
 def concurrently(*writes) -> None:
     """Run independent table writes as concurrent Spark jobs (they share the cluster)."""
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
@@ -145,8 +151,8 @@ def write_layers(store: TableStore, raw: DataFrame) -> None:
     concurrently(
         lambda: store.replace(MATCH_REFEREE, facts.first_referee(kept)),
         lambda: store.replace("match_detail_clean", clean.match_detail(kept)),
-        lambda: store.replace("player_clean_tbl", clean.players(kept)),
-        lambda: store.replace("delivery_clean_tbl", clean.deliveries(kept)))
+        lambda: store.replace("player_clean_tbl", by_match(clean.players(kept))),
+        lambda: store.replace("delivery_clean_tbl", by_match(clean.deliveries(kept))))
     matches = store.read("match_detail_clean")
 
     def dates() -> None:
@@ -165,8 +171,8 @@ def write_layers(store: TableStore, raw: DataFrame) -> None:
         lambda: store.replace("referee_dim", dimensions.referee_dim(kept)))
 
     def delivery_fact() -> None:
-        store.replace("delivery_fact", facts.delivery_fact(
-            store.read("delivery_clean_tbl"), store.read("team_dim"), store.read("player_dim")))
+        store.replace("delivery_fact", by_match(facts.delivery_fact(
+            store.read("delivery_clean_tbl"), store.read("team_dim"), store.read("player_dim")), "match_id"))
         store.replace(DELIVERED_MATCHES, store.read("delivery_fact").select("match_id").distinct())
 
     concurrently(

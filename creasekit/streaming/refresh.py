@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..operators.dedup import kept_documents
 from ..plans import clean, dimensions, facts
-from ..plans.star_schema import ALL_TABLES, concurrently
+from ..plans.star_schema import ALL_TABLES, by_match, concurrently
 from ..schemas import DELIVERED_MATCHES, MATCH_REFEREE
 from ..sources import landed
 from ..sources.store import TableStore
@@ -80,8 +80,8 @@ def process_raw_batch(store: TableStore, batch: str) -> None:
             .checkpoint(eager=True))
     concurrently(
         lambda: store.append("match_detail_clean", clean.match_detail(kept), batch),
-        lambda: store.append("player_clean_tbl", clean.players(kept), batch),
-        lambda: store.append("delivery_clean_tbl", clean.deliveries(kept), batch),
+        lambda: store.append("player_clean_tbl", by_match(clean.players(kept)), batch),
+        lambda: store.append("delivery_clean_tbl", by_match(clean.deliveries(kept)), batch),
         lambda: store.append(MATCH_REFEREE, facts.first_referee(kept), batch))
 
     md_new = store.read_batches("match_detail_clean", [batch])
@@ -130,8 +130,8 @@ def process_raw_batch(store: TableStore, batch: str) -> None:
                 .select(F.col("match_id").alias("match_type_number")),
                 "match_type_number", "left_anti")
             dels = _deliveries_of(store, todo, batch, batch_matches)
-            store.append("delivery_fact", facts.delivery_fact(dels, store.read("team_dim"),
-                                                              store.read("player_dim")), batch)
+            store.append("delivery_fact", by_match(facts.delivery_fact(
+                dels, store.read("team_dim"), store.read("player_dim")), "match_id"), batch)
         if not store.committed(DELIVERED_MATCHES, batch):
             store.append(DELIVERED_MATCHES, store.read_batches("delivery_fact", [batch])
                          .select("match_id").distinct(), batch)

@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 
 
 _POS_MASK = (1 << 33) - 1
+# Dimensions are small next to facts; a cluster-wide shuffle width (often tens
+# of thousands) would only add empty tasks, so numbering uses at most this many
+# ranges unless the caller asks for more.
+MAX_RANGES = 1024
 
 
 def assign_ids(members: DataFrame, order_cols: list[str], id_col: str, start: int = 0,
@@ -29,7 +33,7 @@ def assign_ids(members: DataFrame, order_cols: list[str], id_col: str, start: in
     column comes first, followed by the member's columns.
     """
     spark = members.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or min(MAX_RANGES, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ranged = (members.repartitionByRange(n, *order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn("_pid", F.spark_partition_id())

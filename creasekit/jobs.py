@@ -423,14 +423,18 @@ def union_all(parts):
 
 
 # -- incremental refresh ------------------------------------------------------------------------
-def refreshed_store(spark, data_dir, label: str, commit: str = "rename", stop_after_writes=None,
-                    root: str | None = None):
-    """Layers bootstrapped from match_raw, then one refresh over both landed sources."""
-    from .streaming.refresh import refresh
+def bootstrapped_store(spark, data_dir, label: str, commit: str = "rename", root: str | None = None):
+    """Every layer built from match_raw (read in place), ready for incremental refreshes."""
     store = empty_store(spark, root or new_work_dir(spark, label),
                         raw_paths=[f"{data_dir}/match_raw.parquet"], commit=commit)
     write_layers(store, store.read("match_raw"))
-    store.stop_after_writes = stop_after_writes
+    return store
+
+
+def refreshed_store(spark, data_dir, label: str, commit: str = "rename", root: str | None = None):
+    """Layers bootstrapped from match_raw, then one refresh over both landed sources."""
+    from .streaming.refresh import refresh
+    store = bootstrapped_store(spark, data_dir, label, commit=commit, root=root)
     result = refresh(store, read_landed(spark, data_dir))
     return store, result
 
@@ -555,7 +559,7 @@ def revision_field_diff(spark, data_dir):
 
 
 # -- restart and equivalence rehearsals -----------------------------------------------------------
-def refresh_restart_after_failure(spark, data_dir, stop_points: tuple[int, ...] = (1, 4, 9, 13)):
+def refresh_restart_after_failure(spark, data_dir, stop_points: tuple[int, ...] = (1, 3, 8, 14)):
     """Stop a refresh right after its k-th table write, rerun it, and compare with an uninterrupted run.
 
     Reports, per table, the final row count and the largest number of
@@ -572,13 +576,15 @@ def refresh_restart_after_failure(spark, data_dir, stop_points: tuple[int, ...]
     ref_dups = {t: duplicate_rows(ref_store.read(t)) for t in tables}
     worst = {t: 0 for t in tables}
     for k in stop_points:
+        store = bootstrapped_store(spark, data_dir, f"restart-{k}")
+        store.stop_after_writes = store.writes + k
         try:
-            store, _ = refreshed_store(spark, data_dir, f"restart-{k}", stop_after_writes=None)
-            store.stop_after_writes = store.writes + k
             refresh(store, files)
+            raise AssertionError(f"the refresh made fewer than {k} writes")
         except WriteStopped:
-            store.stop_after_writes = None
-            refresh(store, files)
+            pass
+        store.stop_after_writes = None
+        refresh(store, files)
         for t in tables:
             if store.count(t) != ref_counts[t]:
                 raise AssertionError(f"{t}: {store.count(t)} rows after restart at write {k}, "

@@ -54,15 +54,21 @@ def content_batch_id(keys: DataFrame, col: str) -> str | None:
 
 def load_new_files(store: TableStore, files: DataFrame, on_error: str = "continue",
                    batch_id: str | None = None) -> tuple[str | None, DataFrame]:
-    """Append the chosen files' match documents to raw; returns (batch id or None, rejects)."""
-    chosen = landed.chosen_files(files, store.read("match_raw")).checkpoint(eager=True)
+    """Append the chosen files' match documents to raw; returns (batch id or None, rejects).
+
+    Files that yield no match document (rejected ones) are reported every
+    time they are seen but never make a raw batch, so a run with nothing new
+    to load appends nothing and leaves the change feed empty.
+    """
+    chosen = landed.chosen_files(files, store.read("match_raw"))
     rejects = landed.load_rejects(chosen).checkpoint(eager=True)
     if on_error == "abort" and not rejects.isEmpty():
         raise LoadRejected(rejects)
-    bid = batch_id or content_batch_id(landed.with_hashkey(chosen), "stg_file_hashkey")
-    if bid is None:
+    rows = landed.raw_rows(chosen).checkpoint(eager=True)
+    bid = batch_id or content_batch_id(rows, "stg_file_hashkey")
+    if bid is None or rows.isEmpty():
         return None, rejects
-    store.append("match_raw", landed.raw_rows(chosen), f"load-{bid}")
+    store.append("match_raw", rows, f"load-{bid}")
     return f"load-{bid}", rejects
 
 

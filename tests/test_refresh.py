@@ -16,7 +16,7 @@ def test_restart_after_stop_equals_uninterrupted(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     ref, _ = jobs.refreshed_store(spark, d, "t-uninterrupted")
     files = jobs.read_landed(spark, d)
-    store, _ = jobs.refreshed_store(spark, d, "t-stopped", stop_after_writes=None)
+    store = jobs.bootstrapped_store(spark, d, "t-stopped")
     store.stop_after_writes = store.writes + 3
     try:
         refresh(store, files)
@@ -31,6 +31,16 @@ def test_restart_after_stop_equals_uninterrupted(spark, data_root):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, t
 
 
+def test_second_refresh_does_no_work(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    store, first = jobs.refreshed_store(spark, d, "t-idle")
+    assert first.raw_batch is not None and first.processed_batches
+    writes = store.writes
+    second = refresh(store, jobs.read_landed(spark, d))
+    assert second.raw_batch is None and second.processed_batches == []
+    assert store.writes == writes
+
+
 def test_marker_commits_match_rename_commits(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     a = {r.table_name: r.row_count for r in jobs.star_schema_refresh(spark, d).collect()}

@@ -525,11 +525,15 @@ def star_schema_bootstrap(spark, data_dir):
 
 
 def raw_bulk_load(spark, data_dir, on_error: str = "continue"):
-    """Stage files into the raw table (match_raw read in place), skipping loaded content."""
-    from .streaming.refresh import load_new_files
+    """Stage files into the raw table (match_raw read in place), skipping loaded content.
+
+    Returns the raw table after a run with on_error="continue"; the bulk
+    load's own default (streaming.refresh.bulk_load) is "abort".
+    """
+    from .streaming.refresh import bulk_load
     store = empty_store(spark, new_work_dir(spark, "bulk-load"),
                         raw_paths=[f"{data_dir}/match_raw.parquet"])
-    load_new_files(store, read_stage(spark, data_dir), on_error=on_error)
+    bulk_load(store, read_stage(spark, data_dir), on_error=on_error)
     return store.read("match_raw")
 
 

@@ -72,6 +72,12 @@ def load_new_files(store: TableStore, files: DataFrame, on_error: str = "continu
     return f"load-{bid}", rejects
 
 
+def bulk_load(store: TableStore, files: DataFrame, on_error: str = "abort") -> tuple[str | None, DataFrame]:
+    """Bulk load of landed files into raw: aborts without writing on any rejected file by
+    default; with on_error="continue" loads the good documents and reports the rest."""
+    return load_new_files(store, files, on_error=on_error)
+
+
 class LoadRejected(Exception):
     def __init__(self, rejects: DataFrame):
         super().__init__("landed files rejected; nothing was loaded")

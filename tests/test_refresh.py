@@ -75,7 +75,7 @@ def test_bulk_load_aborts_without_writing(spark, data_root):
     import pytest
     from creasekit.sources import landed
     from creasekit.sources.store import TableStore
-    from creasekit.streaming.refresh import LoadRejected, load_new_files
+    from creasekit.streaming.refresh import LoadRejected, bulk_load, load_new_files
     d = os.path.join(data_root, "sf0.01")
     files = jobs.read_landed(spark, d)
     raw = jobs.read_raw(spark, d)
@@ -84,7 +84,7 @@ def test_bulk_load_aborts_without_writing(spark, data_root):
                        external={"match_raw": [f"{d}/match_raw.parquet"]})
     if chosen_rejects:
         with pytest.raises(LoadRejected):
-            load_new_files(store, files, on_error="abort")
+            bulk_load(store, files)
         assert store.read("match_raw").count() == raw.count()
     load_new_files(store, files, on_error="continue")
     once = store.read("match_raw").count()

@@ -574,14 +574,16 @@ def refresh_restart_after_failure(spark, data_dir, stop_points: tuple[int, ...]
     from .sources.store import WriteStopped
     from .streaming.refresh import refresh
     files = read_landed(spark, data_dir)
-    ref_store, _ = refreshed_store(spark, data_dir, "restart-uninterrupted")
+    base = bootstrapped_store(spark, data_dir, "restart-base")
+    ref_store = base.clone(new_work_dir(spark, "restart-uninterrupted"))
+    refresh(ref_store, files)
     tables = list(STAR_TABLES)
     ref_counts = {t: ref_store.count(t) for t in tables}
     ref_dups = {t: duplicate_rows(ref_store.read(t)) for t in tables}
     worst = {t: 0 for t in tables}
     for k in stop_points:
-        store = bootstrapped_store(spark, data_dir, f"restart-{k}")
-        store.stop_after_writes = store.writes + k
+        store = base.clone(new_work_dir(spark, f"restart-{k}"))
+        store.stop_after_writes = k
         try:
             refresh(store, files)
             raise AssertionError(f"the refresh made fewer than {k} writes")

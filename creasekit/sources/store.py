@@ -180,6 +180,18 @@ class TableStore:
             return self._exists(f"{self.path(table)}/b-{batch_id}")
         return self._exists(f"{self._commit_dir(table)}/b-{batch_id}")
 
+    def clone(self, root: str) -> "TableStore":
+        """A store at `root` that starts with this store's current tables, copying nothing.
+
+        The clone reads this store's current files as its base and writes
+        only its own batches and versions, so rehearsals and what-if runs can
+        start from one build.
+        """
+        tables = set(self.schemas) & (set(self._list(self.root)) | set(self.external))
+        base = {t: self.data_paths(t) for t in sorted(tables)}
+        return TableStore(self.spark, root, commit=self.commit, external=base,
+                          schemas=dict(self.schemas), enforce_not_null=self.enforce_not_null)
+
     # -- writes ----------------------------------------------------------
     def _write_checked(self, table: str, df: DataFrame, target: str) -> None:
         """Write df to target; raise ConstraintViolation when a NOT NULL column holds NULL.

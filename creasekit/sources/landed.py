@@ -17,6 +17,9 @@ from ..schemas import MATCH_RAW
 
 LANDED_COLUMNS = ["source", "file_name", "last_modified", "body"]
 
+# The binaryFile source's fixed schema (a stream must be given it).
+BINARY_FILE_SCHEMA = ("path string, modificationTime timestamp, length bigint, content binary")
+
 
 def stage_files(df: DataFrame) -> DataFrame:
     """A managed-stage table (file_path, last_modified, body) as landed files."""
@@ -39,6 +42,8 @@ def read_landed_dir(spark: SparkSession, path: str, source: str, stream: bool =
     """
     reader = spark.readStream if stream else spark.read
     reader = reader.format("binaryFile").option("recursiveFileLookup", "true")
+    if stream:
+        reader = reader.schema(BINARY_FILE_SCHEMA)
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(path)

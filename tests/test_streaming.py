@@ -45,3 +45,20 @@ def test_clone_reads_base_and_writes_only_its_own_batches(spark, tmp_path):
     clone.append("team_dim", spark.createDataFrame([(2, "B")], "team_id bigint, team_name string"), "b1")
     assert clone.count("team_dim") == 2 and base.count("team_dim") == 1
     assert clone.batches("team_dim") == ["b1"] and base.batches("team_dim") == []
+
+
+def test_directory_stream_ingest(spark, tmp_path):
+    from creasekit.sources import landed
+    root, stage = str(tmp_path / "store"), tmp_path / "stage"
+    (stage / "matches").mkdir(parents=True)
+    doc2 = {**DOC, "info": {**DOC["info"], "match_type_number": 2}}
+    (stage / "matches" / "bundle_1.json").write_text(json.dumps([DOC, doc2]), encoding="utf-8")
+    store = ingest.stream_store(spark, root)
+    files = landed.read_landed_dir(spark, str(stage), "stage", stream=True, max_files_per_trigger=1)
+    ingest.run_to_end(ingest.start_ingest(files, store, f"{root}/_ck", "dir"))
+    rows = sorted((r.stg_file_name, r.stg_file_row_number) for r in store.read("match_raw").collect())
+    assert rows == [("matches/bundle_1.json", 1), ("matches/bundle_1.json", 2)]
+    (stage / "matches" / "late.json").write_text(json.dumps(DOC) + "\n", encoding="utf-8")
+    files = landed.read_landed_dir(spark, str(stage), "stage", stream=True, max_files_per_trigger=1)
+    ingest.run_to_end(ingest.start_ingest(files, store, f"{root}/_ck", "dir"))
+    assert store.read("match_raw").count() == 3

@@ -74,8 +74,19 @@ def chosen_paths(runs: np.ndarray, repeats: int, threshold: float) -> tuple[list
     return nodes, parents
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Sorted 32-bit values as byte planes of their steps; the upper plane is nearly empty and compresses away."""
+    steps = np.diff(values, prepend=np.zeros(1, dtype="<u4")).astype("<u4")
+    return steps.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(4, -1).T).view("<u4")
+    return np.cumsum(steps.ravel(), dtype=np.uint32)
+
+
 def describe(documents: DataFrame, repeats: int, threshold: float) -> DataFrame:
-    """doc_id, row_hash, set_id (hash of all shingles, null without any), shingles (32 bits each), nodes, parents."""
+    """doc_id, row_hash, set_id (hash of all shingles, null without any), shingles (packed), nodes, parents."""
 
     @F.pandas_udf("set_id bigint, shingles binary, nodes array<bigint>, parents array<bigint>")
     def run(column: pd.Series) -> pd.DataFrame:
@@ -85,7 +96,7 @@ def describe(documents: DataFrame, repeats: int, threshold: float) -> DataFrame:
             nodes, parents = chosen_paths(held, repeats, threshold)
             set_id = np.uint64(xxhash.xxh3_64_intdigest(held.tobytes())).astype(np.int64) if len(held) else None
             short = np.unique((held >> np.uint64(32)).astype("<u4"))
-            rows.append((set_id, short.tobytes(), np.array(nodes, np.uint64).view(np.int64),
+            rows.append((set_id, packed(short), np.array(nodes, np.uint64).view(np.int64),
                          np.array(parents, np.uint64).view(np.int64)))
         frame = pd.DataFrame(rows, columns=["set_id", "shingles", "nodes", "parents"], dtype=object)
         return frame.assign(set_id=frame["set_id"].astype("Int64"))
@@ -94,18 +105,18 @@ def describe(documents: DataFrame, repeats: int, threshold: float) -> DataFrame:
         "doc_id", "row_hash", "set.*")
 
 
-def find_buckets(described: DataFrame, small: int, block: int) -> DataFrame:
+def find_buckets(sets: DataFrame, small: int, block: int) -> DataFrame:
     """set_id and its buckets: array of (bucket, blocks), for sets that share one with another set.
 
-    Buckets that hold the same sets count once.  blocks is 1 for buckets of up to
-    block sets; larger ones are dealt into so many blocks.
+    sets has set_id, nodes and parents, one row per set.  Buckets that hold the
+    same sets count once.  blocks is 1 for buckets of up to block sets; larger
+    ones are dealt into so many blocks.
     """
-    member = stored(described.where("set_id is not null")
-                    .select("set_id", F.explode(F.arrays_zip("nodes", "parents")).alias("at"))
-                    .select("set_id", "at.nodes", "at.parents").distinct(), "path-nodes")
+    member = (sets.select("set_id", F.explode(F.arrays_zip("nodes", "parents")).alias("at"))
+              .select("set_id", "at.nodes", "at.parents"))
     sizes = stored(member.groupBy("nodes").agg(F.count("*").alias("n")).where("n > 1"), "node-sizes")
     split = sizes.where(F.col("n") > small).select(F.col("nodes").alias("parents"))
-    shared = member.join(sizes, "nodes")
+    shared = stored(member.join(sizes, "nodes"), "shared-nodes")
     leaves = (shared.where((F.col("parents") == 0) & (F.col("n") <= small))
               .unionByName(shared.where("parents <> 0").join(split, "parents", "left_semi")))
     few = (leaves.where(F.col("n") <= small).groupBy("nodes").agg(F.sort_array(F.collect_set("set_id")).alias("sets"))
@@ -156,7 +167,7 @@ def compare_bucket(group: pd.DataFrame, threshold: float) -> pd.DataFrame | None
     links counts documents on the other side of a link, each link in one bucket only: the
     smallest that its two sets share.  root is the smallest set that links lead to.
     """
-    sets = [np.frombuffer(s, dtype="<u4") for s in group["shingles"]]
+    sets = [unpacked(s) for s in group["shingles"]]
     sizes = np.array([len(s) for s in sets], dtype=np.float64)
     linked = overlaps(sets) >= threshold / (1 + threshold) * (sizes[:, None] + sizes[None, :]) - 1e-6
     np.fill_diagonal(linked, False)
@@ -216,8 +227,9 @@ def similar_documents(documents: DataFrame, threshold: float = 0.8, recall: floa
                        .withColumn("row", F.monotonically_increasing_id()), "shingles")
     copies = stored(described.where("set_id is not null").groupBy("set_id")
                     .agg(F.min("row").alias("row"), F.count("*").alias("copies")), "sets")
+    sets = described.select("row", "set_id", "nodes", "parents").join(copies.select("row"), "row", "left_semi")
     compared = (described.select("row", "shingles")
-                .join(find_buckets(described, small, block).join(copies, "set_id"), "row")
+                .join(find_buckets(sets, small, block).join(copies, "set_id"), "row")
                 .withColumn("at", F.explode("buckets")).selectExpr("*", "at.bucket as bucket", "at.blocks as blocks")
                 .withColumn("block", F.expr("cast(pmod(set_id, blocks) as int)"))
                 .withColumn("across", F.explode(F.expr("sequence(0, blocks - 1)")))

@@ -19,7 +19,7 @@ class TokenEncoder:
     forgotten).  Other tokenizers get the whole texts.
     """
 
-    def __init__(self, path: str, cached_words: int = 400_000):
+    def __init__(self, path: str, cached_words: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already fill the cores
         from tokenizers import Tokenizer
 
@@ -32,14 +32,14 @@ class TokenEncoder:
                                   and len(self._ids(MARKER)) == 1)
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _learn(self, unseen: list[bytes]) -> None:
         """Encode many words in one call, with a marker word between each two."""
         marker = self._ids(MARKER)[0]
         plain = [w for w in unseen if MARKER.encode() not in w]
-        for start in range(0, len(plain), 2000):
-            part = plain[start:start + 2000]
+        for start in range(0, len(plain), 500):
+            part = plain[start:start + 500]
             ids = np.array(self._ids(f" {MARKER} ".join(w.decode() for w in part)), dtype="<u4")
             ends = np.append(np.flatnonzero(ids == marker), len(ids)).tolist()
             raw, begin = ids.tobytes(), 0

@@ -56,15 +56,24 @@ def _describe(obj) -> tuple[bool, int | None]:
     return is_match, number
 
 
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+def _decoder() -> json.JSONDecoder:
+    """The standard decoder without its extras NaN and Infinity."""
+    return json.JSONDecoder(parse_constant=_no_constant)
+
+
 def split_documents(body: str | None, decoder: json.JSONDecoder | None = None) -> list[dict] | None:
     """Documents of one body, or None when the body is not entirely JSON.
 
     A leading byte-order mark is ignored.  A body holding exactly one array
-    yields its elements; otherwise every top-level value is a document.
+    yields its elements (in ASCII, so that unpaired surrogates stay escaped); otherwise every top-level value is a document.
     """
     if body is None:
         return None
-    decoder = decoder or json.JSONDecoder()
+    decoder = decoder or _decoder()
     text = body[1:] if body.startswith(BOM) else body
     n = len(text)
     pos = _skip_white(text, 0)
@@ -74,12 +83,12 @@ def split_documents(body: str | None, decoder: json.JSONDecoder | None = None) -
     while pos < n:
         try:
             obj, end = decoder.raw_decode(text, pos)
-        except ValueError:
+        except (ValueError, RecursionError):  # not JSON, or nested too deeply to read
             return None
         values.append((obj, text[pos:end]))
         pos = _skip_white(text, end)
     if len(values) == 1 and isinstance(values[0][0], list):
-        pairs = [(e, json.dumps(e, ensure_ascii=False, separators=(",", ":"))) for e in values[0][0]]
+        pairs = [(e, json.dumps(e, separators=(",", ":"))) for e in values[0][0]]
     else:
         pairs = values
     out = []
@@ -98,7 +107,7 @@ def _skip_white(text: str, pos: int) -> int:
 
 @F.pandas_udf(FRAME_TYPE)
 def _frame_udf(bodies: pd.Series) -> pd.Series:
-    decoder = json.JSONDecoder()
+    decoder = _decoder()
     return bodies.map(lambda body: split_documents(body, decoder))
 
 

@@ -8,6 +8,7 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,7 +128,7 @@ def match_innings(spark, data_dir, match: int | None = None):
     return elems.select("match_type_number", F.col("innings_index").cast("bigint"),
                         F.format_string("[%d]", "innings_index").alias("path"),
                         inn["team"].alias("team"),
-                        F.coalesce(F.size(inn["overs"]), F.lit(0)).cast("bigint").alias("over_count"),
+                        F.coalesce(F.array_size(inn["overs"]), F.lit(0)).cast("bigint").alias("over_count"),
                         "value")
 
 
@@ -141,14 +142,14 @@ def match_overs(spark, data_dir, match: int | None = None):
                       F.col("j").cast("bigint").alias("over_index"),
                       F.format_string("[%d].overs[%d]", "i", "j").alias("path"), "team",
                       F.col("_ov.over").try_cast("bigint").alias("over"),
-                      F.coalesce(F.size("_ov.deliveries"), F.lit(0)).cast("bigint").alias("delivery_count"))
+                      F.coalesce(F.array_size("_ov.deliveries"), F.lit(0)).cast("bigint").alias("delivery_count"))
 
 
 def match_ball_extras(spark, data_dir, match: int | None = None):
     kept, _ = _kept_of(spark, data_dir, match)
     b = clean.balls(kept)
-    q = b.where((F.size("_d.extras") > 0)
-                & (F.col("_d.wickets").isNull() | (F.size("_d.wickets") == 0)))
+    q = b.where((F.array_size("_d.extras") > 0)
+                & (F.col("_d.wickets").isNull() | (F.array_size("_d.wickets") == 0)))
     return q.select("match_type_number", F.col("team_name").alias("team"),
                     F.col("_stored_over").alias("over"), F.col("_d.batter").alias("batter"),
                     F.col("_d.bowler").alias("bowler"),
@@ -332,8 +333,8 @@ def _built_tables(spark, data_dir, label):
 
 
 def check_not_null(spark, data_dir):
-    t = _built_tables(spark, data_dir, "check-not-null")
-    return checks.check_not_null({k: t[k] for k in checks.NOT_NULL})
+    s = star(spark, data_dir)  # the builds themselves: a written table can hold no such null
+    return checks.check_not_null({k: s.table(k) for k in checks.NOT_NULL})
 
 
 def check_foreign_key(spark, data_dir):
@@ -563,8 +564,8 @@ def revision_field_diff(spark, data_dir):
 
 
 # -- restart and equivalence rehearsals -----------------------------------------------------------
-def refresh_restart_after_failure(spark, data_dir, stop_points: tuple[int, ...] = (1, 3, 8, 14)):
-    """Stop a refresh right after its k-th table write, rerun it, and compare with an uninterrupted run.
+def refresh_restart_after_failure(spark, data_dir, stop_points: tuple[int, ...] | None = None):
+    """Stop a refresh right after each of its table writes, rerun it, and compare with an uninterrupted run.
 
     Reports, per table, the final row count and the largest number of
     duplicate rows the interrupted runs added beyond the uninterrupted one,
@@ -580,8 +581,8 @@ def refresh_restart_after_failure(spark, data_dir, stop_points: tuple[int, ...]
     tables = list(STAR_TABLES)
     ref_counts = {t: ref_store.count(t) for t in tables}
     ref_dups = {t: duplicate_rows(ref_store.read(t)) for t in tables}
-    worst = {t: 0 for t in tables}
-    for k in stop_points:
+
+    def rehearse(k: int) -> dict[str, int]:
         store = base.clone(new_work_dir(spark, f"restart-{k}"))
         store.stop_after_writes = k
         try:
@@ -595,13 +596,15 @@ def refresh_restart_after_failure(spark, data_dir, stop_points: tuple[int, ...]
             if store.count(t) != ref_counts[t]:
                 raise AssertionError(f"{t}: {store.count(t)} rows after restart at write {k}, "
                                      f"{ref_counts[t]} without")
-            worst[t] = max(worst[t], duplicate_rows(store.read(t)) - ref_dups[t])
-        for dim, id_col in (("team_dim", "team_id"), ("player_dim", "player_id"),
-                            ("venue_dim", "venue_id"), ("match_type_dim", "match_type_id"),
-                            ("referee_dim", "referee_id"), ("date_dim", "date_id")):
+        for dim in ("team_dim", "player_dim", "venue_dim", "match_type_dim", "referee_dim", "date_dim"):
             a, b = store.read(dim), ref_store.read(dim)
             if a.exceptAll(b).count() or b.exceptAll(a).count():
                 raise AssertionError(f"{dim}: ids differ after restart at write {k}")
+        return {t: duplicate_rows(store.read(t)) - ref_dups[t] for t in tables}
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        added = list(pool.map(rehearse, stop_points or range(1, ref_store.writes + 1)))
+    worst = {t: max(0, *(one[t] for one in added)) for t in tables}
     rows = [(t, ref_counts[t], worst[t]) for t in tables]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, duplicates_added bigint")
 

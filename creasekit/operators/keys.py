@@ -5,11 +5,9 @@ members are range-partitioned on the natural key and sorted within each
 partition; a tiny per-partition count (one row per partition) gives each
 partition its offset, and a row's id is start + offset + its position.
 
-The range repartition names its partition count, so adaptive execution
-neither coalesces nor splits it, and its range bounds are fixed in the
-shuffle: the counting pass and the numbering pass read the same partitions
-(the exchange is reused), and a recomputed partition after an executor loss
-holds the same rows in the same order.
+The range-sorted members are written once to the shared work folder, with
+partition and position.  Counting and numbering both read that copy, so they
+agree whatever columns each of them needs, and also after an executor was lost.
 """
 
 from __future__ import annotations
@@ -17,12 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import new_work_dir
+
 
 _POS_MASK = (1 << 33) - 1
-# Dimensions are small next to facts; a cluster-wide shuffle width (often tens
-# of thousands) would only add empty tasks, so numbering uses at most this many
-# ranges unless the caller asks for more.
-MAX_RANGES = 1024
 
 
 def assign_ids(members: DataFrame, order_cols: list[str], id_col: str, start: int = 0,
@@ -33,11 +29,14 @@ def assign_ids(members: DataFrame, order_cols: list[str], id_col: str, start: in
     column comes first, followed by the member's columns.
     """
     spark = members.sparkSession
-    n = partitions or min(MAX_RANGES, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = (members.repartitionByRange(n, *order_cols)
-              .sortWithinPartitions(*order_cols)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POS_MASK))))
+    ranges = (members.repartitionByRange(partitions, *order_cols) if partitions
+              else members.repartitionByRange(*order_cols))
+    path = f"{new_work_dir(spark, 'ranged-' + id_col)}/rows.parquet"
+    (ranges.sortWithinPartitions(*order_cols)
+     .withColumn("_pid", F.spark_partition_id())
+     .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POS_MASK)))
+     .write.parquet(path))
+    ranged = spark.read.parquet(path)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",

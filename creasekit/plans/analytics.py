@@ -232,8 +232,8 @@ def player_name_collisions(players: DataFrame, teams: DataFrame) -> DataFrame:
 def ball_fanout_report(kept_raw: DataFrame) -> DataFrame:
     from .clean import balls
     b = balls(kept_raw)
-    e = F.coalesce(F.size("_d.extras"), F.lit(0)).cast("bigint")
-    w = F.coalesce(F.size("_d.wickets"), F.lit(0)).cast("bigint")
+    e = F.coalesce(F.array_size("_d.extras"), F.lit(0)).cast("bigint")
+    w = F.coalesce(F.array_size("_d.wickets"), F.lit(0)).cast("bigint")
     out = b.select("match_type_number", "innings_no", "over_no", "ball_no",
                    e.alias("extra_types"), w.alias("wickets"))
     rows = F.greatest("extra_types", F.lit(1)) * F.greatest("wickets", F.lit(1))
@@ -271,12 +271,12 @@ def delivery_names_not_in_squad(per_ball: DataFrame, players: DataFrame,
 def squad_size_check(kept_raw: DataFrame) -> DataFrame:
     i = parse_info("info")
     m = kept_raw.select("match_type_number", i["players"].alias("p"), i["teams"].alias("teams"))
-    sizes = F.transform(F.map_values("p"), lambda a: F.size(a))
+    sizes = F.transform(F.map_values("p"), lambda a: F.array_size(a))
     as_text = F.transform(F.map_values("p"), lambda a: F.transform(a, lambda e: F.to_json(e)))
-    repeated = F.transform(as_text, lambda a: F.size(F.array_distinct(
-        F.filter(a, lambda e: F.size(F.filter(a, lambda x: x == e)) > 1))))
+    repeated = F.transform(as_text, lambda a: F.array_size(F.array_distinct(
+        F.filter(a, lambda e: F.array_size(F.filter(a, lambda x: x == e)) > 1))))
     repeats = F.aggregate(repeated, F.lit(0), lambda acc, x: acc + x)
-    keys = F.coalesce(F.size(F.map_keys("p")), F.lit(0))
+    keys = F.coalesce(F.array_size(F.map_keys("p")), F.lit(0))
     s = m.select(
         "match_type_number",
         keys.cast("bigint").alias("squad_keys"),
@@ -286,7 +286,7 @@ def squad_size_check(kept_raw: DataFrame) -> DataFrame:
         (F.array_sort(F.coalesce(F.map_keys("p"), F.array().cast("array<string>")))
          == F.array_sort(F.coalesce(F.array_distinct("teams"), F.array().cast("array<string>")))
          ).alias("_keys_ok"),
-        F.size(F.coalesce("teams", F.array().cast("array<string>"))).alias("_nteams"))
+        F.array_size(F.coalesce("teams", F.array().cast("array<string>"))).alias("_nteams"))
     bad = (~F.coalesce(F.col("_keys_ok"), F.lit(False)) | (F.col("squad_keys") != 2)
            | (F.col("_nteams") != 2) | (F.col("min_size") != 11) | (F.col("max_size") != 11)
            | (F.col("repeats") > 0))

@@ -129,7 +129,7 @@ def deliveries_per_ball(raw: DataFrame) -> DataFrame:
         as_bigint(d["runs"]["extras"]).alias("runs_extras"),
         as_bigint(d["runs"]["total"]).alias("runs_total"),
         *[extra(k) for k in EXTRA_TYPES],
-        F.coalesce(F.size(d["wickets"]), F.lit(0)).cast("bigint").alias("wickets"))
+        F.coalesce(F.array_size(d["wickets"]), F.lit(0)).cast("bigint").alias("wickets"))
 
 
 def wicket_entries(raw: DataFrame) -> DataFrame:

@@ -170,17 +170,13 @@ def write_layers(store: TableStore, raw: DataFrame) -> None:
         lambda: store.replace("match_type_dim", dimensions.match_type_dim(matches)),
         lambda: store.replace("referee_dim", dimensions.referee_dim(kept)))
 
-    def delivery_fact() -> None:
-        store.replace("delivery_fact", by_match(facts.delivery_fact(
-            store.read("delivery_clean_tbl"), store.read("team_dim"), store.read("player_dim")), "match_id"))
-        store.replace(DELIVERED_MATCHES, store.read("delivery_fact").select("match_id").distinct())
-
-    concurrently(
-        lambda: store.replace("match_fact", facts.match_fact(
-            matches, store.read("delivery_clean_tbl"), store.read(MATCH_REFEREE),
-            store.read("date_dim"), store.read("team_dim"), store.read("venue_dim"),
-            store.read("match_type_dim"), store.read("referee_dim"))),
-        delivery_fact)
+    store.replace("match_fact", facts.match_fact(
+        matches, store.read("delivery_clean_tbl"), store.read(MATCH_REFEREE),
+        store.read("date_dim"), store.read("team_dim"), store.read("venue_dim"),
+        store.read("match_type_dim"), store.read("referee_dim")))
+    store.replace("delivery_fact", by_match(facts.delivery_fact(
+        store.read("delivery_clean_tbl"), store.read("team_dim"), store.read("player_dim")), "match_id"))
+    store.replace(DELIVERED_MATCHES, store.read("delivery_fact").select("match_id").distinct())
 
 
 def table_counts(store: TableStore, tables: list[str]) -> DataFrame:
@@ -199,8 +195,9 @@ def bootstrap(store: TableStore, files: DataFrame) -> tuple[DataFrame, DataFrame
     spark = store.spark
     chosen = landed.chosen_files(files, landed.empty_raw(spark))
     store.replace("match_raw", landed.raw_rows(chosen))
+    store.replace("load_rejects", landed.load_rejects(chosen))
     write_layers(store, store.read("match_raw"))
-    return table_counts(store, ALL_TABLES), landed.load_rejects(chosen)
+    return table_counts(store, ALL_TABLES), store.read("load_rejects")
 
 
 def empty_store(spark: SparkSession, root: str, raw_paths: list[str] | None = None,

@@ -116,6 +116,9 @@ WORK_TABLES = {
     MATCH_REFEREE: T.StructType([T.StructField("match_type_number", T.LongType()),
                                  T.StructField("referee_name", T.StringType())]),
     DELIVERED_MATCHES: T.StructType([T.StructField("match_id", T.LongType())]),
+    "load_rejects": T.StructType([
+        T.StructField("source", T.StringType()), T.StructField("file_name", T.StringType()),
+        T.StructField("row_number", T.LongType()), T.StructField("reason", T.StringType())]),
 }
 
 # Columns the star schema declares NOT NULL, per stored table.

@@ -33,7 +33,7 @@ def build_session(master: str | None = None, app_name: str = "creasekit",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
 
-    Only when the setting is absent (a laptop or a test) is a private folder
+    Only in local mode may the setting be absent; then a private folder is
     created and registered, so that checkpoint() and written intermediate
     tables always have a home.
     """
@@ -43,6 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
         configured = tempfile.mkdtemp(prefix="creasekit-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")

@@ -48,7 +48,7 @@ def read_landed_dir(spark: SparkSession, path: str, source: str, stream: bool =
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(path)
     root = path.rstrip("/") + "/"
-    rel = F.regexp_replace(F.expr("try_url_decode(path)"), r"^[a-z]+:(//)?", "")
+    rel = F.regexp_replace("path", r"^[a-z]+:(//)?", "")
     rel_root = root.split(":", 1)[1] if ":" in root.split("/")[0] else root
     return files.select(
         F.lit(source).alias("source"),

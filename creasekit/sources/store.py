@@ -38,6 +38,7 @@ from __future__ import annotations
 import threading
 import time
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -89,7 +90,9 @@ class TableStore:
         try:
             out = self._fs.create(path, False)
         except Exception:
-            return False
+            if self._fs.exists(path):  # another writer was first
+                return False
+            raise
         out.write(bytearray(text.encode("utf-8")))
         out.close()
         return True
@@ -217,8 +220,9 @@ class TableStore:
         version = f"v{time.time_ns():019d}-{uuid.uuid4().hex[:8]}"
         self._write_checked(table, df, f"{self.root}/{table}/{version}")
         self._fs.mkdirs(self._Path(f"{self.root}/_versions/{table}"))
-        self._write_marker(f"{self.root}/_versions/{table}/{version}", "")
-        self._written()
+        with self._commit():
+            if not self._write_marker(f"{self.root}/_versions/{table}/{version}", ""):
+                raise OSError(f"{table}: version {version} could not be committed")
 
     def append(self, table: str, df: DataFrame, batch_id: str) -> bool:
         """Append df as batch `batch_id`, exactly once; False when already committed."""
@@ -229,22 +233,28 @@ class TableStore:
             staging = f"{self.root}/_staging/{attempt}"
             self._write_checked(table, df, staging)
             self._fs.mkdirs(self._Path(self.path(table)))
-            done = bool(self._fs.rename(self._Path(staging),
-                                        self._Path(f"{self.path(table)}/b-{batch_id}")))
+            commit = lambda: bool(self._fs.rename(self._Path(staging),
+                                                  self._Path(f"{self.path(table)}/b-{batch_id}")))
         else:
             self._write_checked(table, df, f"{self.path(table)}/_attempts/{attempt}")
             self._fs.mkdirs(self._Path(self._commit_dir(table)))
-            done = self._write_marker(f"{self._commit_dir(table)}/b-{batch_id}", attempt)
-        if done:
-            self._written()
+            commit = lambda: self._write_marker(f"{self._commit_dir(table)}/b-{batch_id}", attempt)
+        with self._commit():
+            done = commit()
+            if not done and not self.committed(table, batch_id):
+                raise OSError(f"{table}: batch {batch_id} could not be committed")
         return done
 
-    def _written(self) -> None:
+    @contextmanager
+    def _commit(self):
+        """Commits happen one at a time, and none after the store was told to stop."""
         with self._lock:
+            if self.stop_after_writes is not None and self.writes >= self.stop_after_writes:
+                raise WriteStopped(f"stopped after {self.writes} table writes")
+            yield
             self.writes += 1
-            stop = self.stop_after_writes is not None and self.writes >= self.stop_after_writes
-        if stop:
-            raise WriteStopped(f"stopped after {self.writes} table writes")
+            if self.stop_after_writes is not None and self.writes >= self.stop_after_writes:
+                raise WriteStopped(f"stopped after {self.writes} table writes")
 
     def count(self, table: str) -> int:
         return self.read(table).count()
@@ -259,6 +269,9 @@ class TableStore:
         for b in batch_ids:
             self._write_marker(f"{self.root}/_cursors/{consumer}/{table}/{self.version(table)}/b-{b}", "done")
 
+    def acknowledged(self, consumer: str, table: str) -> list[str]:
+        return [n[2:] for n in self._list(f"{self.root}/_cursors/{consumer}/{table}/{self.version(table)}")]
+
     def start_cursor(self, consumer: str, table: str) -> None:
         """A new consumer starts after everything already committed."""
         self.acknowledge(consumer, table, self.batches(table))

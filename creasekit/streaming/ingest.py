@@ -20,24 +20,20 @@ from ..schemas import MATCH_RAW, STAR_TABLES
 from ..sources.store import TableStore
 from .refresh import load_new_files
 
-REJECTS = T.StructType([
-    T.StructField("source", T.StringType()), T.StructField("file_name", T.StringType()),
-    T.StructField("row_number", T.LongType()), T.StructField("reason", T.StringType()),
-])
 DELIVERED = T.StructType([
     T.StructField("consumer", T.StringType()), T.StructField("stg_file_name", T.StringType()),
     T.StructField("stg_file_row_number", T.LongType()),
     T.StructField("stg_file_hashkey", T.StringType()),
 ])
-VENUE_SIXES = T.StructType([
-    T.StructField("venue_name", T.StringType()), T.StructField("sixes", T.LongType()),
+MATCH_SIXES = T.StructType([
+    T.StructField("match_id", T.LongType()), T.StructField("sixes", T.LongType()),
 ])
 LANDED_FEED = T.StructType([
     T.StructField("source", T.StringType()), T.StructField("file_name", T.StringType()),
     T.StructField("last_modified", T.TimestampType()), T.StructField("body", T.StringType()),
 ])
 
-STREAM_SCHEMAS = {"load_rejects": REJECTS, "change_feed": DELIVERED, "venue_sixes": VENUE_SIXES}
+STREAM_SCHEMAS = {"change_feed": DELIVERED, "match_sixes": MATCH_SIXES}
 
 
 def stream_store(spark: SparkSession, root: str, raw_paths: list[str] | None = None,
@@ -64,6 +60,12 @@ def read_landed_feed(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
+def _batch_id(store: TableStore, name: str, epoch: int) -> str:
+    """Names a micro-batch by its checkpoint's query id, as a new checkpoint counts epochs from 0 again."""
+    query = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{name}-{query}-{epoch:08d}"
+
+
 def start_ingest(files: DataFrame, store: TableStore, checkpoint: str, name: str,
                  trigger: str | None = "available_now") -> StreamingQuery:
     """Load each micro-batch of arriving files into raw, continuing past rejects.
@@ -75,9 +77,7 @@ def start_ingest(files: DataFrame, store: TableStore, checkpoint: str, name: str
     def load(batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
             return
-        batch_id = f"{name}-{epoch:08d}"
-        _, rejects = load_new_files(store, batch, on_error="continue", batch_id=batch_id)
-        store.append("load_rejects", rejects, batch_id)
+        load_new_files(store, batch, on_error="continue", batch_id=_batch_id(store, name, epoch))
 
     writer = files.writeStream.queryName(name).foreachBatch(load).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
@@ -89,20 +89,26 @@ def start_change_feed(store: TableStore, consumer: str, checkpoint: str,
     """One consumer's cursor over rows appended to raw: each row delivered exactly once.
 
     The consumer's position lives in its own checkpoint; delivered rows are
-    recorded in the change_feed table under the consumer's epoch.
+    recorded in the change_feed table under the consumer's epoch.  A consumer's
+    first start marks the batches that raw already has, and these are never delivered.
     """
+    cursor = f"feed-{consumer}"
+    if not store.acknowledged(cursor, "match_raw"):
+        store.acknowledge(cursor, "match_raw", [*store.batches("match_raw"), "start"])
+    before = store.acknowledged(cursor, "match_raw")
     spark = store.spark
     reader = spark.readStream.schema(MATCH_RAW).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    rows = reader.parquet(store.ensure("match_raw"))
+    rows = reader.parquet(store.ensure("match_raw")).select("*", F.col("_metadata.file_path").alias("path"))
 
     def deliver(batch: DataFrame, epoch: int) -> None:
+        batch = batch.where(~F.regexp_extract("path", "/b-([^/]+)/", 1).isin(before))
         if batch.isEmpty():
             return
         out = batch.select(F.lit(consumer).alias("consumer"), "stg_file_name",
                            "stg_file_row_number", "stg_file_hashkey")
-        store.append("change_feed", out, f"{consumer}-{epoch:08d}")
+        store.append("change_feed", out, _batch_id(store, consumer, epoch))
 
     writer = rows.writeStream.queryName(f"feed_{consumer}").foreachBatch(deliver) \
         .option("checkpointLocation", checkpoint)
@@ -113,9 +119,9 @@ def start_live_sixes(store: TableStore, checkpoint: str, trigger: str | None = "
                      name: str = "live_sixes") -> StreamingQuery:
     """Keep sixes per venue current while delivery_fact grows.
 
-    Each micro-batch of new delivery-fact rows is reduced to sixes per match,
-    joined to match_fact and venue_dim as they stand, and recorded as partial
-    counts; the standing answer is their sum (live_sixes_by_venue).
+    Each micro-batch of new delivery-fact rows is reduced to sixes per match.
+    Matches meet their venues when the answer is read (live_sixes_by_venue), so one
+    that enters match_fact after its balls counts from then on.
     """
     spark = store.spark
     rows = (spark.readStream.schema(STAR_TABLES["delivery_fact"])
@@ -123,18 +129,18 @@ def start_live_sixes(store: TableStore, checkpoint: str, trigger: str | None = "
 
     def fold(batch: DataFrame, epoch: int) -> None:
         per_match = (batch.where(F.col("runs") == 6).groupBy("match_id")
-                     .agg(F.count(F.lit(1)).alias("n")))
-        partial = (per_match.join(store.read("match_fact").select("match_id", "venue_id"), "match_id")
-                   .join(store.read("venue_dim").select("venue_id", "venue_name"), "venue_id")
-                   .groupBy("venue_name").agg(F.sum("n").cast("bigint").alias("sixes")))
-        store.append("venue_sixes", partial, f"{name}-{epoch:08d}")
+                     .agg(F.count(F.lit(1)).alias("sixes")))
+        store.append("match_sixes", per_match, _batch_id(store, name, epoch))
 
     writer = rows.writeStream.queryName(name).foreachBatch(fold).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
 def live_sixes_by_venue(store: TableStore) -> DataFrame:
-    return (store.read("venue_sixes").groupBy("venue_name")
+    return (store.read("match_sixes").groupBy("match_id").agg(F.sum("sixes").alias("sixes"))
+            .join(store.read("match_fact").select("match_id", "venue_id"), "match_id")
+            .join(store.read("venue_dim").select("venue_id", "venue_name"), "venue_id")
+            .groupBy("venue_name")
             .agg(F.sum("sixes").cast("bigint").alias("sixes"))
             .orderBy(F.col("sixes").desc(), "venue_name"))
 

@@ -56,20 +56,25 @@ def load_new_files(store: TableStore, files: DataFrame, on_error: str = "continu
                    batch_id: str | None = None) -> tuple[str | None, DataFrame]:
     """Append the chosen files' match documents to raw; returns (batch id or None, rejects).
 
-    Files that yield no match document (rejected ones) are reported every
-    time they are seen but never make a raw batch, so a run with nothing new
+    Files that yield no match document (rejected ones) are kept in the table
+    load_rejects, once for each set of files, but never make a raw batch, so a run with nothing new
     to load appends nothing and leaves the change feed empty.
     """
-    chosen = landed.chosen_files(files, store.read("match_raw"))
+    known = store.read("match_raw", exclude_batch=batch_id and f"load-{batch_id}")
+    chosen = landed.chosen_files(files, known)
     rejects = landed.load_rejects(chosen).checkpoint(eager=True)
     if on_error == "abort" and not rejects.isEmpty():
         raise LoadRejected(rejects)
+    rejected = content_batch_id(rejects, "file_name")
+    if rejected is not None:
+        store.append("load_rejects", rejects, f"rejects-{batch_id or rejected}")
     rows = landed.raw_rows(chosen).checkpoint(eager=True)
-    bid = batch_id or content_batch_id(rows, "stg_file_hashkey")
-    if bid is None or rows.isEmpty():
+    content = content_batch_id(rows, "stg_file_hashkey")
+    if content is None:
         return None, rejects
-    store.append("match_raw", rows, f"load-{bid}")
-    return f"load-{bid}", rejects
+    bid = f"load-{batch_id or content}"
+    store.append("match_raw", rows, bid)
+    return bid, rejects
 
 
 def bulk_load(store: TableStore, files: DataFrame, on_error: str = "abort") -> tuple[str | None, DataFrame]:
@@ -148,7 +153,8 @@ def process_raw_batch(store: TableStore, batch: str) -> None:
             store.append(DELIVERED_MATCHES, store.read_batches("delivery_fact", [batch])
                          .select("match_id").distinct(), batch)
 
-    concurrently(match_fact, delivery_fact)
+    match_fact()
+    delivery_fact()
     store.acknowledge(CLEAN_CONSUMER, "match_raw", [batch])
 
 

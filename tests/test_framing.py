@@ -85,3 +85,11 @@ def test_read_landed_dir_gives_relative_names_and_text(spark, tmp_path):
     docs = landed.json_document_split(files).collect()
     assert len(docs) == 2 and all(d.is_match for d in docs)
     assert os.path.isdir(root)
+
+
+def test_bodies_outside_the_json_standard_are_rejected_and_odd_strings_survive():
+    # Made-up bodies: NaN, nesting beyond what can be read, and an unpaired surrogate escape.
+    assert split_documents('{"meta": NaN}') is None
+    assert split_documents("[" * 200_000) is None
+    documents = split_documents('[{"a": "\\ud800"}, {"b": 1}]')
+    assert [d["doc"].encode() for d in documents] == [b'{"a":"\\ud800"}', b'{"b":1}']

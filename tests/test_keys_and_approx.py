@@ -59,3 +59,9 @@ def test_checks_over_built_schema(spark, data_root):
     assert len(widths) == 22 and widths[("date_dim", "dayofweekname")] == 0
     nulls = jobs.check_not_null(spark, data_dir).collect()
     assert len(nulls) == 26
+
+
+def test_ids_are_consecutive_for_many_members_with_other_columns(spark):
+    members = spark.range(300_000).selectExpr("concat('p', lpad(id * 7919 % 300000, 6, '0')) as k", "id % 18 as team_id")
+    got = assign_ids(members, ["k"], "id").selectExpr("min(id)", "max(id)", "count(distinct id)", "count(*)").first()
+    assert tuple(got) == (1, 300_000, 300_000, 300_000)

@@ -62,3 +62,22 @@ def test_directory_stream_ingest(spark, tmp_path):
     files = landed.read_landed_dir(spark, str(stage), "stage", stream=True, max_files_per_trigger=1)
     ingest.run_to_end(ingest.start_ingest(files, store, f"{root}/_ck", "dir"))
     assert store.read("match_raw").count() == 3
+
+
+def test_new_checkpoint_under_the_same_name_loads_its_files(spark, tmp_path):
+    root, feed = str(tmp_path / "store"), str(tmp_path / "feed")
+    store = ingest.stream_store(spark, root)
+    t0 = dt.datetime(2024, 1, 1)
+    doc2 = {**DOC, "info": {**DOC["info"], "match_type_number": 2}}
+    for k, doc in enumerate((DOC, doc2)):
+        _feed_file(spark, f"{feed}/{k}", [("stage", f"{k}.json", t0, json.dumps(doc))])
+        ingest.run_to_end(ingest.start_ingest(ingest.read_landed_feed(spark, feed), store, f"{root}/_ck{k}", "same"))
+    assert sorted(r.stg_file_name for r in store.read("match_raw").collect()) == ["0.json", "1.json"]
+    # A consumer that starts now gets none of these rows, and every later one.
+    ingest.run_to_end(ingest.start_change_feed(store, "late", f"{root}/_feed"))
+    assert store.read("change_feed").count() == 0
+    doc3 = {**DOC, "info": {**DOC["info"], "match_type_number": 3}}
+    _feed_file(spark, f"{feed}/2", [("stage", "2.json", t0, json.dumps(doc3))])
+    ingest.run_to_end(ingest.start_ingest(ingest.read_landed_feed(spark, feed), store, f"{root}/_ck1", "same"))
+    ingest.run_to_end(ingest.start_change_feed(store, "late", f"{root}/_feed"))
+    assert [r.stg_file_name for r in store.read("change_feed").collect()] == ["2.json"]

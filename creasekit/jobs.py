@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from .operators import checks
 from .operators.dedup import duplicate_documents, kept_documents, with_match_number
-from .plans import analytics, clean, dimensions, facts, profiles
+from .plans import analytics, clean, dimensions, facts, profiles, records
 from .plans.star_schema import StarSchema, empty_store, write_layers
 from .schemas import STAR_TABLES
 from .session import new_work_dir
@@ -215,6 +215,18 @@ def fact_delivery(spark, data_dir):
     return built_store(spark, data_dir, "fact-delivery").read("delivery_fact")
 
 
+def match_fact_referee_backfill(spark, data_dir):
+    """The match fact loaded before its referees are known, then updated from the referee dimension."""
+    s = star(spark, data_dir)
+    store = empty_store(spark, new_work_dir(spark, "referee-backfill"))
+    named = facts.first_referee(s.kept)
+    store.replace("match_fact", facts.match_fact(s.matches, s.deliveries, named, s.date_dim, s.team_dim, s.venue_dim,
+                                                 s.match_type_dim, referees=None))
+    store.replace("referee_dim", s.referee_dim)
+    store.replace("match_fact", facts.fill_referees(store.read("match_fact"), named, store.read("referee_dim")))
+    return store.read("match_fact")
+
+
 def fact_match_corrected(spark, data_dir):
     return star(spark, data_dir).match_fact_corrected
 
@@ -322,6 +334,30 @@ def over_run_rates(spark, data_dir):
     return analytics.over_run_rates(s.matches, s.per_ball)
 
 
+def batter_bowler_matchups(spark, data_dir):
+    s = star(spark, data_dir)
+    return records.batter_bowler_matchups(s.matches, s.per_ball, s.wickets)
+
+
+def fielding_summary(spark, data_dir):
+    s = star(spark, data_dir)
+    return records.fielding_summary(s.matches, s.wickets)
+
+
+def player_career_by_match_type(spark, data_dir):
+    s = star(spark, data_dir)
+    return records.player_career_by_match_type(s.matches, s.per_ball, s.wickets)
+
+
+def venue_toss_bias(spark, data_dir):
+    return records.venue_toss_bias(star(spark, data_dir).matches)
+
+
+def event_standings(spark, data_dir):
+    s = star(spark, data_dir)
+    return records.event_standings(s.matches, s.per_ball, s.wickets)
+
+
 def squad_size_check(spark, data_dir):
     return analytics.squad_size_check(star(spark, data_dir).kept)
 

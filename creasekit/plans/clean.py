@@ -133,9 +133,11 @@ def deliveries_per_ball(raw: DataFrame) -> DataFrame:
 
 
 def wicket_entries(raw: DataFrame) -> DataFrame:
-    """One row per wicket entry of every ball, with the ball's position and bowler."""
+    """One row per wicket entry of every ball, with the ball's position, batter and bowler."""
     b = balls(raw)
     return (b.select("match_type_number", "innings_no", "over_no", "ball_no", "team_name",
-                     F.col("_d.bowler").alias("bowler"), F.explode("_d.wickets").alias("_wk"))
-            .select("match_type_number", "innings_no", "over_no", "ball_no", "team_name", "bowler",
-                    F.col("_wk.player_out").alias("player_out"), F.col("_wk.kind").alias("kind")))
+                     F.col("_d.batter").alias("batter"), F.col("_d.bowler").alias("bowler"),
+                     F.explode("_d.wickets").alias("_wk"))
+            .select("match_type_number", "innings_no", "over_no", "ball_no", "team_name", "batter", "bowler",
+                    F.col("_wk.player_out").alias("player_out"), F.col("_wk.kind").alias("kind"),
+                    F.col("_wk.fielders").alias("fielders")))

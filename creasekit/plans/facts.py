@@ -95,8 +95,11 @@ def standard_measures(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def match_keys(matches: DataFrame, referees_by_match: DataFrame, dates: DataFrame,
                teams: DataFrame, venues: DataFrame, match_types: DataFrame,
-               referees: DataFrame) -> DataFrame:
-    """Match rows whose every lookup matches, with their dimension ids (match grain)."""
+               referees: DataFrame | None) -> DataFrame:
+    """Match rows whose every lookup matches, with their dimension ids (match grain).
+
+    Without referees (their dimension is not built yet) every match gets the placeholder 0.
+    """
     m = matches.join(referees_by_match, "match_type_number")
     m = _lookup(m, dates, ["event_date"], ["full_dt"], "date_id", "date_id")
     m = _lookup(m, teams, ["first_team"], ["team_name"], "team_id", "team_a_id")
@@ -105,9 +108,18 @@ def match_keys(matches: DataFrame, referees_by_match: DataFrame, dates: DataFram
     m = _lookup(m, venues, ["venue", "city"], ["venue_name", "city"], "venue_id", "venue_id")
     m = _lookup(m, teams, ["toss_winner"], ["team_name"], "team_id", "toss_winner_team_id")
     m = _lookup(m, teams, ["winner"], ["team_name"], "team_id", "winner_team_id")
+    if referees is None:
+        return m.withColumn("referee_id", F.lit(0).cast("bigint"))
     return _lookup(m, referees, ["referee_name"], ["referee_name"], "referee_id", "referee_id")
 
 
+def fill_referees(fact: DataFrame, referees_by_match: DataFrame, referees: DataFrame) -> DataFrame:
+    """match_fact with placeholder referees replaced by the real ones; 0 stays where a match names none."""
+    named = _lookup(referees_by_match, referees, ["referee_name"], ["referee_name"], "referee_id", "_referee")
+    found = fact.join(named.select(F.col("match_type_number").alias("match_id"), "_referee"), "match_id", "left")
+    return found.withColumn("referee_id", F.coalesce("_referee", "referee_id")).select(*fact.columns)
+
+
 def match_fact_from_keys(keys: DataFrame, deliveries: DataFrame) -> DataFrame:
     """match_fact rows for matches that passed their lookups and have delivery rows."""
     measures = standard_measures(keys, deliveries)
@@ -119,7 +131,7 @@ def match_fact_from_keys(keys: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def match_fact(matches: DataFrame, deliveries: DataFrame, referees_by_match: DataFrame,
                dates: DataFrame, teams: DataFrame, venues: DataFrame, match_types: DataFrame,
-               referees: DataFrame) -> DataFrame:
+               referees: DataFrame | None) -> DataFrame:
     """match_fact by the standard rules: every lookup must match, else the match drops.
 
     referees_by_match holds (match_type_number, referee_name): the first

@@ -407,6 +407,14 @@ def load_rejects(spark, data_dir):
     return landed.load_rejects(read_landed(spark, data_dir))
 
 
+def load_history(spark, data_dir):
+    """What became of each landed file in one load of both sources into match_raw."""
+    from .streaming.refresh import load_new_files
+    store = empty_store(spark, new_work_dir(spark, "load-history"), raw_paths=[f"{data_dir}/match_raw.parquet"])
+    load_new_files(store, read_landed(spark, data_dir))
+    return landed.latest_history(store.read("load_history"))
+
+
 def late_file_report(spark, data_dir, days: int = 30):
     return landed.late_documents(read_raw(spark, data_dir), read_landed(spark, data_dir), days)
 

@@ -26,6 +26,23 @@ def sixes_by_venue(delivery_fact: DataFrame, match_fact: DataFrame, venues: Data
             .orderBy(F.col("sixes").desc(), F.col("venue_name")))
 
 
+def named_matches(match_fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """match_fact with its ids replaced by the names they stand for."""
+    def named(df: DataFrame, id_col: str, dim: str, key: str, **columns: str) -> DataFrame:
+        d = dims[dim].select(F.col(key).alias(id_col), *[F.col(c).alias(name) for name, c in columns.items()])
+        return df.join(d, id_col, "left")
+
+    m = named(match_fact, "date_id", "date_dim", "date_id", match_date="full_dt")
+    m = named(m, "match_type_id", "match_type_dim", "match_type_id", match_type="match_type")
+    for role, id_col in (("team_a", "team_a_id"), ("team_b", "team_b_id"), ("toss_winner", "toss_winner_team_id"),
+                         ("winner", "winner_team_id")):
+        m = named(m, id_col, "team_dim", "team_id", **{role: "team_name"})
+    m = named(m, "venue_id", "venue_dim", "venue_id", venue_name="venue_name", city="city")
+    m = named(m, "referee_id", "referee_dim", "referee_id", referee_name="referee_name")
+    return m.select("match_id", "match_date", "match_type", "team_a", "team_b", "venue_name", "city", "referee_name",
+                    "toss_winner", "winner", "total_score_by_team_a", "total_score_by_team_b")
+
+
 def batter_runs(deliveries: DataFrame, match: int) -> DataFrame:
     """Runs per team and batter in one match, from the fanned-out clean rows."""
     return (deliveries.where(F.col("match_type_number") == match)

@@ -37,6 +37,12 @@ def first_referee(kept_raw: DataFrame) -> DataFrame:
         null_token(F.get(parse_info("info")["officials"]["match_referees"], 0)).alias("referee_name"))
 
 
+def ball_names(deliveries: DataFrame) -> DataFrame:
+    """The distinct team and player names on each match's balls, which the delivery fact looks up."""
+    names = F.array("team_name", "bowler", "batter", "non_striker")
+    return deliveries.select("match_type_number", F.explode(names).alias("name")).distinct()
+
+
 def _team_sums(deliveries: DataFrame) -> DataFrame:
     """Per (match, team_name): counts and sums of the clean delivery rows."""
     runs, extras = as_bigint("runs"), as_bigint("extras")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ..operators.dedup import kept_documents
-from ..schemas import DELIVERED_MATCHES, KEPT_DOCUMENTS, MATCH_RAW, MATCH_REFEREE
+from ..schemas import BALL_NAMES, DELIVERED_MATCHES, KEPT_DOCUMENTS, LOAD_HISTORY, MATCH_RAW, MATCH_REFEREE
 from ..sources import landed
 from ..sources.store import TableStore
 from . import clean, dimensions, facts
@@ -166,6 +166,7 @@ def write_layers(store: TableStore, raw: DataFrame) -> None:
 
     concurrently(
         dates, teams_then_players,
+        lambda: store.replace(BALL_NAMES, facts.ball_names(store.read("delivery_clean_tbl"))),
         lambda: store.replace("venue_dim", dimensions.venue_dim(matches)),
         lambda: store.replace("match_type_dim", dimensions.match_type_dim(matches)),
         lambda: store.replace("referee_dim", dimensions.referee_dim(kept)))
@@ -193,9 +194,12 @@ def rebuild_from_raw(store: TableStore, raw: DataFrame) -> DataFrame:
 def bootstrap(store: TableStore, files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rebuild every layer from landed files; returns (table counts, rejected files/documents)."""
     spark = store.spark
-    chosen = landed.chosen_files(files, landed.empty_raw(spark))
-    store.replace("match_raw", landed.raw_rows(chosen))
-    store.replace("load_rejects", landed.load_rejects(chosen))
+    raw = landed.empty_raw(spark)
+    keyed = landed.with_hashkey(files).drop("body").checkpoint(eager=True)
+    taken = landed.framed(landed.with_hashkey(landed.chosen_files(files, raw, keyed))).drop("body").checkpoint(eager=True)
+    store.replace("match_raw", landed.raw_rows(taken))
+    store.replace("load_rejects", landed.load_rejects(taken))
+    store.replace(LOAD_HISTORY, landed.load_history(keyed, taken, raw))
     write_layers(store, store.read("match_raw"))
     return table_counts(store, ALL_TABLES), store.read("load_rejects")
 

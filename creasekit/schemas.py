@@ -111,11 +111,19 @@ STAR_TABLES = {
 KEPT_DOCUMENTS = "_kept_documents"
 MATCH_REFEREE = "_match_referee"
 DELIVERED_MATCHES = "_delivery_fact_matches"
+BALL_NAMES = "_ball_names"
+LOAD_HISTORY = "load_history"
 WORK_TABLES = {
     KEPT_DOCUMENTS: T.StructType([T.StructField("match_type_number", T.LongType()), *MATCH_RAW.fields]),
     MATCH_REFEREE: T.StructType([T.StructField("match_type_number", T.LongType()),
                                  T.StructField("referee_name", T.StringType())]),
     DELIVERED_MATCHES: T.StructType([T.StructField("match_id", T.LongType())]),
+    BALL_NAMES: T.StructType([T.StructField("match_type_number", T.LongType()), T.StructField("name", T.StringType())]),
+    LOAD_HISTORY: T.StructType([
+        T.StructField("source", T.StringType()), T.StructField("file_name", T.StringType()),
+        T.StructField("stg_file_hashkey", T.StringType()), T.StructField("last_modified", T.TimestampType()),
+        T.StructField("status", T.StringType()), T.StructField("loaded_documents", T.LongType()),
+        T.StructField("rejected_documents", T.LongType()), T.StructField("reject_reason", T.StringType())]),
     "load_rejects": T.StructType([
         T.StructField("source", T.StringType()), T.StructField("file_name", T.StringType()),
         T.StructField("row_number", T.LongType()), T.StructField("reason", T.StringType())]),

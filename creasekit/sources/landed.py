@@ -66,12 +66,19 @@ def stage_listing(files: DataFrame, prefix: str = "") -> DataFrame:
 
 
 def with_hashkey(files: DataFrame) -> DataFrame:
-    """Adds stg_file_hashkey: lower-case hex MD5 of the body's UTF-8 bytes."""
+    """Adds stg_file_hashkey, if absent: lower-case hex MD5 of the body's UTF-8 bytes."""
+    if "stg_file_hashkey" in files.columns:
+        return files
     return files.withColumn("stg_file_hashkey", F.md5(F.encode("body", "UTF-8")))
 
 
 def framed(files: DataFrame) -> DataFrame:
-    """Landed files with `docs`: their framed documents, NULL when the body is not JSON."""
+    """Landed files with `docs`: their framed documents, NULL when the body is not JSON.
+
+    Files framed before stay as they are, so one framing serves several readers.
+    """
+    if "docs" in files.columns:
+        return files
     return files.withColumn("docs", frame_documents("body"))
 
 
@@ -127,9 +134,53 @@ def load_once(files: DataFrame, raw: DataFrame) -> DataFrame:
                         "stg_file_hashkey", F.col("_f.last_modified").alias("last_modified"))
 
 
-def chosen_files(files: DataFrame, raw: DataFrame) -> DataFrame:
-    """The landed files (with bodies) that load_once chooses."""
-    choice = load_once(files, raw).select("source", "file_name")
+def unseen_files(files: DataFrame, history: DataFrame) -> DataFrame | None:
+    """Landed files that the load history lacks by name and time; None when there are none.
+
+    Names and times alone decide.  Bodies are read only when a file is new, and then
+    only of files at least as recent as the oldest new one.
+    """
+    name = ["source", "file_name", "last_modified"]
+    new = files.select(*name).join(history.select(*name), name, "left_anti").checkpoint(eager=True)
+    oldest = new.agg(F.min("last_modified")).first()[0]
+    if oldest is None:
+        return None
+    return files.where(F.col("last_modified") >= F.lit(oldest)).join(new, name, "left_semi")
+
+
+def load_history(keyed: DataFrame, taken: DataFrame, raw: DataFrame) -> DataFrame:
+    """What a load does with each file.
+
+    keyed holds every file with its content key, taken the framed files that load_once
+    chooses, raw the raw table before the load.
+    """
+    loaded = F.size(F.filter("docs", lambda d: d["is_match"]))
+    bad = F.size(F.filter("docs", lambda d: ~d["is_match"]))
+    parsed = F.col("docs").isNotNull()
+    done = taken.select(
+        "source", "file_name", F.when(parsed, loaded).otherwise(0).cast("bigint").alias("loaded_documents"),
+        F.when(parsed, bad).otherwise(0).cast("bigint").alias("rejected_documents"),
+        F.when(~parsed, "parse").when(bad > 0, "roots").alias("reject_reason"), F.lit(True).alias("_taken"))
+    known = raw.select("stg_file_hashkey").distinct().withColumn("_known", F.lit(True))
+    status = (F.when(F.col("_known"), "already_loaded").when(F.col("_taken").isNull(), "duplicate")
+              .when(F.col("reject_reason").isNull(), "loaded")
+              .when(F.col("loaded_documents") > 0, "partial").otherwise("rejected"))
+    return (keyed.join(known, "stg_file_hashkey", "left").join(done, ["source", "file_name"], "left")
+            .select("source", "file_name", "stg_file_hashkey", "last_modified", status.alias("status"),
+                    F.coalesce("loaded_documents", F.lit(0)).alias("loaded_documents"),
+                    F.coalesce("rejected_documents", F.lit(0)).alias("rejected_documents"), "reject_reason"))
+
+
+def latest_history(history: DataFrame) -> DataFrame:
+    """The last entry of each file; one that changed under its name has several."""
+    entry = F.struct("last_modified", *[c for c in history.columns if c not in ("source", "file_name", "last_modified")])
+    return (history.groupBy("source", "file_name").agg(F.max(entry).alias("_e"))
+            .select(*[F.col(c) if c in ("source", "file_name") else F.col(f"_e.{c}") for c in history.columns]))
+
+
+def chosen_files(files: DataFrame, raw: DataFrame, keyed: DataFrame | None = None) -> DataFrame:
+    """The landed files (with bodies) that load_once chooses; keyed may hold their content keys."""
+    choice = load_once(files if keyed is None else keyed, raw).select("source", "file_name")
     return files.join(choice, ["source", "file_name"], "left_semi")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..schemas import MATCH_RAW, STAR_TABLES
 from ..sources.store import TableStore
-from .refresh import load_new_files
+from .refresh import load_new_files, process_pending
 
 DELIVERED = T.StructType([
     T.StructField("consumer", T.StringType()), T.StructField("stg_file_name", T.StringType()),
@@ -83,6 +83,21 @@ def start_ingest(files: DataFrame, store: TableStore, checkpoint: str, name: str
     return _trigger(writer, trigger).start()
 
 
+def start_refresh(files: DataFrame, store: TableStore, checkpoint: str, name: str,
+                  trigger: str | None = "5 minutes") -> StreamingQuery:
+    """Standing refresh: carry each micro-batch of arriving files through raw, clean tables, dimensions and facts.
+
+    A batch that stopped half-way is replayed from the checkpoint and completes its
+    missing writes; when no file arrived, nothing runs.
+    """
+    def carry(batch: DataFrame, epoch: int) -> None:
+        load_new_files(store, batch, on_error="continue", batch_id=_batch_id(store, name, epoch))
+        process_pending(store)
+
+    writer = files.writeStream.queryName(name).foreachBatch(carry).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
 def start_change_feed(store: TableStore, consumer: str, checkpoint: str,
                       trigger: str | None = "available_now",
                       max_files_per_trigger: int | None = None) -> StreamingQuery:

@@ -2,8 +2,9 @@
 
 Order of work, as one refresh:
 
-1. load: the landed files that load_once chooses against the raw table are
-   framed and appended to raw as one batch;
+1. load: landed files that the load history lacks are hashed; those that
+   load_once chooses against the raw table are framed once and appended to raw
+   as one batch, and the history notes what became of each file;
 2. for every raw batch the clean step has not read yet (a cursor per
    consumer, kept in the store), in batch order:
    clean (only matches never cleaned before, first-loaded document),
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from ..operators.dedup import kept_documents
 from ..plans import clean, dimensions, facts
 from ..plans.star_schema import ALL_TABLES, by_match, concurrently
-from ..schemas import DELIVERED_MATCHES, MATCH_REFEREE
+from ..schemas import BALL_NAMES, DELIVERED_MATCHES, LOAD_HISTORY, MATCH_REFEREE
 from ..sources import landed
 from ..sources.store import TableStore
 
@@ -42,13 +43,11 @@ class RefreshResult:
     rejects: DataFrame
 
 
-def content_batch_id(keys: DataFrame, col: str) -> str | None:
-    """An order-free id of a set of keys, from one aggregate row (no key list on the driver)."""
+def content_batch_id(keys: DataFrame) -> str:
+    """An order-free id of a set of rows, from one aggregate row (no key list on the driver)."""
     row = keys.agg(F.count(F.lit(1)).alias("n"),
-                   F.sum(F.xxhash64(col).cast("decimal(38,0)")).alias("s"),
-                   F.sum(F.hash(col).cast("decimal(38,0)")).alias("t")).first()
-    if not row["n"]:
-        return None
+                   F.coalesce(F.sum(F.xxhash64(*keys.columns).cast("decimal(38,0)")), F.lit(0)).alias("s"),
+                   F.coalesce(F.sum(F.hash(*keys.columns).cast("decimal(38,0)")), F.lit(0)).alias("t")).first()
     return f"{row['n']}-{int(row['s']) % (1 << 64):016x}-{int(row['t']) % (1 << 32):08x}"
 
 
@@ -56,25 +55,31 @@ def load_new_files(store: TableStore, files: DataFrame, on_error: str = "continu
                    batch_id: str | None = None) -> tuple[str | None, DataFrame]:
     """Append the chosen files' match documents to raw; returns (batch id or None, rejects).
 
-    Files that yield no match document (rejected ones) are kept in the table
-    load_rejects, once for each set of files, but never make a raw batch, so a run with nothing new
-    to load appends nothing and leaves the change feed empty.
+    Rejects are kept in the table load_rejects, and every file's fate in load_history.
+    Files without a match document never make a raw batch, so they leave the
+    change feed empty.  A batch is named after its files: a load that stopped
+    half-way and runs again finds its own writes and completes them.
     """
-    known = store.read("match_raw", exclude_batch=batch_id and f"load-{batch_id}")
-    chosen = landed.chosen_files(files, known)
-    rejects = landed.load_rejects(chosen).checkpoint(eager=True)
-    if on_error == "abort" and not rejects.isEmpty():
+    files = landed.unseen_files(files, store.read(LOAD_HISTORY, exclude_batch=batch_id and f"load-{batch_id}"))
+    if files is None:
+        return None, store.spark.createDataFrame([], store.schemas["load_rejects"])
+    keyed = landed.with_hashkey(files).drop("body").checkpoint(eager=True)
+    bid = f"load-{batch_id or content_batch_id(keyed)}"
+    known = store.read("match_raw", exclude_batch=bid)
+    taken = landed.framed(landed.with_hashkey(landed.chosen_files(files, known, keyed))).drop("body").checkpoint(eager=True)
+    history = landed.load_history(keyed, taken, known)
+    rejects = landed.load_rejects(taken)
+    rejected = not rejects.isEmpty()
+    if rejected and on_error == "abort":
         raise LoadRejected(rejects)
-    rejected = content_batch_id(rejects, "file_name")
-    if rejected is not None:
-        store.append("load_rejects", rejects, f"rejects-{batch_id or rejected}")
-    rows = landed.raw_rows(chosen).checkpoint(eager=True)
-    content = content_batch_id(rows, "stg_file_hashkey")
-    if content is None:
-        return None, rejects
-    bid = f"load-{batch_id or content}"
-    store.append("match_raw", rows, bid)
-    return bid, rejects
+    if rejected:
+        store.append("load_rejects", rejects, bid)
+    rows = landed.raw_rows(taken)
+    loads = not rows.isEmpty()
+    if loads:
+        store.append("match_raw", rows, bid)
+    store.append(LOAD_HISTORY, history, bid)
+    return (bid if loads else None), rejects
 
 
 def bulk_load(store: TableStore, files: DataFrame, on_error: str = "abort") -> tuple[str | None, DataFrame]:
@@ -100,6 +105,7 @@ def process_raw_batch(store: TableStore, batch: str) -> None:
         lambda: store.append("player_clean_tbl", by_match(clean.players(kept)), batch),
         lambda: store.append("delivery_clean_tbl", by_match(clean.deliveries(kept)), batch),
         lambda: store.append(MATCH_REFEREE, facts.first_referee(kept), batch))
+    store.append(BALL_NAMES, facts.ball_names(store.read_batches("delivery_clean_tbl", [batch])), batch)
 
     md_new = store.read_batches("match_detail_clean", [batch])
     players_new = store.read_batches("player_clean_tbl", [batch])
@@ -137,7 +143,8 @@ def process_raw_batch(store: TableStore, batch: str) -> None:
         keys = facts.match_keys(todo, store.read(MATCH_REFEREE), store.read("date_dim"),
                                 store.read("team_dim"), store.read("venue_dim"),
                                 store.read("match_type_dim"), store.read("referee_dim")).checkpoint()
-        dels = _deliveries_of(store, keys.select("match_type_number"), batch, batch_matches)
+        bowled = keys.select("match_type_number").join(store.read(BALL_NAMES), "match_type_number", "left_semi")
+        dels = _deliveries_of(store, bowled, batch, batch_matches)
         store.append("match_fact", facts.match_fact_from_keys(keys, dels), batch)
 
     def delivery_fact() -> None:
@@ -146,6 +153,10 @@ def process_raw_batch(store: TableStore, batch: str) -> None:
                 store.read(DELIVERED_MATCHES, exclude_batch=batch)
                 .select(F.col("match_id").alias("match_type_number")),
                 "match_type_number", "left_anti")
+            added = store.read_batches("team_dim", [batch]).select(F.col("team_name").alias("name")).union(
+                store.read_batches("player_dim", [batch]).select("player_name"))
+            reopened = store.read(BALL_NAMES, exclude_batch=batch).join(added, "name", "left_semi")
+            todo = todo.join(reopened.select("match_type_number").union(batch_matches), "match_type_number", "left_semi")
             dels = _deliveries_of(store, todo, batch, batch_matches)
             store.append("delivery_fact", by_match(facts.delivery_fact(
                 dels, store.read("team_dim"), store.read("player_dim")), "match_id"), batch)
@@ -162,8 +173,8 @@ def _deliveries_of(store: TableStore, wanted: DataFrame, batch: str, batch_match
     """Clean delivery rows of the wanted matches.
 
     Usually every wanted match was cleaned in this batch, so only the
-    batch's rows are read; only when an older match is wanted (a dimension
-    member it lacked has arrived) is the whole table read.
+    batch's rows are read; only when an older match is wanted (it has balls, and a
+    dimension member that it may have lacked has arrived) is the whole table read.
     """
     older = wanted.join(batch_matches, "match_type_number", "left_anti")
     source = (store.read_batches("delivery_clean_tbl", [batch]) if older.isEmpty()
@@ -171,16 +182,22 @@ def _deliveries_of(store: TableStore, wanted: DataFrame, batch: str, batch_match
     return source.join(wanted, "match_type_number", "left_semi")
 
 
+def process_pending(store: TableStore) -> list[str]:
+    """Take every raw batch not read yet through clean, dimensions and facts; returns their ids."""
+    pending = store.unread_batches(CLEAN_CONSUMER, "match_raw")
+    for b in pending:
+        process_raw_batch(store, b)
+    return pending
+
+
 def refresh(store: TableStore, files: DataFrame | None) -> RefreshResult:
     """Take new landed files through raw, clean, dimensions and facts."""
     raw_batch, rejects = (None, None)
     if files is not None:
         raw_batch, rejects = load_new_files(store, files)
-    pending = store.unread_batches(CLEAN_CONSUMER, "match_raw")
-    for b in pending:
-        process_raw_batch(store, b)
+    pending = process_pending(store)
     if rejects is None:
-        rejects = store.spark.createDataFrame([], "source string, file_name string, row_number bigint, reason string")
+        rejects = store.spark.createDataFrame([], store.schemas["load_rejects"])
     return RefreshResult(raw_batch, pending, rejects)
 
 

@@ -148,7 +148,7 @@ def match_overs(spark, data_dir, match: int | None = None):
 def match_ball_extras(spark, data_dir, match: int | None = None):
     kept, _ = _kept_of(spark, data_dir, match)
     b = clean.balls(kept)
-    q = b.where((F.array_size("_d.extras") > 0)
+    q = b.where((F.array_size(F.map_keys("_d.extras")) > 0)
                 & (F.col("_d.wickets").isNull() | (F.array_size("_d.wickets") == 0)))
     return q.select("match_type_number", F.col("team_name").alias("team"),
                     F.col("_stored_over").alias("over"), F.col("_d.batter").alias("batter"),

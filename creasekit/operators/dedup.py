@@ -5,9 +5,11 @@ paths, a file loaded twice outright, or a later re-issue.  The clean layer
 keeps the first-loaded document of each match: earliest stg_modified_ts, then
 smallest stg_file_name, then smallest stg_file_row_number.
 
-Both functions aggregate instead of ranking over a window: the aggregate
-combines map-side, so a match number that holds a large share of the rows is
-reduced in every task before the shuffle and never lands whole in one task.
+Most matches have one raw row, which passes straight through; only documents of
+repeated matches are compared.  They are aggregated instead of ranked over a
+window: the aggregate combines map-side, so a match number that holds a large
+share of the rows is reduced in every task before the shuffle and never lands
+whole in one task.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.json_fields import match_number
 from ..schemas import LINEAGE_COLUMNS
+from ..session import new_work_dir
 
 LOAD_ORDER = ["stg_modified_ts", "stg_file_name", "stg_file_row_number"]
 
@@ -28,20 +31,37 @@ def with_match_number(raw: DataFrame) -> DataFrame:
 ROOTS = ("meta", "info", "innings")
 
 
-def kept_documents(raw: DataFrame, roots: tuple[str, ...] = ROOTS) -> DataFrame:
+def repeated_matches(raw: DataFrame) -> DataFrame:
+    """Match numbers with several raw rows, as `_match`.
+
+    They are written to the shared work folder, so that a join knows their size and
+    broadcasts them only while they are few.
+    """
+    keyed = raw if "match_type_number" in raw.columns else with_match_number(raw)
+    path = f"{new_work_dir(raw.sparkSession, 'repeated-matches')}/rows.parquet"
+    (keyed.groupBy(F.col("match_type_number").alias("_match")).count().where("count > 1")
+     .select("_match").write.parquet(path))
+    return raw.sparkSession.read.schema("_match bigint").parquet(path)
+
+
+def kept_documents(raw: DataFrame, roots: tuple[str, ...] = ROOTS, repeated: DataFrame | None = None) -> DataFrame:
     """One raw row per match_type_number: its first-loaded document.
 
     Returns match_type_number, the lineage columns and the requested roots
     (only those are read and moved, so a build that needs info alone never
     reads innings).  Of identical first rows exactly one survives: the
     ordering struct leads with the load order and the content key, and rows
-    equal on those are copies of the same document.
+    equal on those are copies of the same document.  repeated may hold the
+    result of repeated_matches, for callers that keep documents several times.
     """
     keyed = raw if "match_type_number" in raw.columns else with_match_number(raw)
     order = LOAD_ORDER + ["stg_file_hashkey"] + list(roots)
-    best = (keyed.groupBy("match_type_number")
+    repeated = repeated_matches(keyed) if repeated is None else repeated
+    same = keyed["match_type_number"].eqNullSafe(repeated["_match"])
+    alone = keyed.join(repeated, same, "left_anti").select("match_type_number", *order)
+    best = (keyed.join(repeated, same, "left_semi").groupBy("match_type_number")
             .agg(F.min(F.struct(*order)).alias("_first")))
-    return best.select("match_type_number", *[F.col(f"_first.{c}").alias(c) for c in order])
+    return alone.unionByName(best.select("match_type_number", *[F.col(f"_first.{c}").alias(c) for c in order]))
 
 
 def kept_keys(raw: DataFrame) -> DataFrame:

@@ -249,7 +249,7 @@ def player_name_collisions(players: DataFrame, teams: DataFrame) -> DataFrame:
 def ball_fanout_report(kept_raw: DataFrame) -> DataFrame:
     from .clean import balls
     b = balls(kept_raw)
-    e = F.coalesce(F.array_size("_d.extras"), F.lit(0)).cast("bigint")
+    e = F.coalesce(F.array_size(F.map_keys("_d.extras")), F.lit(0)).cast("bigint")
     w = F.coalesce(F.array_size("_d.wickets"), F.lit(0)).cast("bigint")
     out = b.select("match_type_number", "innings_no", "over_no", "ball_no",
                    e.alias("extra_types"), w.alias("wickets"))

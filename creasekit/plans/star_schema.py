@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ..operators.dedup import kept_documents
+from ..operators.dedup import kept_documents, repeated_matches
 from ..schemas import BALL_NAMES, DELIVERED_MATCHES, KEPT_DOCUMENTS, LOAD_HISTORY, MATCH_RAW, MATCH_REFEREE
 from ..sources import landed
 from ..sources.store import TableStore
@@ -31,21 +31,25 @@ KEPT_SCHEMA = T.StructType([T.StructField("match_type_number", T.LongType()), *M
 
 
 class StarSchema:
-    """Every layer over one raw table, as lazy DataFrames (nothing is written)."""
+    """Every layer over one raw table, as lazy DataFrames (only small work tables are written)."""
 
     def __init__(self, raw: DataFrame):
         self.raw = raw
         self.spark = raw.sparkSession
 
+    @cached_property
+    def repeated(self) -> DataFrame:
+        return repeated_matches(self.raw)
+
     @cached_property
     def kept(self) -> DataFrame:
         """Kept documents with info only (match-level builds never read innings)."""
-        return kept_documents(self.raw, ("info",))
+        return kept_documents(self.raw, ("info",), self.repeated)
 
     @cached_property
     def kept_innings(self) -> DataFrame:
         """Kept documents with innings only, for the ball-level builds."""
-        return kept_documents(self.raw, ("innings",))
+        return kept_documents(self.raw, ("innings",), self.repeated)
 
     @cached_property
     def matches(self) -> DataFrame:

@@ -13,7 +13,10 @@ def test_clean_unnesting_does_not_shuffle_beyond_first_loaded_choice(spark, data
     s = jobs.star(spark, os.path.join(data_root, "sf0.001"))
     for df in (s.deliveries, s.players, s.per_ball):
         plan = _plan(df)
-        assert plan.count("Exchange") <= 1
+        assert plan.count("Exchange hashpartitioning") == 1
+        # Documents of matches with one raw row pass without a sort or a shuffle.
+        alone = plan[plan.index("Union"):plan.index("SortAggregate")]
+        assert "LeftAnti" in alone and "hashpartitioning" not in alone and "Sort " not in alone
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 

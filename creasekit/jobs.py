@@ -358,6 +358,12 @@ def event_standings(spark, data_dir):
     return records.event_standings(s.matches, s.per_ball, s.wickets)
 
 
+def chase_win_probability(spark, data_dir):
+    from .plans import chases
+    s = star(spark, data_dir)
+    return chases.chase_win_probability(s.matches, s.per_ball, s.wickets)
+
+
 def squad_size_check(spark, data_dir):
     return analytics.squad_size_check(star(spark, data_dir).kept)
 
@@ -447,22 +453,29 @@ def load_verification(spark, data_dir):
 
 
 def match_latest_revision(spark, data_dir):
-    """Winning document per match over raw and newly chosen files; the clean tables of the
-    re-issued matches are replaced by their winners' rows."""
+    """Winning document per match over raw and newly chosen files; the clean tables take its rows."""
     from .plans import revisions
+    from .streaming.reissues import CLEAN_BUILDS
     store = built_store(spark, data_dir, "latest-revision")
     raw = store.read("match_raw")
     new_rows = landed.raw_rows(landed.chosen_files(read_landed(spark, data_dir), raw)).checkpoint(eager=True)
-    latest = revisions.latest_revision(raw, new_rows).checkpoint(eager=True)
-    winners = revisions.winning_documents(raw, new_rows)
-    current = {t: store.read(t) for t in ("match_detail_clean", "player_clean_tbl", "delivery_clean_tbl")}
+    rows = raw.unionByName(new_rows)
+    latest = revisions.latest_revision(rows).checkpoint(eager=True)
+    changed = revisions.changed_documents(rows, latest, store.read("match_detail_clean")).checkpoint(eager=True)
     # Each new version is written beside the one it reads; readers switch at the pointer.
-    upserted = revisions.upsert_clean(current, winners)
-    for table in ("player_clean_tbl", "delivery_clean_tbl", "match_detail_clean"):
-        store.replace(table, upserted[table])
+    for table, build in CLEAN_BUILDS.items():
+        store.replace(table, revisions.with_replaced(store.read(table), changed, build(changed)))
     return latest
 
 
+def apply_reissued_matches(spark, data_dir):
+    """Corrected re-issues carried through clean tables and dimensions into both facts."""
+    from .streaming.reissues import apply_reissues, reissued_matches
+    store = bootstrapped_store(spark, data_dir, "reissues")
+    apply_reissues(store, read_landed(spark, data_dir))
+    return reissued_matches(store)
+
+
 def union_all(parts):
     return reduce(DataFrame.unionByName, parts)
 

@@ -12,19 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.json_fields import as_bigint, as_date, match_number, parse_meta
-from . import clean
+from ..operators.dedup import kept_documents, with_match_number
+from ..schemas import LINEAGE_COLUMNS
 
 
-def _candidates(raw: DataFrame, new_rows: DataFrame) -> DataFrame:
-    both = raw.unionByName(new_rows)
-    return both.select(
-        "*", match_number("info").alias("match_type_number"),
-        as_bigint(parse_meta("meta")["revision"]).alias("revision"))
-
-
-def latest_revision(raw: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Per match, the document with the highest revision (NULL lowest), then latest file."""
-    c = _candidates(raw, new_rows)
+def latest_revision(rows: DataFrame) -> DataFrame:
+    """Per match, the raw row with the highest revision (NULL lowest), then the latest file."""
+    c = rows.select(match_number("info").alias("match_type_number"), "meta", *LINEAGE_COLUMNS,
+                    as_bigint(parse_meta("meta")["revision"]).alias("revision"))
     order = F.struct(F.col("revision").isNotNull().alias("_has"), F.coalesce("revision", F.lit(0)),
                      "stg_modified_ts", "stg_file_name", "stg_file_row_number")
     best = c.groupBy("match_type_number").agg(
@@ -39,35 +34,23 @@ def latest_revision(raw: DataFrame, new_rows: DataFrame) -> DataFrame:
         F.col("_w.stg_file_hashkey").alias("stg_file_hashkey"), "versions")
 
 
-def winning_documents(raw: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """The winning raw rows themselves (raw columns)."""
-    win = latest_revision(raw, new_rows).select("stg_file_name", "stg_file_row_number",
-                                                "stg_file_hashkey")
-    rows = raw.unionByName(new_rows)
-    chosen = rows.join(win, ["stg_file_name", "stg_file_row_number", "stg_file_hashkey"], "left_semi")
-    return chosen.dropDuplicates(["stg_file_name", "stg_file_row_number", "stg_file_hashkey"])
+def changed_documents(rows: DataFrame, latest: DataFrame, matches: DataFrame) -> DataFrame:
+    """The winning documents that the clean match table does not hold yet, one per match.
 
+    These are re-issues of cleaned matches and documents of matches never cleaned.
+    Only their texts are moved; every other document is passed over by its keys.
+    """
+    position = ["stg_file_name", "stg_file_row_number", "stg_file_hashkey"]
+    key = ["match_type_number", *position]
+    changed = latest.select(*key).join(matches.select(*key), key, "left_anti")
+    found = with_match_number(rows).join(changed, key, "left_semi")
+    return found.select("match_type_number", *rows.columns).dropDuplicates(["match_type_number"])
 
-def upsert_clean(current: dict[str, DataFrame], winners: DataFrame) -> dict[str, DataFrame]:
-    """Clean tables with every re-issued match's rows replaced by its winning document.
 
-    Only matches whose winner differs from the cleaned document are touched.
-    """
-    md = current["match_detail_clean"]
-    changed = winners.join(
-        md.select(F.col("match_type_number").alias("_m"), F.col("stg_file_hashkey").alias("_h"),
-                  F.col("stg_file_name").alias("_f"), F.col("stg_file_row_number").alias("_r")),
-        (match_number("info") == F.col("_m")) & ((F.col("stg_file_hashkey") != F.col("_h"))
-                                                 | (F.col("stg_file_name") != F.col("_f"))
-                                                 | (F.col("stg_file_row_number") != F.col("_r"))))
-    changed = changed.drop("_m", "_h", "_f", "_r")
-    keys = changed.select(match_number("info").alias("match_type_number"))
-    out = {}
-    for name, build in (("match_detail_clean", clean.match_detail), ("player_clean_tbl", clean.players),
-                        ("delivery_clean_tbl", clean.deliveries)):
-        kept = current[name].join(keys, "match_type_number", "left_anti")
-        out[name] = kept.unionByName(build(changed))
-    return out
+def with_replaced(table: DataFrame, changed: DataFrame, new_rows: DataFrame, key: str = "match_type_number") -> DataFrame:
+    """The table with all rows of the changed matches replaced by new_rows."""
+    gone = changed.select(F.col("match_type_number").alias(key))
+    return table.join(gone, key, "left_anti").unionByName(new_rows.select(*table.columns))
 
 
 def revision_field_diff(raw: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -76,7 +59,6 @@ def revision_field_diff(raw: DataFrame, new_rows: DataFrame) -> DataFrame:
     One row per (match, re-issued document, field) whose JSON value differs,
     with both values as JSON text; innings is compared as one field.
     """
-    from ..operators.dedup import kept_documents
     rows = raw.unionByName(new_rows)
     first = kept_documents(rows).select(
         "match_type_number", F.col("stg_file_hashkey").alias("first_hashkey"),

@@ -200,19 +200,19 @@ def dim_referee(spark, data_dir):
 
 
 # -- facts (written, then read back) ---------------------------------------------------------
-def built_store(spark, data_dir, label: str):
+def built_store(spark, data_dir, label: str, fact_tables: tuple[str, ...] = ("match_fact", "delivery_fact")):
     store = empty_store(spark, new_work_dir(spark, label),
                         raw_paths=[f"{data_dir}/match_raw.parquet"])
-    write_layers(store, store.read("match_raw"))
+    write_layers(store, store.read("match_raw"), fact_tables)
     return store
 
 
 def fact_match(spark, data_dir):
-    return built_store(spark, data_dir, "fact-match").read("match_fact")
+    return built_store(spark, data_dir, "fact-match", ("match_fact",)).read("match_fact")
 
 
 def fact_delivery(spark, data_dir):
-    return built_store(spark, data_dir, "fact-delivery").read("delivery_fact")
+    return built_store(spark, data_dir, "fact-delivery", ("delivery_fact",)).read("delivery_fact")
 
 
 def match_fact_referee_backfill(spark, data_dir):
@@ -237,7 +237,7 @@ def fact_delivery_corrected(spark, data_dir):
 
 def fact_match_drops(spark, data_dir):
     from .schemas import MATCH_REFEREE
-    store = built_store(spark, data_dir, "fact-drops")
+    store = built_store(spark, data_dir, "fact-drops", ("match_fact",))
     return facts.match_fact_drops(
         store.read("match_detail_clean"), store.read("delivery_clean_tbl"), store.read(MATCH_REFEREE),
         store.read("date_dim"), store.read("team_dim"), store.read("venue_dim"),
@@ -456,7 +456,7 @@ def match_latest_revision(spark, data_dir):
     """Winning document per match over raw and newly chosen files; the clean tables take its rows."""
     from .plans import revisions
     from .streaming.reissues import CLEAN_BUILDS
-    store = built_store(spark, data_dir, "latest-revision")
+    store = built_store(spark, data_dir, "latest-revision", fact_tables=())
     raw = store.read("match_raw")
     new_rows = landed.raw_rows(landed.chosen_files(read_landed(spark, data_dir), raw)).checkpoint(eager=True)
     rows = raw.unionByName(new_rows)

@@ -142,9 +142,11 @@ def concurrently(*writes) -> None:
             f.result()
 
 
-def write_layers(store: TableStore, raw: DataFrame) -> None:
+def write_layers(store: TableStore, raw: DataFrame, fact_tables: tuple[str, ...] = tuple(FACT_TABLES)) -> None:
     """Replace the clean, dimension and fact tables with their builds over raw.
 
+    fact_tables names the facts to write, for callers that need one or none.
+
     The kept documents feed four builds, so they are written once as a
     Parquet work table; each build then reads only the roots it needs.
     Writes that do not depend on each other run as concurrent jobs, in
@@ -175,13 +177,15 @@ def write_layers(store: TableStore, raw: DataFrame) -> None:
         lambda: store.replace("match_type_dim", dimensions.match_type_dim(matches)),
         lambda: store.replace("referee_dim", dimensions.referee_dim(kept)))
 
-    store.replace("match_fact", facts.match_fact(
-        matches, store.read("delivery_clean_tbl"), store.read(MATCH_REFEREE),
-        store.read("date_dim"), store.read("team_dim"), store.read("venue_dim"),
-        store.read("match_type_dim"), store.read("referee_dim")))
-    store.replace("delivery_fact", by_match(facts.delivery_fact(
-        store.read("delivery_clean_tbl"), store.read("team_dim"), store.read("player_dim")), "match_id"))
-    store.replace(DELIVERED_MATCHES, store.read("delivery_fact").select("match_id").distinct())
+    if "match_fact" in fact_tables:
+        store.replace("match_fact", facts.match_fact(
+            matches, store.read("delivery_clean_tbl"), store.read(MATCH_REFEREE),
+            store.read("date_dim"), store.read("team_dim"), store.read("venue_dim"),
+            store.read("match_type_dim"), store.read("referee_dim")))
+    if "delivery_fact" in fact_tables:
+        store.replace("delivery_fact", by_match(facts.delivery_fact(
+            store.read("delivery_clean_tbl"), store.read("team_dim"), store.read("player_dim")), "match_id"))
+        store.replace(DELIVERED_MATCHES, store.read("delivery_fact").select("match_id").distinct())
 
 
 def table_counts(store: TableStore, tables: list[str]) -> DataFrame:

@@ -32,14 +32,6 @@ def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def assert_not_null(df: DataFrame, table: str) -> None:
-    """Fail before writing `table` when a declared NOT NULL column holds NULL."""
-    bad = [(r["column_name"], r["null_rows"]) for r in null_counts(df, table).collect()
-           if r["null_rows"] > 0]
-    if bad:
-        raise ConstraintViolation(f"{table}: NULL in NOT NULL columns {bad}")
-
-
 def check_primary_key(df: DataFrame, key: str, content_col: str | None = None) -> DataFrame:
     """Key values held by more than one row, or NULL, with their row counts."""
     aggs = [F.count(F.lit(1)).alias("rows")]

@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.json_fields import null_token, parse_info
 from ..operators.keys import assign_ids, next_ids
@@ -157,7 +156,3 @@ def add_members(existing: DataFrame, members: DataFrame, dim: str) -> DataFrame:
     if dim == "venue_dim":
         return _venue_columns(new)
     return new.select(id_col, *keys)
-
-
-def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

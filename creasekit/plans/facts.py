@@ -279,8 +279,3 @@ def match_fact_drops(matches: DataFrame, deliveries: DataFrame, referees_by_matc
               .when(F.col("w_id").isNull(), "winner")
               .when(F.col("ref_id").isNull(), "referee"))
     return m.select("match_type_number", reason.alias("reason"))
-
-
-def conform(df: DataFrame, schema) -> DataFrame:
-    """Select and cast a DataFrame to a stored table's schema (by name)."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -13,10 +13,9 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from ..operators.dedup import kept_documents, repeated_matches
-from ..schemas import BALL_NAMES, DELIVERED_MATCHES, KEPT_DOCUMENTS, LOAD_HISTORY, MATCH_RAW, MATCH_REFEREE
+from ..schemas import BALL_NAMES, DELIVERED_MATCHES, KEPT_DOCUMENTS, LOAD_HISTORY, MATCH_REFEREE
 from ..sources import landed
 from ..sources.store import TableStore
 from . import clean, dimensions, facts
@@ -27,9 +26,6 @@ FACT_TABLES = ["match_fact", "delivery_fact"]
 ALL_TABLES = ["match_raw"] + CLEAN_TABLES + DIM_TABLES + FACT_TABLES
 
 
-KEPT_SCHEMA = T.StructType([T.StructField("match_type_number", T.LongType()), *MATCH_RAW.fields])
-
-
 class StarSchema:
     """Every layer over one raw table, as lazy DataFrames (only small work tables are written)."""
 

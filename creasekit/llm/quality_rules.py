@@ -22,10 +22,13 @@ WHITE_SPACE = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
 PUNCTUATION = b"!\"'(),-./:;?@[\\]^_`{}~+="
 WINDOW = 8
+VARIETY_WINDOW = 200
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # Features of the trees, and the direction in which each may move the verdict (0: free).
+# Of features that split alike the trees take the first: the least distinct words
+# tell a bad part of a long text, which their mean levels out.
 FEATURES = {"words": 0, "word_length": 0, "symbols": -1, "repeated_lines": -1, "repeated_words": -1,
-            "capitals": 0, "punctuation": 0, "digits": 0, "distinct_words": 0}
+            "capitals": 0, "punctuation": 0, "digits": 0, "least_distinct_words": 0, "distinct_words": 0}
 
 
 def repeated_words(hashes: np.ndarray) -> int:
@@ -47,6 +50,17 @@ def repeated_words(hashes: np.ndarray) -> int:
     return int((np.cumsum(edges[:-1]) > 0).sum())
 
 
+def distinct_shares(held: list[bytes]) -> list[float]:
+    """Share of distinct words in each window of VARIETY_WINDOW words; together the windows cover the whole text.
+
+    The last window ends with the text and may overlap the one before, so all
+    are equally long and their shares compare; a shorter text is one window.
+    """
+    last = max(len(held) - VARIETY_WINDOW, 0)
+    size = max(min(len(held), VARIETY_WINDOW), 1)
+    return [len(set(held[i:i + size])) / size for i in [*range(0, last, VARIETY_WINDOW), last]]
+
+
 def statistics(text: str) -> np.ndarray:
     """The COUNTS of a text, followed by its FEATURES."""
     raw, held = text.encode(), words(text)
@@ -57,6 +71,7 @@ def statistics(text: str) -> np.ndarray:
     lines = [line for line in raw.split(b"\n") if line.strip(WHITE_SPACE)]
     repeated_lines = len(lines) - len(set(lines))
     repeats = repeated_words(hashes)
+    distinct = distinct_shares(held)
     per_char = max(chars, 1)
     return np.array([
         n, chars, symbols, repeated_lines, repeats,
@@ -64,7 +79,7 @@ def statistics(text: str) -> np.ndarray:
         (len(raw) - len(raw.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))) / per_char,
         (len(raw) - len(raw.translate(None, PUNCTUATION))) / per_char,
         (len(raw) - len(raw.translate(None, b"0123456789"))) / per_char,
-        len(set(held[:200])) / max(min(n, 200), 1)], dtype=np.float64)
+        min(distinct), sum(distinct) / len(distinct)], dtype=np.float64)
 
 
 @dataclass

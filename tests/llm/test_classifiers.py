@@ -1,10 +1,14 @@
 """Classifiers and rules: held-out accuracy on the labelled tables, and odd rows."""
 
+import random
+
 import numpy as np
 import pytest
 
 from creasekit.llm import quality_classifier, quality_rules, toxicity
 
+from .conftest import prose
+
 
 def _held_out_accuracy(spark, data_root, scored, label):
     known = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
@@ -52,3 +56,22 @@ def test_rules_on_odd_rows(odd, none, labels):
     assert len(rows) == odd.count() and all(r.base_failed for r in rows if r.n_words < 20)
     assert quality_rules.without_poor(odd, labels).columns == odd.columns
     assert quality_rules.quality_verdicts(none, labels.limit(0)).count() == 0
+
+
+def test_junk_behind_a_good_start_is_told():
+    # Made-up texts that differ in variety alone: junk draws from twenty words without repeating a passage.
+    good = lambda seed, count: prose(seed, count).replace(".", "")
+    junk = lambda seed, count: " ".join(random.Random(seed).choices(good(seed, 20).split(), k=count))
+    rows = [quality_rules.statistics(make(k, 250 + 9 * k)) for k in range(60) for make in (good, junk)]
+    forest = quality_rules.fit(rows, np.array([1, 0] * 60), 0.5)
+    late = [good(99, 600), good(99, 600) + " " + junk(99, 300), good(99, 3000) + " " + junk(99, 300)]
+    found = np.array([quality_rules.statistics(t) for t in late])
+    assert (found[:, 4] < 0.3 * found[:, 0]).all()
+    assert (forest.score(found[:, len(quality_rules.COUNTS):]) >= 0.3).tolist() == [True, False, False]
+
+
+def test_every_word_counts_for_variety():
+    varied = [b"%d" % k for k in range(450)]
+    assert quality_rules.distinct_shares(varied) == [1, 1, 1]
+    assert quality_rules.distinct_shares(varied + [b"x"] * 150) == [1, 1, 51 / 200]
+    assert quality_rules.distinct_shares([b"a", b"a"]) == [0.5] and quality_rules.distinct_shares([]) == [0]

@@ -4,9 +4,11 @@ Each source has a target of words.  The rates at which its documents are taken
 stay as close as they can to one each (in relative entropy) while their words add up
 to the target; such rates are exponential in a document's size, with one
 multiplier per source and a ceiling.  Newton steps over the corpus find the
-multipliers.  Rates are then rounded to whole copies: a number drawn from a hash of
+multipliers.  Rates are then rounded to whole copies.  A source's largest documents
+come first, one after the other, as each of them can miss the target by much.  The
+others get new rates for what is left of the target; a number drawn from a hash of
 the document decides, and a cut per source on these numbers makes the copies'
-words meet the target.  Everything is DataFrame expressions.
+words meet it.  Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -21,9 +23,11 @@ STEPS = 40
 CLOSE = 1e-4  # a multiplier is found when its words are so near the target
 CUTS = 4096
 EXTRAS = 4
+LARGE = "size * 100 > source_size"  # fewer than a hundred documents of a source
 
-# How often a document is taken on average, given its source's multiplier.
-RATE = f"""case when target <= 0 then 0D when target >= {MOST} * source_size then {MOST}D
+# How often a document is taken on average, given its source's multiplier; aim is
+# the number of words to take from documents that have room words.
+RATE = f"""case when aim <= 0 then 0D when aim >= {MOST} * room then {MOST}D
            else least({MOST}D, exp(least(multiplier * size / mean_size, 50D))) end"""
 
 
@@ -63,14 +67,14 @@ def same_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFr
 
 
 def find_multipliers(counts: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add to each source the multiplier at which the rates' words meet its target.
+    """Add to each source the multiplier at which the rates' words meet its aim.
 
     counts (source, size, n) has the number of documents of each size, so a step
     moves no more rows than there are sizes.  A Newton step that leaves the
     interval known to hold the answer is replaced by that interval's middle.
     """
     state = stored(targets.selectExpr("*", "0D as multiplier", "-1e6D as low", "1e6D as high",
-                                      f"target > 0 and target < {MOST} * source_size as open"), "multipliers")
+                                      f"aim > 0 and aim < {MOST} * room as open"), "multipliers")
     for _ in range(STEPS):
         if state.where("open").isEmpty():
             break
@@ -78,16 +82,39 @@ def find_multipliers(counts: DataFrame, targets: DataFrame) -> DataFrame:
                 .agg(F.expr("sum(n * size * rate) as words"),
                      F.expr(f"sum(if(rate < {MOST}, n * size * size / mean_size * rate, 0)) as slope")))
         moved = (same_source(state, sums, "left")
-                 .withColumn("low", F.expr("if(words < target, multiplier, low)"))
-                 .withColumn("high", F.expr("if(words > target, multiplier, high)"))
-                 .withColumn("open", F.expr(f"open and abs(words - target) > {CLOSE} * target"))
-                 .withColumn("newton", F.expr("multiplier + (target - words) / nullif(slope, 0)"))
+                 .withColumn("low", F.expr("if(words < aim, multiplier, low)"))
+                 .withColumn("high", F.expr("if(words > aim, multiplier, high)"))
+                 .withColumn("open", F.expr(f"open and abs(words - aim) > {CLOSE} * aim"))
+                 .withColumn("newton", F.expr("multiplier + (aim - words) / nullif(slope, 0)"))
                  .withColumn("multiplier", F.expr("case when not open then multiplier when newton > low and newton < high "
                                                   "then newton else (low + high) / 2 end")))
         state = stored(moved.select(state.columns), "multipliers")
     return state.drop("low", "high", "open")
 
 
+def settle_large(documents: DataFrame, plan: DataFrame) -> DataFrame:
+    """Decide on each source's large documents; aim and room become what is left for the others.
+
+    From the largest on, a document is taken as often as leaves the smaller ones an
+    aim that they can meet, and of such numbers the one that keeps closest to the
+    rates.  The new column large holds a document's draw once for each copy.
+    """
+    large = (with_rates(documents, plan).where(LARGE).groupBy("source", "size", "measured.draw")
+             .agg(F.expr("cast(sum(size) as double) as words"), F.first("rate").alias("rate"))
+             .groupBy("source").agg(F.expr("sort_array(collect_list(struct(size, draw, words, rate)), false) as found")))
+    # Rows that repeat a document are taken alike, so words counts them all.
+    start = "struct(0D as beyond, 0D as off, aim, cast(room as double) as room, aim as due, cast(array() as array<bigint>) as large)"
+    choice = f"""array_min(transform(sequence(0, {MOST}), n -> struct(
+        greatest(0D, s.aim - n * d.words - {MOST} * (s.room - d.words), n * d.words - s.aim) as beyond,
+        abs(s.aim - n * d.words - (s.due - d.rate * d.words)) as off,
+        s.aim - n * d.words as aim, s.room - d.words as room, s.due - d.rate * d.words as due,
+        concat(s.large, array_repeat(d.draw, n)) as large)))"""
+    settled = (same_source(plan, large, "left")
+               .withColumn("settled", F.expr(f"aggregate(coalesce(found, array()), {start}, (s, d) -> {choice})")))
+    return settled.select(*[c for c in plan.columns if c not in ("aim", "room", "multiplier")],
+                          "settled.aim", "settled.room", "settled.large")
+
+
 def with_rates(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Join measured documents with their source's plan; add whole copies and the place of the draw for one more."""
     return (same_source(documents.withColumn("size", F.col("measured.size")), plan)
@@ -99,15 +126,15 @@ def with_rates(documents: DataFrame, plan: DataFrame) -> DataFrame:
 def round_rates(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Add to each source its last cut (those up to it get one more copy) and a few extra documents.
 
-    The cut is the last at which the words stay within the target.  What is still
+    Large documents are settled and stay out.  The cut is the last at which the words stay within the aim.  What is still
     missing goes to documents beyond the cut: the largest that fit, one after the
     other, and at last the one whose size comes nearest.
     """
-    rated = with_rates(documents, plan)
+    rated = with_rates(documents, plan).where(f"not {LARGE}")
     by_cut = rated.groupBy("source", "cut").agg(F.sum(F.col("whole") * F.col("size")).alias("sure"),
-                                                F.sum("size").alias("words"), F.first("target").alias("target"))
+                                                F.sum("size").alias("words"), F.first("aim").alias("aim"))
     # At most CUTS + 1 rows of a source meet in its window.
-    running = (by_cut.withColumn("missing", F.expr("target - sum(sure) over (partition by source)"))
+    running = (by_cut.withColumn("missing", F.expr("aim - sum(sure) over (partition by source)"))
                .withColumn("left", F.expr("missing - sum(if(cut is null, 0, words)) over "
                                           "(partition by source order by cut nulls first)")))
     cuts = running.groupBy("source").agg(
@@ -115,7 +142,7 @@ def round_rates(documents: DataFrame, plan: DataFrame) -> DataFrame:
         F.expr("coalesce(min(if(left >= 0, left, null)), first(missing)) as missing"))
     plan = stored(same_source(plan, cuts, "left").withColumn("extras", F.expr("array(cast(null as bigint))")), "mixing-plan")
     for fits in ["size <= missing"] * (EXTRAS - 1) + ["abs(missing - size) < missing"]:
-        found = (with_rates(documents, plan).where("cut > last_cut and size > 0")
+        found = (with_rates(documents, plan).where(f"not {LARGE}").where("cut > last_cut and size > 0")
                  .where(fits).where(~F.expr("coalesce(array_contains(extras, measured.draw), false)"))
                  .groupBy("source").agg(F.expr("min_by(struct(size, measured.draw as draw), "
                                                "struct(abs(missing - size), measured.draw)) as found")))
@@ -125,18 +152,28 @@ def round_rates(documents: DataFrame, plan: DataFrame) -> DataFrame:
     return plan
 
 
+def plan_copies(documents: DataFrame, counts: DataFrame, targets: DataFrame) -> DataFrame:
+    """What decides on copies, for sources with source_size, mean_size and target."""
+    first = find_multipliers(counts, targets.selectExpr("*", "target as aim", "source_size as room"))
+    rest = stored(settle_large(documents, first), "settled-sources")
+    small = same_source(counts, rest.select("source", "source_size")).where(f"not {LARGE}").select(counts.columns)
+    return round_rates(documents, find_multipliers(small, rest))
+
+
 def mixing_plan(documents: DataFrame, weights: tuple[int, ...] = (3, 1, 2), budget: float = 1.5) -> DataFrame:
     """One row per source of measured documents: source_size, target and what decides on copies."""
     counts = stored(documents.groupBy("source", F.col("measured.size").alias("size")).agg(F.count("*").alias("n")), "sizes")
     sources = counts.groupBy("source").agg(F.expr("sum(n * size) as source_size"),
                                            F.expr("greatest(sum(n * size) / sum(n), 1e-9D) as mean_size"))
-    return round_rates(documents, find_multipliers(counts, source_targets(sources, weights, budget)))
+    return plan_copies(documents, counts, source_targets(sources, weights, budget))
 
 
 def with_copies(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Add the column copies (0 to MOST), size, source_size and target to measured documents."""
     one_more = F.expr("coalesce(cut <= last_cut, false) or coalesce(array_contains(extras, measured.draw) and cut > last_cut, false)")
-    rated = with_rates(documents, plan).withColumn("copies", (F.col("whole") + one_more.cast("int")).cast("int"))
+    settled = F.expr("size(filter(large, d -> d = measured.draw))")
+    copies = F.when(F.expr(LARGE), settled).otherwise(F.col("whole") + one_more.cast("int"))
+    rated = with_rates(documents, plan).withColumn("copies", copies.cast("int"))
     return rated.select(*documents.columns, "size", "source_size", "target", "copies")
 
 

@@ -102,6 +102,15 @@ def test_mix_meets_its_targets(spark, data_root, odd, none):
     assert mixing.mix(odd).count() == odd.count() and mixing.mix(none).count() == 0
 
 
+def test_mix_meets_its_targets_around_a_very_long_document(spark):
+    sizes = [20 + k % 60 for k in range(300)]
+    rows = [(1000 * s + k, "w " * n, f"{s}") for s in range(6) for k, n in enumerate([*sizes, sum(sizes) * (1 + s) // 6])]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    found = mixing.mix(documents, weights=(8, 9, 11, 12, 13, 8), budget=1.0).join(documents, "doc_id")
+    for s in found.groupBy("source").agg({"taken": "sum", "target": "max"}).collect():
+        assert abs(s["sum(taken)"] - s["max(target)"]) <= 0.005 * s["max(target)"]
+
+
 def test_fingerprints_follow_edits(odd, none):
     rows = odd.where("doc_id between 20 and 29").select("doc_id", "text").orderBy("doc_id", ascending=False).collect()
     found = {r.doc_id: r for r in fingerprints.compare_edits(odd.where("doc_id between 20 and 29")).collect()}

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ from .common import read_table, texts
 
 # Words of byte-level vocabularies: contractions, letters, digits, other signs, white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 400_000
 REMEMBERED_PAIRS = 500_000
 LONGEST_REMEMBERED = 40
 _SHIFT = 32
@@ -84,6 +85,22 @@ class SuffixAutomaton:
         return copy
 
 
+class WordIds(dict):
+    """Word -> ids, found when first asked for; forgets all when it is full, and never holds very long words."""
+
+    def __init__(self, encode_word: Callable[[bytes], list[int]]):
+        super().__init__()
+        self.encode_word = encode_word
+
+    def __missing__(self, word: str) -> bytes:
+        ids = np.array(self.encode_word(word.encode()), dtype="<u4").tobytes()
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class BytePairs:
     """Encodes and decodes as a byte-level vocabulary file says."""
 
@@ -127,7 +144,7 @@ class BytePairs:
 
     def _forget(self) -> None:
         self._compiled = None
-        self._words: dict[str, bytes] = {}
+        self._words = WordIds(self.encode_word)
         self._pairs: dict[int, bool] = {}
 
     def __getstate__(self) -> dict:
@@ -197,15 +214,7 @@ class BytePairs:
             if k % 2:
                 out.append(self.special[part].to_bytes(4, "little"))
                 continue
-            for word in words.findall(part):
-                ids = self._words.get(word)
-                if ids is None:
-                    ids = np.array(self.encode_word(word.encode()), dtype="<u4").tobytes()
-                    if len(word) <= LONGEST_REMEMBERED:
-                        if len(self._words) >= REMEMBERED_WORDS:
-                            self._words.clear()
-                        self._words[word] = ids
-                out.append(ids)
+            out += map(self._words.__getitem__, words.findall(part))
         return b"".join(out)
 
     def decode(self, ids: bytes) -> str:
@@ -226,7 +235,8 @@ def encoded(column: str, shared) -> Column:
     def run(held: pd.Series) -> pd.Series:
         return pd.Series([shared.value.encode(t) for t in texts(held)], dtype=object)
 
-    return run(column)
+    # So marked, Spark encodes a text once, however many columns are made from its ids.
+    return run.asNondeterministic()(column)
 
 
 def decoded(column: str, shared) -> Column:

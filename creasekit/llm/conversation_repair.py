@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import stored
-from .similarity_join import sorted_groups
 
 # The role that a conversation stands at; its last message may be an assistant's, or there is none.
 START, SYSTEM, USER, ASSISTANT = range(4)
@@ -201,17 +200,27 @@ def _blocks(messages: DataFrame) -> DataFrame:
 
 
 def _choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for group in sorted_groups(batches, ["conversation"]):
-        chosen = chained([[(r["before"], r["after"], r["cost"], r["audit"]) for r in held] for held in group["routes"]])
-        following = [*(i[0] for i in group["initials"].iloc[1:]), ""]
-        pairs = [own + after for own, after in zip(group["initials"], following)]
-        yield pd.DataFrame({
-            "conversation": group["conversation"], "block": group["block"], "first": group["first"],
-            "cost": [r[2] for r in chosen], "audit": [r[3] for r in chosen],
-            "illegal": [sum(p[k:k + 2] not in ("su", "ua", "au") for k in range(len(p) - 1)) for p in pairs],
-            **{name: [f.count(name[0]) for f in group["faults"]] for name in ("blank", "duplicate", "truncated")},
-            "edits": [[dict(zip(("at", "edit", "role"), e)) for e in applied(r[3], i, r[0])]
-                      for r, i in zip(chosen, group["initials"])]})
+    """Chain the blocks of each conversation, which lie together and in order; holds one conversation's blocks."""
+    def finished(blocks: list) -> Iterator[tuple]:
+        chosen = chained([[(r["before"], r["after"], r["cost"], r["audit"]) for r in b.routes] for b in blocks])
+        for k, (block, (before, _, cost, audit)) in enumerate(zip(blocks, chosen)):
+            roles = block.initials + (blocks[k + 1].initials[0] if k + 1 < len(blocks) else "")
+            illegal = sum(roles[i:i + 2] not in ("su", "ua", "au") for i in range(len(roles) - 1))
+            made = [dict(zip(("at", "edit", "role"), e)) for e in applied(audit, block.initials, before)]
+            yield (block.conversation, block.block, block.first, cost, audit, illegal,
+                   *map(block.faults.count, "bdt"), made)
+
+    columns = ["conversation", "block", "first", "cost", "audit", "illegal", "blank", "duplicate", "truncated", "edits"]
+    blocks, found = [], []
+    for batch in batches:
+        for block in batch.itertuples(index=False):
+            if blocks and blocks[0].conversation != block.conversation:
+                found += finished(blocks)
+                blocks = []
+            blocks.append(block)
+        yield pd.DataFrame(found, columns=columns)
+        found = []
+    yield pd.DataFrame(finished(blocks) if blocks else [], columns=columns)
 
 
 def repaired(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -263,18 +272,19 @@ def conversation_digests(messages: DataFrame) -> DataFrame:
     kind = messages.schema["conv_id"].dataType
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, running = None, hashlib.sha256()
+        columns, current, running = ["conversation", "repaired_sha256"], None, hashlib.sha256()
         for batch in batches:
-            for conversation, lines in batch.groupby("conversation", sort=False)["line"]:
+            found = []
+            for conversation, line in zip(batch["conversation"], batch["line"]):
                 if conversation == current:
                     running.update(b"\n")
                 else:
                     if current is not None:
-                        yield pd.DataFrame({"conversation": [current], "repaired_sha256": [running.hexdigest()]})
+                        found.append((current, running.hexdigest()))
                     current, running = conversation, hashlib.sha256()
-                running.update("\n".join(lines).encode())
-        if current is not None:
-            yield pd.DataFrame({"conversation": [current], "repaired_sha256": [running.hexdigest()]})
+                running.update(line.encode())
+            yield pd.DataFrame(found, columns=columns)
+        yield pd.DataFrame([(current, running.hexdigest())] if current is not None else [], columns=columns)
 
     lines = messages.select(F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("conversation"), "block", "step",
                             F.concat("role", F.lit(":"), "text").alias("line"))

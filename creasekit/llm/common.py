@@ -45,6 +45,26 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(remainder == 0, F.lit(False))
 
 
+def label_share(labels: DataFrame, label: str) -> float | None:
+    """Share of ones among the labels that models may learn from; None without any."""
+    return labels.where(F.col(label).isin(0, 1) & ~held_out()).agg(F.avg(label)).first()[0]
+
+
+_cache: dict[str, object] = {}
+
+
+def process_cache(name: str, create: Callable[[], object]) -> object:
+    """What this Python process remembers for one kind of work.
+
+    Spark reuses its processes from stage to stage.  Each holds one cache at a time, so that of an
+    earlier stage makes room when another kind of work begins.
+    """
+    if name not in _cache:
+        _cache.clear()
+        _cache[name] = create()
+    return _cache[name]
+
+
 def labelled_features(documents: DataFrame, labels: DataFrame, label: str, most_per_class: int,
                       features: Callable[[str], np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     """Features and 0/1 labels of at most most_per_class labelled documents of each class.

@@ -25,7 +25,7 @@ from .common import read_table
 
 SENTENCE = re.compile(r"(?<=[.!?]) ")
 SECTION_EVERY = 8  # paragraphs on average
-PIECE = 64  # characters; longer sentences are several leaves
+PIECE = 64  # characters on average; longer sentences are several leaves
 LEAF = 8
 
 
@@ -33,12 +33,25 @@ def _hash(data: str) -> str:
     return xxhash.xxh3_64_hexdigest(data)
 
 
+def pieces(sentence: str) -> list[str]:
+    """A long sentence cut after letters whose own neighbourhood says so, so an insertion moves no later cut."""
+    if len(sentence) <= PIECE:
+        return [sentence]
+    codes = np.frombuffer(sentence.encode("utf-32-le"), "<u4")
+    mixed = (codes[:-3] * np.uint32(0x9E3779B1) + codes[1:-2] * np.uint32(0x85EBCA77) + codes[2:-1] * np.uint32(0xC2B2AE3D)
+             + codes[3:] * np.uint32(0x27D4EB2F)) >> np.uint32(12)
+    cut = mixed % PIECE == 0
+    cut[1:] &= ~cut[:-1]  # a run of one letter is not cut at each
+    ends = (np.flatnonzero(cut) + 4).tolist()
+    return [sentence[a:b] for a, b in zip([0, *ends], [*ends, len(sentence)]) if a < b]
+
+
 def fingerprint(text: str) -> str:
     """The text's tree as described above; the empty text has a root only."""
     sections, paragraphs = [], []
     for line in text.split("\n") if text else ():
         paragraphs.append("".join([
-            _hash(s[i:i + PIECE])[:LEAF] for s in SENTENCE.split(line) for i in range(0, max(len(s), 1), PIECE)]))
+            _hash(piece)[:LEAF] for s in SENTENCE.split(line) for piece in pieces(s)]))
         if int(_hash(line)[-4:], 16) % SECTION_EVERY == 0:
             sections.append(".".join(paragraphs))
             paragraphs = []

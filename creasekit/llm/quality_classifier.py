@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import held_out, labelled_features, read_table, sigmoid, text_score, words
+from .common import held_out, label_share, labelled_features, read_table, sigmoid, text_score, words
 
 BITS = 18
 LENGTHS = (1, 2, 3, 4)
@@ -154,7 +154,7 @@ def quality_scores(documents: DataFrame, labels: DataFrame, threshold: float = 0
     n-grams.  Other columns of documents are not read.
     """
     rows, known = labelled_features(documents, labels, "quality", most_per_class, ngrams)
-    share = labels.where("quality in (0, 1)").agg(F.avg("quality")).first()[0]
+    share = label_share(labels, "quality")
     model = fit(rows, known, 0.5 if share is None else share)
     shared = documents.sparkSession.sparkContext.broadcast(model)  # a few MB, whatever the corpus
     score = text_score(lambda batch: np.array([shared.value.score(ngrams(t)) for t in batch]))

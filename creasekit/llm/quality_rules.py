@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import labelled_features, read_table, sigmoid, texts, words
+from .common import label_share, labelled_features, read_table, sigmoid, texts, words
 
 WHITE_SPACE = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
@@ -75,7 +75,7 @@ def statistics(text: str) -> np.ndarray:
     per_char = max(chars, 1)
     return np.array([
         n, chars, symbols, repeated_lines, repeats,
-        min(n, 1000), chars / max(n, 1), symbols / per_char, repeated_lines / max(len(lines), 1), repeats / max(n, 1),
+        np.log1p(n), chars / max(n, 1), symbols / per_char, repeated_lines / max(len(lines), 1), repeats / max(n, 1),
         (len(raw) - len(raw.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))) / per_char,
         (len(raw) - len(raw.translate(None, PUNCTUATION))) / per_char,
         (len(raw) - len(raw.translate(None, b"0123456789"))) / per_char,
@@ -178,7 +178,7 @@ def quality_verdict(documents: DataFrame, labels: DataFrame, threshold: float =
     The struct holds the COUNTS, base_failed, kept and score.
     """
     rows, known = labelled_features(documents, labels, "quality", most_per_class, statistics)
-    share = labels.where("quality in (0, 1)").agg(F.avg("quality")).first()[0]
+    share = label_share(labels, "quality")
     shared = documents.sparkSession.sparkContext.broadcast(fit(rows, known, share or 0.5))
 
     @F.pandas_udf(", ".join(f"{c} bigint" for c in COUNTS) + ", base_failed boolean, kept boolean, score double")

@@ -20,9 +20,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import read_table, stored, texts, words
+from .common import process_cache, read_table, stored, texts, words
 
 SHINGLE = 5
+BLOCK_SHINGLES = 2_000  # for each set of a block, on average
 LEVELS = 3  # buckets are first looked at on the last level but one
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -41,17 +42,18 @@ def shingles(text: str) -> np.ndarray:
     return np.unique(runs)
 
 
-def meeting_chance(threshold: float, levels: int) -> float:
-    """Chance that two sets just at the threshold share a node on the given level of one run."""
-    # Sets of equal size with Jaccard t share 2t/(1+t) of their shingles; each follows 1/t of them.
-    common, chance = 2 / (1 + threshold), 1.0
+def meeting_chance(levels: int) -> float:
+    """Chance that two sets just at the threshold share a node on the given level of one run, at least."""
+    # Each set follows 1/t of its shingles.  Of the sets with Jaccard t those meet least where one holds
+    # the other: t of the larger set's shingles are common, so one of them is followed in common.
+    chance = 1.0
     for _ in range(levels):
-        chance = 1 - math.exp(-common * chance)
+        chance = 1 - math.exp(-chance)
     return chance
 
 
-def runs_for(threshold: float, recall: float) -> int:
-    return math.ceil(math.log(1 - recall) / math.log(1 - meeting_chance(threshold, LEVELS)))
+def runs_for(recall: float) -> int:
+    return math.ceil(math.log(1 - recall) / math.log(1 - meeting_chance(LEVELS)))
 
 
 def chosen_paths(runs: np.ndarray, repeats: int, threshold: float) -> tuple[list[int], list[int]]:
@@ -86,19 +88,20 @@ def unpacked(data: bytes) -> np.ndarray:
 
 
 def describe(documents: DataFrame, repeats: int, threshold: float) -> DataFrame:
-    """doc_id, row_hash, set_id (hash of all shingles, null without any), shingles (packed), nodes, parents."""
+    """doc_id, row_hash, set_id (hash of all shingles, null without any), shingles (packed), size, nodes, parents."""
 
-    @F.pandas_udf("set_id bigint, shingles binary, nodes array<bigint>, parents array<bigint>")
+    @F.pandas_udf("set_id bigint, shingles binary, size int, nodes array<bigint>, parents array<bigint>")
     def run(column: pd.Series) -> pd.DataFrame:
+        process_cache("similarity", dict)  # words remembered by earlier stages leave
         rows = []
         for text in texts(column):
             held = shingles(text)
             nodes, parents = chosen_paths(held, repeats, threshold)
             set_id = np.uint64(xxhash.xxh3_64_intdigest(held.tobytes())).astype(np.int64) if len(held) else None
             short = np.unique((held >> np.uint64(32)).astype("<u4"))
-            rows.append((set_id, packed(short), np.array(nodes, np.uint64).view(np.int64),
+            rows.append((set_id, packed(short), len(short), np.array(nodes, np.uint64).view(np.int64),
                          np.array(parents, np.uint64).view(np.int64)))
-        frame = pd.DataFrame(rows, columns=["set_id", "shingles", "nodes", "parents"], dtype=object)
+        frame = pd.DataFrame(rows, columns=["set_id", "shingles", "size", "nodes", "parents"], dtype=object)
         return frame.assign(set_id=frame["set_id"].astype("Int64"))
 
     return documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row_hash"), run("text").alias("set")).select(
@@ -108,22 +111,24 @@ def describe(documents: DataFrame, repeats: int, threshold: float) -> DataFrame:
 def find_buckets(sets: DataFrame, small: int, block: int) -> DataFrame:
     """set_id and its buckets: array of (bucket, blocks), for sets that share one with another set.
 
-    sets has set_id, nodes and parents, one row per set.  Buckets that hold the
-    same sets count once.  blocks is 1 for buckets of up to block sets; larger
-    ones are dealt into so many blocks.
+    sets has set_id, size, nodes and parents, one row per set.  Buckets that hold the
+    same sets count once.  Larger buckets are dealt into blocks of about block sets and
+    block * BLOCK_SHINGLES shingles at most, so memory does not grow with the length of texts.
     """
-    member = (sets.select("set_id", F.explode(F.arrays_zip("nodes", "parents")).alias("at"))
-              .select("set_id", "at.nodes", "at.parents"))
-    sizes = stored(member.groupBy("nodes").agg(F.count("*").alias("n")).where("n > 1"), "node-sizes")
+    member = (sets.select("set_id", "size", F.explode(F.arrays_zip("nodes", "parents")).alias("at"))
+              .select("set_id", "size", "at.nodes", "at.parents"))
+    filled = F.greatest(F.count("*") / block, F.sum("size") / (block * BLOCK_SHINGLES))
+    sizes = stored(member.groupBy("nodes").agg(F.count("*").alias("n"), F.ceil(filled).cast("int").alias("blocks"))
+                   .where("n > 1"), "node-sizes")
     split = sizes.where(F.col("n") > small).select(F.col("nodes").alias("parents"))
-    shared = stored(member.join(sizes, "nodes"), "shared-nodes")
+    shared = stored(member.drop("size").join(sizes, "nodes"), "shared-nodes")
     leaves = (shared.where((F.col("parents") == 0) & (F.col("n") <= small))
               .unionByName(shared.where("parents <> 0").join(split, "parents", "left_semi")))
-    few = (leaves.where(F.col("n") <= small).groupBy("nodes").agg(F.sort_array(F.collect_set("set_id")).alias("sets"))
+    whole = (F.col("n") <= small) & (F.col("blocks") == 1)
+    few = (leaves.where(whole).groupBy("nodes").agg(F.sort_array(F.collect_set("set_id")).alias("sets"))
            .groupBy("sets").agg(F.min("nodes").alias("bucket"))
            .select("bucket", F.lit(1).alias("blocks"), F.explode("sets").alias("set_id")))
-    many = leaves.where(F.col("n") > small).select(
-        F.col("nodes").alias("bucket"), F.ceil(F.col("n") / block).cast("int").alias("blocks"), "set_id")
+    many = leaves.where(~whole).select(F.col("nodes").alias("bucket"), "blocks", "set_id")
     # A set has no more buckets than it reaches nodes.
     return few.unionByName(many).groupBy("set_id").agg(F.sort_array(F.collect_set(F.struct("bucket", "blocks"))).alias("buckets"))
 
@@ -223,11 +228,11 @@ def similar_documents(documents: DataFrame, threshold: float = 0.8, recall: floa
     ones are checked on the whole sets.  Null and empty texts are similar to nothing,
     nor to each other.  Texts of fewer than five words are similar if they are equal.
     """
-    described = stored(describe(documents, runs_for(threshold, recall), threshold)
+    described = stored(describe(documents, runs_for(recall), threshold)
                        .withColumn("row", F.monotonically_increasing_id()), "shingles")
     copies = stored(described.where("set_id is not null").groupBy("set_id")
                     .agg(F.min("row").alias("row"), F.count("*").alias("copies")), "sets")
-    sets = described.select("row", "set_id", "nodes", "parents").join(copies.select("row"), "row", "left_semi")
+    sets = described.select("row", "set_id", "size", "nodes", "parents").join(copies.select("row"), "row", "left_semi")
     compared = (described.select("row", "shingles")
                 .join(find_buckets(sets, small, block).join(copies, "set_id"), "row")
                 .withColumn("at", F.explode("buckets")).selectExpr("*", "at.bucket as bucket", "at.blocks as blocks")

@@ -6,7 +6,7 @@ import os
 
 import numpy as np
 
-from .common import words
+from .common import process_cache, words
 
 MARKER = "~"
 
@@ -63,14 +63,9 @@ class TokenEncoder:
         return [b"".join(map(self._known.__getitem__, w)) for w in held]
 
 
-_encoders: dict[str, TokenEncoder] = {}
-
-
 def encoder(path: str) -> TokenEncoder:
     """The process's encoder for a tokenizer file; Spark reuses its Python processes."""
-    if path not in _encoders:
-        _encoders[path] = TokenEncoder(path)
-    return _encoders[path]
+    return process_cache(path, lambda: TokenEncoder(path))
 
 
 def default_tokenizer() -> str:

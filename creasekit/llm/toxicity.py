@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import held_out, labelled_features, read_table, sigmoid, text_score, words
+from .common import held_out, label_share, labelled_features, process_cache, read_table, sigmoid, text_score, words
 
 # Frequent function words by which a text's language is told.
 FUNCTION_WORDS = {
@@ -31,6 +31,7 @@ WIDTHS = (1, 2, 3)
 DIMENSIONS = 12
 FILTERS = 12
 STEM = 5
+PIECE = 4096
 CACHED_WORDS = 400_000
 _PUNCTUATION = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 _LANGUAGE_OF = {w: [k for k, v in FUNCTION_WORDS.items() if w in v.split()]
@@ -53,12 +54,9 @@ class WordCodes(dict):
         return code
 
 
-_codes = WordCodes()
-
-
 def word_codes(text: str) -> np.ndarray:
     held = words(text)
-    return np.fromiter(map(_codes.__getitem__, held), dtype=np.int64, count=len(held))
+    return np.fromiter(map(process_cache("toxicity", WordCodes).__getitem__, held), dtype=np.int64, count=len(held))
 
 
 def language(codes: np.ndarray) -> int:
@@ -96,12 +94,17 @@ class ToxicityModel:
         return found
 
     def logit(self, codes: np.ndarray) -> float:
-        """Long texts are answered in pieces that overlap by the widest filter; the maximum is the same."""
+        """Long texts are answered in pieces, to bound memory.
+
+        Pieces overlap by the widest filter, and only the text's own ends have empty words
+        beside them, so the filters see the same windows as in one piece.
+        """
         best = np.zeros(len(WIDTHS) * FILTERS, dtype=np.float32)
-        step = 4096
-        for start in range(0, max(len(codes), 1), step):
-            piece = codes[max(start - max(WIDTHS) + 1, 0):start + step]
-            best = np.maximum(best, np.concatenate([a.max(axis=0) for a in self.answers(self.embed(piece))]))
+        pad = max(WIDTHS) - 1
+        for start in range(0, max(len(codes), 1), PIECE):
+            vectors = self.embed(codes[max(start - pad, 0):start + PIECE])
+            vectors = vectors[pad if start else 0:len(vectors) - (pad if start + PIECE < len(codes) else 0)]
+            best = np.maximum(best, np.concatenate([a.max(axis=0) for a in self.answers(vectors)]))
         return float(best @ self.output + self.bias)
 
     def score(self, codes: np.ndarray) -> float:
@@ -218,7 +221,7 @@ def toxicity_score(documents: DataFrame, labels: DataFrame, most_per_class: int
     and empty texts get the score of a text without words.
     """
     rows, known = labelled_features(documents, labels, "toxic", most_per_class, word_codes)
-    share = labels.where("toxic in (0, 1)").agg(F.avg("toxic")).first()[0]
+    share = label_share(labels, "toxic")
     model = fit(rows, known, 0.5 if share is None else share)
     shared = documents.sparkSession.sparkContext.broadcast(model)  # a few MB, whatever the corpus
     return text_score(lambda batch: np.array([shared.value.score(word_codes(t)) for t in batch]))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import combinations
 
 import pandas as pd
 from pyspark.ml.fpm import FPGrowth
@@ -53,14 +54,19 @@ def written_rule(host: str, path: str, rules: dict[str, list[tuple[str, str]]])
     return best, verdict
 
 
-def url_parts(host: str, path: str) -> list[str]:
-    """What rules are mined from: at most six parts of a URL, so a URL has at most 63 combinations."""
+def url_parts(host: str, path: str, query: str) -> list[str]:
+    """What rules are mined from: the parts of the host, every folder, the file's ending and the names in the query."""
     labels, segments = host.split("."), path.strip("/").split("/")
     name, _, ending = segments[-1].rpartition(".")
-    parts = {"top": labels[-1], "domain": ".".join(labels[-2:]), "site": ".".join(labels[-3:]),
-             "host": labels[0] if len(labels) > 3 else "", "folder": segments[0] if len(segments) > 1 else "",
-             "ending": ending if name else ""}
-    return [f"{k}={v}" for k, v in parts.items() if v]
+    parts = [("top", labels[-1]), ("domain", ".".join(labels[-2:])), ("site", ".".join(labels[-3:])),
+             ("host", labels[0] if len(labels) > 3 else ""), ("ending", ending if name else ""),
+             *(("folder", s) for s in segments[:-1]), *(("query", q.partition("=")[0]) for q in query.split("&"))]
+    return sorted({f"{k}={v}" for k, v in parts if v})
+
+
+def query_of(url: str | None) -> str:
+    """What stands between the first ? and the fragment."""
+    return url.partition("#")[0].partition("?")[2] if isinstance(url, str) else ""
 
 
 @dataclass
@@ -81,9 +87,9 @@ def mine_rules(labelled: DataFrame, least_support: float = 0.002, least_confiden
     """Mine rules from labelled URLs (parts, verdict).
 
     A rule's parts and verdict stand together in at least least_support of the URLs,
-    and least_confidence of the URLs with these parts have the verdict.  As a URL has
-    at most 63 combinations of parts, there are at most 63 / least_support rules,
-    whatever the number of URLs.  Without labelled URLs there are none.
+    and least_confidence of the URLs with these parts have the verdict.  Least support
+    bounds the number of rules, whatever the number of URLs: with k common parts in a
+    URL there are at most 2 ** k / least_support.  Without labelled URLs there are none.
     """
     if labelled.isEmpty():
         return MinedRules()
@@ -96,8 +102,8 @@ def mine_rules(labelled: DataFrame, least_support: float = 0.002, least_confiden
     kept: dict[frozenset, tuple[str, float]] = {}
     for row in sorted(found, key=lambda r: (len(r.antecedent), sorted(r.antecedent))):
         needs, says = frozenset(row.antecedent), row.verdict.partition("=")[2]
-        if any(general <= needs and kept[general][0] == says and kept[general][1] >= row.confidence
-               for general in kept if len(general) < len(needs)):
+        general = (kept.get(frozenset(part)) for size in range(1, len(needs)) for part in combinations(needs, size))
+        if any(rule and rule[0] == says and rule[1] >= row.confidence for rule in general):
             continue
         kept[needs] = says, row.confidence
         rarest = min(needs, key=lambda part: (support[part], part))
@@ -125,7 +131,7 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...], least_
             said = [written_rule(*s, by_host) for s in split]
             yield pd.DataFrame({"page_id": batch["page_id"].array, "host": [h for h, _ in split],
                                 "path": [p for _, p in split], "rule": [r for r, _ in said],
-                                "verdict": [v for _, v in said], "parts": [url_parts(*s) for s in split]})
+                                "verdict": [v for _, v in said], "parts": [url_parts(*s, query_of(u)) for s, u in zip(split, batch["url"])]})
 
     schema = "page_id decimal(20,0), host string, path string, rule string, verdict string, parts array<string>"
     parsed = stored(pages.select(F.col("page_id").cast("decimal(20,0)"), "url").mapInPandas(read, schema), "urls")

@@ -1,11 +1,14 @@
 """Classifiers and rules: held-out accuracy on the labelled tables, and odd rows."""
 
 import random
+import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from creasekit.llm import quality_classifier, quality_rules, toxicity
+from creasekit.llm.common import held_out
 
 from .conftest import prose
 
@@ -51,6 +54,40 @@ def test_scores_of_odd_rows(odd, none, labels, score):
     assert score(odd, labels.limit(0)).where("score = 0.5").count() == odd.count()
 
 
+def test_held_out_labels_teach_nothing(spark, data_root):
+    documents, known = (spark.read.parquet(f"{data_root}/sf0.001/{t}.parquet") for t in ("documents", "labels"))
+    flipped = known.select("doc_id", *[F.when(held_out(), 1 - F.col(c)).otherwise(F.col(c)).alias(c) for c in ("quality", "toxic")])
+    assert flipped.exceptAll(known).count() > 0
+    for score in (quality_classifier.quality_scores, quality_rules.quality_verdicts, toxicity.toxicity_scores):
+        assert score(documents, known).exceptAll(score(documents, flipped)).isEmpty()
+
+
+def test_long_texts_score_the_same_in_pieces(monkeypatch):
+    draw = np.random.default_rng(2)
+    rows = [draw.integers(0, 1 << 31, size=n) for n in (0, 1, 6, 7, 50, 61)]
+    model = toxicity.train(rows, np.array([0, 1, 0, 1, 0, 1]), epochs=2)
+    whole = [model.logit(r) for r in rows]
+    monkeypatch.setattr(toxicity, "PIECE", 6)
+    assert np.allclose([model.logit(r) for r in rows], whole)
+
+
+def test_toxic_documents_leave(odd, none, labels):
+    scores = toxicity.toxicity_scores(odd, labels)
+    kept = toxicity.without_toxic(odd, labels)
+    assert kept.columns == odd.columns and kept.count() == scores.where("predicted = 0").count()
+    assert toxicity.without_toxic(none, labels.limit(0)).count() == 0
+
+
+def test_counts_equal_brute_force(odd):
+    for (text,) in odd.select("text").distinct().collect():
+        text = (text or "")[:4000]
+        held, lines = re.findall(r"[^\x20\x09-\x0D]+", text), [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        runs = [tuple(held[i:i + 8]) for i in range(len(held) - 7)]
+        repeated = {i + k for i, r in enumerate(runs) if runs.count(r) > 1 for k in range(8)}
+        want = [len(held), sum(map(len, held)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)]
+        assert quality_rules.statistics(text)[:5].tolist() == want
+
+
 def test_rules_on_odd_rows(odd, none, labels):
     rows = quality_rules.quality_verdicts(odd, labels).collect()
     assert len(rows) == odd.count() and all(r.base_failed for r in rows if r.n_words < 20)

@@ -122,6 +122,37 @@ def test_fingerprints_follow_edits(odd, none):
     assert fingerprints.likeness(fingerprints.fingerprint("a"), fingerprints.fingerprint("a")) == 1
 
 
+def test_an_insertion_changes_few_leaves_of_a_long_line():
+    line = " ".join(f"w{k * 7919 % 1000}" for k in range(900))
+    assert fingerprints.likeness(fingerprints.fingerprint(line), fingerprints.fingerprint("x" + line)) > 0.9
+    assert "".join(fingerprints.pieces(line)) == line and fingerprints.pieces("a" * 1000) in (["a" * 1000], ["aaaa", "a" * 996])
+
+
+def test_rules_are_mined_from_deep_folders_and_queries(spark):
+    parts = [url_rules.url_parts("h.net", f"/{k}/x/{'ads' if k % 2 else 'news'}/{k}", "q=1&page=2") for k in range(60)]
+    assert parts[1] == ["domain=h.net", "folder=1", "folder=ads", "folder=x", "query=page", "query=q", "site=h.net", "top=net"]
+    labelled = spark.createDataFrame([(p, "block" if "folder=ads" in p else "allow") for p in parts], "parts array<string>, verdict string")
+    mined = url_rules.mine_rules(labelled, least_support=0.1)
+    assert mined.verdict(["folder=ads"]) == "block" and mined.verdict(["folder=news"]) == "allow"
+
+
+def test_blocks_bound_the_shingles_compared_at_once(spark, odd, monkeypatch):
+    want = {r.doc_id: r.links for r in similarity_join.similar_documents(odd).collect()}
+    monkeypatch.setattr(similarity_join, "BLOCK_SHINGLES", 1)
+    assert {r.doc_id: r.links for r in similarity_join.similar_documents(odd).collect()} == want
+
+
+def test_pipeline_keeps_clean_documents(spark, data_root):
+    import corpus_pipeline
+
+    packed = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
+    assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").isEmpty()
+    documents, labels = (spark.read.parquet(f"{data_root}/sf0.001/{t}.parquet") for t in ("documents", "labels"))
+    found = labels.join(packed.select("doc_id").distinct(), "doc_id", "left_semi").join(documents, "doc_id")
+    toxic, clean = found.where("toxic = 1").count(), labels.where("toxic = 0 and quality = 1").count()
+    assert toxic <= 0.3 * labels.where("toxic = 1").count() and found.where("toxic = 0 and quality = 1").count() >= 0.5 * clean
+
+
 def test_urls_by_written_and_mined_rules(spark):
     urls = ["http://A.Example.org/es/1?x", "https://example.org#f", "http://org/", "http://b.com/de/2", None, "no scheme", "http://c.net/en"]
     many = urls + [f"http://s{k % 9}.{'com' if k % 2 else 'org'}/{'de' if k % 2 else 'fr'}/{k}" for k in range(200)]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import checks
+from .operators.flatten import flatten
 from .operators.dedup import duplicate_documents, kept_documents, with_match_number
 from .plans import analytics, clean, dimensions, facts, profiles, records
 from .plans.star_schema import StarSchema, empty_store, write_layers
@@ -122,27 +123,36 @@ def _kept_of(spark, data_dir, match):
 
 def match_innings(spark, data_dir, match: int | None = None):
     kept, _ = _kept_of(spark, data_dir, match)
-    elems = kept.select("match_type_number", F.posexplode(
-        F.from_json("innings", "array<string>")).alias("innings_index", "value"))
+    elems = flatten(kept.select("match_type_number", "innings"), "innings")
     inn = F.from_json("value", "team string, overs array<string>")
-    return elems.select("match_type_number", F.col("innings_index").cast("bigint"),
-                        F.format_string("[%d]", "innings_index").alias("path"),
-                        inn["team"].alias("team"),
+    return elems.select("match_type_number", F.col("index").alias("innings_index"), "path", inn["team"].alias("team"),
                         F.coalesce(F.array_size(inn["overs"]), F.lit(0)).cast("bigint").alias("over_count"),
                         "value")
 
 
 def match_overs(spark, data_dir, match: int | None = None):
     kept, _ = _kept_of(spark, data_dir, match)
-    schema = "array<struct<team: string, overs: array<struct<over: string, deliveries: array<string>>>>>"
-    inn = kept.select("match_type_number", F.posexplode(F.from_json("innings", schema)).alias("i", "_inn"))
-    ovs = inn.select("match_type_number", "i", F.col("_inn.team").alias("team"),
-                     F.posexplode("_inn.overs").alias("j", "_ov"))
-    return ovs.select("match_type_number", F.col("i").cast("bigint").alias("innings_index"),
-                      F.col("j").cast("bigint").alias("over_index"),
-                      F.format_string("[%d].overs[%d]", "i", "j").alias("path"), "team",
-                      F.col("_ov.over").try_cast("bigint").alias("over"),
-                      F.coalesce(F.array_size("_ov.deliveries"), F.lit(0)).cast("bigint").alias("delivery_count"))
+    innings = flatten(kept.select("match_type_number", "innings"), "innings").select(
+        "match_type_number", F.col("index").alias("innings_index"), F.col("path").alias("innings_path"),
+        F.get_json_object("value", "$.team").alias("team"), F.col("value").alias("held"))
+    over = F.from_json("value", "over string, deliveries array<string>")
+    return flatten(innings, "held", "$.overs").select(
+        "match_type_number", "innings_index", F.col("index").alias("over_index"),
+        F.concat("innings_path", F.lit(".overs"), "path").alias("path"), "team",
+        over["over"].try_cast("bigint").alias("over"),
+        F.coalesce(F.array_size(over["deliveries"]), F.lit(0)).cast("bigint").alias("delivery_count"))
+
+
+def flatten_record(spark, data_dir):
+    """Dates, squads and officials of every raw document as flatten records; matches without officials keep a row."""
+    info = read_raw(spark, data_dir).select("stg_file_name", "stg_file_row_number", "info")
+    calls = [flatten(info, "info", f"$.{path}", outer=path == "officials").withColumn("call", F.lit(path))
+             for path in ("dates", "players", "officials")]
+    return union_all(calls).select("call", "stg_file_name", "stg_file_row_number", "seq", "key", "path", "index", "value", "this")
+
+
+def document_schema(spark, data_dir):
+    return profiles.document_schema(read_raw(spark, data_dir))
 
 
 def match_ball_extras(spark, data_dir, match: int | None = None):

@@ -42,19 +42,26 @@ def check_primary_key(df: DataFrame, key: str, content_col: str | None = None) -
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Orphan values per declared foreign key; NULL is never an orphan."""
+    """Orphan values per declared foreign key; NULL is never an orphan.
+
+    Each child table is read once: all its keys are counted together, and their
+    distinct values then meet the parents' keys in one join.
+    """
     spark: SparkSession = next(iter(tables.values())).sparkSession
     parts = []
-    for child, col, parent, pcol in FOREIGN_KEYS:
-        if child not in tables or parent not in tables:
+    for child in dict.fromkeys(key[0] for key in FOREIGN_KEYS):
+        declared = [k for k in FOREIGN_KEYS if k[0] == child and child in tables and k[2] in tables]
+        if not declared:
             continue
-        keys = tables[parent].select(F.col(pcol).alias("_k")).distinct()
-        values = (tables[child].where(F.col(col).isNotNull())
-                  .groupBy(F.col(col).cast("bigint").alias("key_value"))
-                  .agg(F.count(F.lit(1)).alias("rows")))
-        orphans = values.join(keys, values["key_value"] == keys["_k"], "left_anti")
-        parts.append(orphans.select(F.lit(child).alias("child_table"),
-                                    F.lit(col).alias("child_column"), "key_value", "rows"))
+        pairs = F.array(*[F.struct(F.lit(col).alias("child_column"), F.col(col).cast("bigint").alias("key_value"))
+                          for _, col, _, _ in declared])
+        values = (tables[child].select(F.inline(pairs)).where("key_value is not null")
+                  .groupBy("child_column", "key_value").agg(F.count(F.lit(1)).alias("rows")))
+        keys = reduce(DataFrame.unionByName, [
+            tables[parent].select(F.lit(col).alias("child_column"), F.col(pcol).cast("bigint").alias("key_value"))
+            for _, col, parent, pcol in declared])
+        parts.append(values.join(keys, ["child_column", "key_value"], "left_anti")
+                     .select(F.lit(child).alias("child_table"), "child_column", "key_value", "rows"))
     if not parts:
         return spark.createDataFrame([], "child_table string, child_column string, key_value bigint, rows bigint")
     return reduce(DataFrame.unionByName, parts)

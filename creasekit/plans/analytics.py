@@ -23,7 +23,7 @@ def sixes_by_venue(delivery_fact: DataFrame, match_fact: DataFrame, venues: Data
     joined = (per_match.join(match_fact.select("match_id", "venue_id"), "match_id")
               .join(venues.select("venue_id", "venue_name"), "venue_id"))
     return (joined.groupBy("venue_name").agg(F.sum("n").cast("bigint").alias("sixes"))
-            .orderBy(F.col("sixes").desc(), F.col("venue_name")))
+            .orderBy(F.col("sixes").desc(), F.asc_nulls_last("venue_name")))
 
 
 def named_matches(match_fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
@@ -48,7 +48,7 @@ def batter_runs(deliveries: DataFrame, match: int) -> DataFrame:
     return (deliveries.where(F.col("match_type_number") == match)
             .groupBy("team_name", "batter")
             .agg(F.sum(F.col("runs").try_cast("bigint")).alias("runs"))
-            .orderBy("team_name", "batter"))
+            .orderBy(F.asc_nulls_last("team_name"), F.asc_nulls_last("batter")))
 
 
 def team_totals(deliveries: DataFrame, match: int) -> DataFrame:
@@ -56,7 +56,7 @@ def team_totals(deliveries: DataFrame, match: int) -> DataFrame:
     return (deliveries.where(F.col("match_type_number") == match)
             .groupBy("team_name")
             .agg((F.sum(F.col("runs").try_cast("bigint")) + F.sum("extra_runs")).alias("total"))
-            .orderBy("team_name"))
+            .orderBy(F.asc_nulls_last("team_name")))
 
 
 def match_scorecard(per_ball: DataFrame, wickets: DataFrame) -> DataFrame:

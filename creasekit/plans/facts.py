@@ -212,11 +212,29 @@ def match_fact_corrected(matches: DataFrame, per_ball: DataFrame, kept_raw: Data
     return f.select(F.col("match_type_number").alias("match_id"), *cols)
 
 
-def delivery_fact(deliveries: DataFrame, teams: DataFrame, players: DataFrame) -> DataFrame:
-    """delivery_fact by name-only player lookups: a name held by k players gives k rows."""
+def player_ids(names: DataFrame, players: DataFrame) -> DataFrame:
+    """Per match, `ids`: each name on its balls with the ids of all players who bear it.
+
+    names holds (match_type_number, name), as ball_names gives it: some dozens a match.
+    """
+    held = names.join(players.select(F.col("player_name").alias("name"), "player_id"), "name")
+    by_name = held.groupBy("match_type_number", "name").agg(F.collect_list("player_id").alias("player_ids"))
+    return by_name.groupBy(F.col("match_type_number").alias("_match")).agg(
+        F.map_from_entries(F.collect_list(F.struct("name", "player_ids"))).alias("ids"))
+
+
+def delivery_fact(deliveries: DataFrame, teams: DataFrame, players: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """delivery_fact by name-only player lookups: a name held by k players gives k rows.
+
+    Players are looked up once for each match and name.  The balls then meet one
+    dictionary per match, so they are joined by match only, never by a player's name.  names
+    may hold ball_names(deliveries), where it is already known.
+    """
     d = _lookup(deliveries, teams, ["team_name"], ["team_name"], "team_id", "team_id")
+    ids = player_ids(ball_names(deliveries) if names is None else names, players)
+    d = d.join(ids, d["match_type_number"].eqNullSafe(ids["_match"]))
     for role, col in (("bowler_id", "bowler"), ("batter_id", "batter"), ("non_striker_id", "non_striker")):
-        d = _lookup(d, players, [col], ["player_name"], "player_id", role)
+        d = d.select("*", F.explode(F.try_element_at("ids", F.col(col))).alias(role))
     return d.select(
         F.col("match_type_number").alias("match_id"), "team_id", "bowler_id", "batter_id",
         "non_striker_id", "over", as_bigint("runs").alias("runs"),

@@ -180,7 +180,8 @@ def write_layers(store: TableStore, raw: DataFrame, fact_tables: tuple[str, ...]
             store.read("match_type_dim"), store.read("referee_dim")))
     if "delivery_fact" in fact_tables:
         store.replace("delivery_fact", by_match(facts.delivery_fact(
-            store.read("delivery_clean_tbl"), store.read("team_dim"), store.read("player_dim")), "match_id"))
+            store.read("delivery_clean_tbl"), store.read("team_dim"), store.read("player_dim"),
+            store.read(BALL_NAMES)), "match_id"))
         store.replace(DELIVERED_MATCHES, store.read("delivery_fact").select("match_id").distinct())
 
 

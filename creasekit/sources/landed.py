@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.framing import frame_documents
+from ..functions.framing import with_documents
 from ..functions.json_fields import as_date, match_number, utc_date
 from ..schemas import MATCH_RAW
 
@@ -79,7 +79,7 @@ def framed(files: DataFrame) -> DataFrame:
     """
     if "docs" in files.columns:
         return files
-    return files.withColumn("docs", frame_documents("body"))
+    return with_documents(files)
 
 
 def documents(files: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import hashlib
 import json
 
-from creasekit.functions.framing import split_documents
+from creasekit.functions.framing import split_documents, with_documents
 from creasekit.sources import landed
 
 MATCH = {"meta": {"revision": 1}, "info": {"match_type_number": 7}, "innings": []}
@@ -93,3 +93,23 @@ def test_bodies_outside_the_json_standard_are_rejected_and_odd_strings_survive()
     assert split_documents("[" * 200_000) is None
     documents = split_documents('[{"a": "\\ud800"}, {"b": 1}]')
     assert [d["doc"].encode() for d in documents] == [b'{"a":"\\ud800"}', b'{"b":1}']
+
+
+def test_spark_frames_bodies_as_the_helper_does(spark):
+    # Made-up bodies of every form, whole and broken.
+    one, pretty = json.dumps(MATCH), json.dumps(MATCH, indent=1)
+    odd = [{**MATCH, "info": {"match_type_number": n}} for n in (5.0, 5.5, "5", True, None, 1e30, -(2 ** 63), 2 ** 63, [1])]
+    bodies = [None, "", " \n", one, "﻿" + pretty + "\n\n", one + "\n" + one, one + one, one + ",", one[:-3], one + " x", "null", "5",
+              "[]", "[null]", '["a", {"meta": {}}, [1]]', json.dumps([MATCH] * 3), json.dumps([MATCH]) + " []", "<html>", "1], [2",
+              '1,"end', '{"meta": NaN}', '{"a": 1, "a": 2}', '[{"a": "\\ud800"}, {"b": 1}]', '["{\\"meta\\": {}}"]', "[" * 3000,
+              json.dumps({**MATCH, "meta": [], "innings": {}}), *map(json.dumps, odd), "[1, 2", "\xa0" + one]
+    rows = with_documents(spark.createDataFrame(list(enumerate(bodies)), "n int, body string")).orderBy("n").collect()
+
+    def told(docs):
+        if docs is None:
+            return None
+        return [(d["row_number"], d["is_match"], d["match_type_number"], json.loads(d["doc"]) if (d["doc"] or "")[:1] == "{" else None)
+                for d in docs]
+
+    for r in rows:
+        assert told(r.docs) == told(split_documents(r.body)), r.body

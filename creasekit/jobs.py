@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from .operators import checks
 from .operators.flatten import flatten
 from .operators.dedup import duplicate_documents, kept_documents, with_match_number
-from .plans import analytics, clean, dimensions, facts, profiles, records
+from .plans import analytics, cards, clean, dimensions, facts, profiles, records
 from .plans.star_schema import StarSchema, empty_store, write_layers
 from .schemas import STAR_TABLES
 from .session import new_work_dir
@@ -368,6 +368,23 @@ def event_standings(spark, data_dir):
     return records.event_standings(s.matches, s.per_ball, s.wickets)
 
 
+def batting_card(spark, data_dir):
+    return cards.batting_card(star(spark, data_dir).kept_innings)
+
+
+def team_ratings(spark, data_dir):
+    return cards.team_ratings(star(spark, data_dir).matches)
+
+
+def dashboard_summary(spark, data_dir):
+    """The dashboard's totals, written as a table and read back."""
+    s = star(spark, data_dir)
+    dims = {d: getattr(s, d) for d in ("date_dim", "match_type_dim", "team_dim", "venue_dim", "referee_dim")}
+    path = f"{new_work_dir(spark, 'dashboard')}/summary.parquet"
+    cards.dashboard_summary(s.match_fact_corrected, s.delivery_fact_corrected, dims).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def chase_win_probability(spark, data_dir):
     from .plans import chases
     s = star(spark, data_dir)

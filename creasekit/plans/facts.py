@@ -37,6 +37,24 @@ def first_referee(kept_raw: DataFrame) -> DataFrame:
         null_token(F.get(parse_info("info")["officials"]["match_referees"], 0)).alias("referee_name"))
 
 
+def match_members(matches: DataFrame, referees_by_match: DataFrame) -> DataFrame:
+    """The dimension members that each match's lookups need, as (match_type_number, dimension, member)."""
+    def need(dimension: str, *columns: str) -> Column:
+        return F.struct(F.lit(dimension).alias("dimension"), F.to_json(F.array(*[F.col(c).cast("string") for c in columns])).alias("member"))
+
+    needs = F.array(need("date_dim", "event_date"), need("match_type_dim", "match_type"), need("venue_dim", "venue", "city"),
+                    need("referee_dim", "referee_name"),
+                    *[need("team_dim", c) for c in ("first_team", "second_team", "toss_winner", "winner")])
+    return matches.join(referees_by_match, "match_type_number").select("match_type_number", F.inline(needs))
+
+
+def dimension_members(dimension: str, rows: DataFrame) -> DataFrame:
+    """Rows of a dimension as (dimension, member), named as match_members names them."""
+    keys = {"date_dim": ["full_dt"], "match_type_dim": ["match_type"], "venue_dim": ["venue_name", "city"],
+            "referee_dim": ["referee_name"], "team_dim": ["team_name"]}[dimension]
+    return rows.select(F.lit(dimension).alias("dimension"), F.to_json(F.array(*[F.col(c).cast("string") for c in keys])).alias("member"))
+
+
 def ball_names(deliveries: DataFrame) -> DataFrame:
     """The distinct team and player names on each match's balls, which the delivery fact looks up."""
     names = F.array("team_name", "bowler", "batter", "non_striker")

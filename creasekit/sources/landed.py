@@ -8,6 +8,8 @@ functions.framing; everything else is Spark expressions.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +36,13 @@ def bucket_objects(df: DataFrame) -> DataFrame:
 
 
 def read_landed_dir(spark: SparkSession, path: str, source: str, stream: bool = False,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None, only: list[str] | None = None,
+                    contents: bool = True) -> DataFrame:
     """Files under a directory as landed files; file_name is the path below `path`.
 
+    only names the files to open, if not all.  Without contents, the full path takes the body's
+    place, and no file is read.
+
     Uses the binaryFile source (one row per file, content as bytes); with
     stream=True new files are picked up trigger by trigger, oldest first.
     """
@@ -46,7 +52,8 @@ def read_landed_dir(spark: SparkSession, path: str, source: str, stream: bool =
         reader = reader.schema(BINARY_FILE_SCHEMA)
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(path)
+    # Paths may hold characters that a glob would take as its own.
+    files = reader.load([re.sub(r"([\\{}\[\]*?])", r"\\\1", p) for p in only] if only else path)
     root = path.rstrip("/") + "/"
     rel = F.regexp_replace("path", r"^[a-z]+:(//)?", "")
     rel_root = root.split(":", 1)[1] if ":" in root.split("/")[0] else root
@@ -55,7 +62,19 @@ def read_landed_dir(spark: SparkSession, path: str, source: str, stream: bool =
         F.when(rel.startswith(rel_root), F.substring(rel, len(rel_root) + 1, 1 << 30))
          .otherwise(rel).alias("file_name"),
         F.col("modificationTime").alias("last_modified"),
-        F.decode("content", "UTF-8").alias("body"))
+        F.decode("content", "UTF-8").alias("body") if contents else F.col("path"))
+
+
+def new_files_in(spark: SparkSession, path: str, source: str, history: DataFrame) -> DataFrame | None:
+    """Files under a directory that the load history lacks by name and time, with their bodies; None without any.
+
+    The directory is first listed without reading any file; then the new files alone are
+    opened.  Their paths pass through the driver, as in every listing by Spark.
+    """
+    name = ["source", "file_name", "last_modified"]
+    listed = read_landed_dir(spark, path, source, contents=False)
+    new = [r["path"] for r in listed.join(history.select(*name), name, "left_anti").select("path").collect()]
+    return read_landed_dir(spark, path, source, only=new) if new else None
 
 
 def stage_listing(files: DataFrame, prefix: str = "") -> DataFrame:

@@ -22,6 +22,7 @@ unread batch does nothing.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -140,6 +141,13 @@ def process_raw_batch(store: TableStore, batch: str) -> None:
             store.read("match_fact", exclude_batch=batch)
             .select(F.col("match_id").alias("match_type_number")),
             "match_type_number", "left_anti")
+        # An older match is looked up again only when a member that it names has just arrived.
+        arrived = reduce(DataFrame.unionByName, [
+            facts.dimension_members(d, store.read_batches(d, [batch]))
+            for d in ("date_dim", "team_dim", "venue_dim", "match_type_dim", "referee_dim")])
+        reopened = (facts.match_members(todo, store.read(MATCH_REFEREE)).join(arrived, ["dimension", "member"], "left_semi")
+                    .select("match_type_number"))
+        todo = todo.join(reopened.union(batch_matches), "match_type_number", "left_semi")
         keys = facts.match_keys(todo, store.read(MATCH_REFEREE), store.read("date_dim"),
                                 store.read("team_dim"), store.read("venue_dim"),
                                 store.read("match_type_dim"), store.read("referee_dim")).checkpoint()

@@ -10,7 +10,9 @@ import pytest
 
 from creasekit import jobs
 from creasekit.functions.framing import split_documents
-from creasekit.plans.star_schema import write_layers
+from creasekit.plans.star_schema import empty_store, write_layers
+from creasekit.session import new_work_dir
+from creasekit.sources import landed
 from creasekit.streaming import ingest
 from creasekit.streaming.refresh import load_new_files, refresh
 
@@ -84,3 +86,25 @@ def test_standing_refresh_fills_the_facts(spark, tmp_path):
         query.stop()
         assert store.read("match_fact").count() == k and store.read("load_rejects").count() == k
     assert store.read("match_raw").count() == 2
+
+
+def test_a_directory_load_opens_new_files_only(spark, tmp_path):
+    # Made-up landed files; one name holds characters that globs use, another a space.
+    def land(name, number):
+        document = {"meta": {}, "info": {"match_type_number": number}, "innings": []}
+        (tmp_path / name).write_text(json.dumps(document), encoding="utf-8")
+
+    names = ["a.json", "b [1].json", "c {x}é.json"]
+    for k, name in enumerate(names):
+        land(name, k)
+    store = empty_store(spark, new_work_dir(spark, "directory"))
+    first = landed.new_files_in(spark, str(tmp_path), "stage", store.read("load_history"))
+    assert sorted(r.file_name for r in first.collect()) == names
+    load_new_files(store, first)
+    assert landed.new_files_in(spark, str(tmp_path), "stage", store.read("load_history")) is None
+    land("d *new.json", 9)
+    os.utime(tmp_path / "d *new.json", (1, 1))  # older than every known file
+    second = landed.new_files_in(spark, str(tmp_path), "stage", store.read("load_history"))
+    assert len(second.inputFiles()) == 1 and [r.file_name for r in second.collect()] == ["d *new.json"]
+    load_new_files(store, second)
+    assert store.count("match_raw") == 4 and store.count("load_history") == 4

@@ -25,7 +25,7 @@ from .common import read_table, texts
 
 # Words of byte-level vocabularies: contractions, letters, digits, other signs, white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 REMEMBERED_PAIRS = 500_000
 LONGEST_REMEMBERED = 40
 _SHIFT = 32
@@ -228,23 +228,16 @@ def vocabulary(spark, path: str):
         return spark.sparkContext.broadcast(BytePairs(file.read()))
 
 
-def encoded(column: str, shared) -> Column:
-    """Column of the whole texts' ids as binary (see BytePairs.encode); null counts as the empty text."""
+def tokenized(column: str, shared) -> Column:
+    """Struct of the whole texts' ids, as binary, and the text decoded from them; null counts as the empty text.
 
-    @F.pandas_udf("binary")
-    def run(held: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.encode(t) for t in texts(held)], dtype=object)
-
-    # So marked, Spark encodes a text once, however many columns are made from its ids.
-    return run.asNondeterministic()(column)
-
-
-def decoded(column: str, shared) -> Column:
-    """Column of the texts that binary ids stand for."""
+    Both come from one Python process, which holds the vocabulary once.
+    """
 
-    @F.pandas_udf("string")
-    def run(held: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.decode(ids) for ids in held], dtype=object)
+    @F.pandas_udf("ids binary, decoded string")
+    def run(held: pd.Series) -> pd.DataFrame:
+        ids = [shared.value.encode(t) for t in texts(held)]
+        return pd.DataFrame({"ids": ids, "decoded": list(map(shared.value.decode, ids))}, dtype=object)
 
     return run(column)
 
@@ -257,8 +250,7 @@ def token_digests(documents: DataFrame, path: str) -> DataFrame:
     UTF-8).  Null texts count as empty.  path names a byte-level vocabulary file.
     """
     shared = vocabulary(documents.sparkSession, path)
-    ids = documents.select("doc_id", encoded("text", shared).alias("ids"))
-    return ids.withColumn("decoded", decoded("ids", shared)).select(
+    return documents.select("doc_id", tokenized("text", shared).alias("found")).select("doc_id", "found.*").select(
         "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 from collections.abc import Callable
 
 import numpy as np
@@ -25,10 +26,10 @@ from .common import read_table, texts
 
 # Words of byte-level vocabularies: contractions, letters, digits, other signs, white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 400_000
 REMEMBERED_PAIRS = 500_000
 LONGEST_REMEMBERED = 40
-_SHIFT = 32
+_SHIFT = 17
 
 
 def byte_letters() -> dict[str, int]:
@@ -93,7 +94,8 @@ class WordIds(dict):
         self.encode_word = encode_word
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.encode_word(word.encode()), dtype="<u4").tobytes()
+        ids = self.encode_word(word.encode())
+        ids = struct.pack(f"<{len(ids)}I", *ids)
         if len(word) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
@@ -115,10 +117,15 @@ class BytePairs:
                  and not any(t[k] for t in added for k in ("single_word", "lstrip", "rstrip")))
         if not usual:
             raise ValueError("not a plain byte-level vocabulary")
+        if len(model["vocab"]) + len(added) > 1 << _SHIFT:
+            raise ValueError("too many tokens")
         letters = byte_letters()
         self.special = {t["content"]: t["id"] for t in added}
         ids = {bytes(map(letters.__getitem__, word)): i for word, i in model["vocab"].items() if word not in self.special}
-        self.bytes_of = {i: word for word, i in ids.items()} | {i: word.encode() for word, i in self.special.items()}
+        self.bytes_of = [b""] * (1 + max([*ids.values(), *self.special.values()]))
+        for word, i in [*ids.items(), *((word.encode(), i) for word, i in self.special.items())]:
+            self.bytes_of[i] = word
+        self.length = list(map(len, self.bytes_of))
         # merges[pair] is the merge's place; parts and born tell how and when a token came to be.
         self.merges, self.parts, self.born = {}, {}, dict.fromkeys(ids.values(), -1)
         for place, pair in enumerate(model["merges"]):
@@ -139,7 +146,9 @@ class BytePairs:
         self.ending = [-1] * len(self.link)
         for state in sorted(range(1, len(self.link)), key=self.size.__getitem__):
             self.ending[state] = state_of.get(state, self.ending[self.link[state]])
-        self.shorter = {i: self.ending[self.link[state]] for state, i in state_of.items()}
+        self.shorter = [-1] * len(self.bytes_of)
+        for state, i in state_of.items():
+            self.shorter[i] = self.ending[self.link[state]]
         self._forget()
 
     def _forget(self) -> None:
@@ -174,19 +183,20 @@ class BytePairs:
 
     def encode_word(self, word: bytes) -> list[int]:
         """Ids of one word: the last token of every prefix, followed back from the end."""
-        step, link, size, pairs, length_of = self.step, self.link, self.size, self._pairs, self.bytes_of
+        step, link, size, pairs, length = self.step, self.link, self.size, self._pairs, self.length
+        ending, shorter = self.ending, self.shorter
         last, state, matched = [-1], 0, 0
         for end, byte in enumerate(word, start=1):
-            while (target := step.get(state << 8 | byte)) is None:
+            target = step.get(state << 8 | byte)
+            while target is None:
                 state = link[state]
                 matched = size[state]
+                target = step.get(state << 8 | byte)
             state = target
             matched += 1
-            token = self.ending[state if matched == size[state] else link[state]]
-            while True:
-                before = last[end - len(length_of[token])]
-                if before < 0:
-                    break
+            token = ending[state if matched == size[state] else link[state]]
+            before = last[end - length[token]]
+            while before >= 0:
                 pair = before << _SHIFT | token
                 fits = pairs.get(pair)
                 if fits is None:
@@ -195,12 +205,13 @@ class BytePairs:
                     fits = pairs[pair] = self.compatible(before, token)
                 if fits:
                     break
-                token = self.shorter[token]
+                token = shorter[token]
+                before = last[end - length[token]]
             last.append(token)
         ids, end = [], len(word)
         while end:
             ids.append(last[end])
-            end -= len(length_of[last[end]])
+            end -= length[last[end]]
         return ids[::-1]
 
     def encode(self, text: str) -> bytes:

@@ -2,6 +2,10 @@
 
 Each stage takes the documents that its predecessor kept and returns those it
 keeps, with the columns of documents; the last returns the packed sequences.
+
+Null and empty texts hold no words, so the quality rules drop them; a stage given them or
+an empty table handles both.  Of rows that repeat each other one stays.  Further columns
+pass through every stage but the last.
 """
 
 from __future__ import annotations

@@ -8,7 +8,6 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -647,52 +646,7 @@ def revision_field_diff(spark, data_dir):
     return revisions.revision_field_diff(raw, new_rows)
 
 
-# -- restart and equivalence rehearsals -----------------------------------------------------------
-def refresh_restart_after_failure(spark, data_dir, stop_points: tuple[int, ...] | None = None):
-    """Stop a refresh right after each of its table writes, rerun it, and compare with an uninterrupted run.
-
-    Reports, per table, the final row count and the largest number of
-    duplicate rows the interrupted runs added beyond the uninterrupted one,
-    and fails if any dimension id differs.
-    """
-    from .plans.compare import duplicate_rows
-    from .sources.store import WriteStopped
-    from .streaming.refresh import refresh
-    files = read_landed(spark, data_dir)
-    base = bootstrapped_store(spark, data_dir, "restart-base")
-    ref_store = base.clone(new_work_dir(spark, "restart-uninterrupted"))
-    refresh(ref_store, files)
-    tables = list(STAR_TABLES)
-    ref_counts = {t: ref_store.count(t) for t in tables}
-    ref_dups = {t: duplicate_rows(ref_store.read(t)) for t in tables}
-
-    def rehearse(k: int) -> dict[str, int]:
-        store = base.clone(new_work_dir(spark, f"restart-{k}"))
-        store.stop_after_writes = k
-        try:
-            refresh(store, files)
-            raise AssertionError(f"the refresh made fewer than {k} writes")
-        except WriteStopped:
-            pass
-        store.stop_after_writes = None
-        refresh(store, files)
-        for t in tables:
-            if store.count(t) != ref_counts[t]:
-                raise AssertionError(f"{t}: {store.count(t)} rows after restart at write {k}, "
-                                     f"{ref_counts[t]} without")
-        for dim in ("team_dim", "player_dim", "venue_dim", "match_type_dim", "referee_dim", "date_dim"):
-            a, b = store.read(dim), ref_store.read(dim)
-            if a.exceptAll(b).count() or b.exceptAll(a).count():
-                raise AssertionError(f"{dim}: ids differ after restart at write {k}")
-        return {t: duplicate_rows(store.read(t)) - ref_dups[t] for t in tables}
-
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        added = list(pool.map(rehearse, stop_points or range(1, ref_store.writes + 1)))
-    worst = {t: max(0, *(one[t] for one in added)) for t in tables}
-    rows = [(t, ref_counts[t], worst[t]) for t in tables]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint, duplicates_added bigint")
-
-
+# -- equivalence of incremental and whole builds -------------------------------------------------
 def incremental_equals_bootstrap(spark, data_dir):
     """Feed match_raw year by year (UTC year of stg_modified_ts) through the incremental steps
     and compare every table with the bootstrap over all of match_raw, on natural keys."""

@@ -35,10 +35,9 @@ code runs on any URI the cluster can reach.
 
 from __future__ import annotations
 
-import threading
 import time
 import uuid
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -49,15 +48,10 @@ from ..schemas import NOT_NULL, STAR_TABLES, WORK_TABLES
 FIRST_VERSION = "v0000000000000000000-initial"
 
 
-class WriteStopped(Exception):
-    """Raised after a configured number of table writes (used to rehearse a crash)."""
-
-
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, commit: str = "rename",
                  external: dict[str, list[str]] | None = None,
-                 schemas: dict[str, T.StructType] | None = None,
-                 stop_after_writes: int | None = None, enforce_not_null: bool = True):
+                 schemas: dict[str, T.StructType] | None = None, enforce_not_null: bool = True):
         if commit not in ("rename", "marker"):
             raise ValueError("commit must be 'rename' or 'marker'")
         self.spark = spark
@@ -65,10 +59,7 @@ class TableStore:
         self.commit = commit
         self.external = dict(external or {})
         self.schemas = {**STAR_TABLES, **WORK_TABLES, **(schemas or {})}
-        self.stop_after_writes = stop_after_writes
-        self.writes = 0
         self.enforce_not_null = enforce_not_null
-        self._lock = threading.Lock()
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -97,14 +88,6 @@ class TableStore:
         out.close()
         return True
 
-    def _read_marker(self, p: str) -> str:
-        stream = self._fs.open(self._Path(p))
-        reader = self.spark._jvm.java.io.BufferedReader(
-            self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-        reader.close()
-        return line or ""
-
     # -- versions ----------------------------------------------------------
     def version(self, table: str) -> str:
         """Name of the table's current version (the initial one until a replace)."""
@@ -124,16 +107,29 @@ class TableStore:
         return f"{self.root}/_commits/{table}/{self.version(table)}"
 
     # -- reads -----------------------------------------------------------
-    def data_paths(self, table: str) -> list[str]:
-        """Folders and files that currently make up the table."""
+    def data_paths(self, table: str, exclude_batch: str | None = None) -> list[str]:
+        """Folders and files that currently make up the table, from one listing of its folder."""
         version = self.version(table)
+        base = f"{self.root}/{table}/{version}"
         paths = list(self.external.get(table, [])) if version == FIRST_VERSION else []
-        base = self.path(table)
         names = self._list(base)
+        if self.commit == "rename" and f"b-{exclude_batch}" not in names:
+            return paths + ([base] if names else [])  # Spark lists the batches below it
         if any(n.startswith("part-") for n in names):
             paths.append(base + "/part-*")
-        paths += self.read_batches_paths(table, self.batches(table))
-        return paths
+        return paths + self._batch_paths(table, [b for b in self.batches(table) if b != exclude_batch])
+
+    def _batch_paths(self, table: str, committed: list[str]) -> list[str]:
+        if self.commit == "rename" or not committed:
+            return [f"{self.path(table)}/b-{b}" for b in committed]
+        attempts = self.spark.read.text([f"{self._commit_dir(table)}/b-{b}" for b in committed]).collect()
+        return [f"{self.path(table)}/_attempts/{r.value}" for r in attempts]
+
+    def _scan(self, table: str, paths: list[str]) -> DataFrame:
+        schema = self.schemas[table]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
 
     def read(self, table: str, exclude_batch: str | None = None) -> DataFrame:
         """The table's rows; exclude_batch leaves out one committed batch.
@@ -141,60 +137,23 @@ class TableStore:
         Leaving out a batch lets a rerun recompute that batch against the
         state it was first computed from.
         """
-        schema = self.schemas[table]
-        paths = self.data_paths(table)
-        if exclude_batch is not None:
-            skip = self.read_batches_paths(table, [exclude_batch])
-            paths = [p for p in paths if p not in skip]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def read_batches_paths(self, table: str, batch_ids: list[str]) -> list[str]:
-        paths = []
-        for b in batch_ids:
-            if not self.committed(table, b):
-                continue
-            if self.commit == "rename":
-                paths.append(f"{self.path(table)}/b-{b}")
-            else:
-                attempt = self._read_marker(f"{self._commit_dir(table)}/b-{b}")
-                paths.append(f"{self.path(table)}/_attempts/{attempt}")
-        return paths
+        return self._scan(table, self.data_paths(table, exclude_batch))
 
     def read_batches(self, table: str, batch_ids: list[str]) -> DataFrame:
-        """Rows of the given committed batches only."""
-        schema = self.schemas[table]
-        paths = self.read_batches_paths(table, batch_ids)
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        """Rows of the given batches, as far as they are committed."""
+        committed = set(self.batches(table))
+        return self._scan(table, self._batch_paths(table, [b for b in batch_ids if b in committed]))
 
     def batches(self, table: str) -> list[str]:
         """Committed batch ids of the current version, in name order."""
-        if self.commit == "rename":
-            names = [n for n in self._list(self.path(table)) if n.startswith("b-")]
-        else:
-            names = self._list(self._commit_dir(table))
-        return [n[2:] for n in names]
+        names = self._list(self.path(table) if self.commit == "rename" else self._commit_dir(table))
+        return [n[2:] for n in names if n.startswith("b-")]
 
     def committed(self, table: str, batch_id: str) -> bool:
         if self.commit == "rename":
             return self._exists(f"{self.path(table)}/b-{batch_id}")
         return self._exists(f"{self._commit_dir(table)}/b-{batch_id}")
 
-    def clone(self, root: str) -> "TableStore":
-        """A store at `root` that starts with this store's current tables, copying nothing.
-
-        The clone reads this store's current files as its base and writes
-        only its own batches and versions, so rehearsals and what-if runs can
-        start from one build.
-        """
-        tables = set(self.schemas) & (set(self._list(self.root)) | set(self.external))
-        base = {t: self.data_paths(t) for t in sorted(tables)}
-        return TableStore(self.spark, root, commit=self.commit, external=base,
-                          schemas=dict(self.schemas), enforce_not_null=self.enforce_not_null)
-
     # -- writes ----------------------------------------------------------
     def _write_checked(self, table: str, df: DataFrame, target: str) -> None:
         """Write df to target; raise ConstraintViolation when a NOT NULL column holds NULL.
@@ -220,9 +179,8 @@ class TableStore:
         version = f"v{time.time_ns():019d}-{uuid.uuid4().hex[:8]}"
         self._write_checked(table, df, f"{self.root}/{table}/{version}")
         self._fs.mkdirs(self._Path(f"{self.root}/_versions/{table}"))
-        with self._commit():
-            if not self._write_marker(f"{self.root}/_versions/{table}/{version}", ""):
-                raise OSError(f"{table}: version {version} could not be committed")
+        if not self._publish(lambda: self._write_marker(f"{self.root}/_versions/{table}/{version}", "")):
+            raise OSError(f"{table}: version {version} could not be committed")
 
     def append(self, table: str, df: DataFrame, batch_id: str) -> bool:
         """Append df as batch `batch_id`, exactly once; False when already committed."""
@@ -239,22 +197,14 @@ class TableStore:
             self._write_checked(table, df, f"{self.path(table)}/_attempts/{attempt}")
             self._fs.mkdirs(self._Path(self._commit_dir(table)))
             commit = lambda: self._write_marker(f"{self._commit_dir(table)}/b-{batch_id}", attempt)
-        with self._commit():
-            done = commit()
-            if not done and not self.committed(table, batch_id):
-                raise OSError(f"{table}: batch {batch_id} could not be committed")
+        done = self._publish(commit)
+        if not done and not self.committed(table, batch_id):
+            raise OSError(f"{table}: batch {batch_id} could not be committed")
         return done
 
-    @contextmanager
-    def _commit(self):
-        """Commits happen one at a time, and none after the store was told to stop."""
-        with self._lock:
-            if self.stop_after_writes is not None and self.writes >= self.stop_after_writes:
-                raise WriteStopped(f"stopped after {self.writes} table writes")
-            yield
-            self.writes += 1
-            if self.stop_after_writes is not None and self.writes >= self.stop_after_writes:
-                raise WriteStopped(f"stopped after {self.writes} table writes")
+    def _publish(self, commit: Callable[[], bool]) -> bool:
+        """Make a finished write visible to readers."""
+        return commit()
 
     def count(self, table: str) -> int:
         return self.read(table).count()

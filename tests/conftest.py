@@ -1,10 +1,12 @@
 import json
 import os
+import threading
 
 import pytest
 from pyspark.sql import SparkSession
 
 from creasekit.session import RECOMMENDED_CONF, checkpoint_root
+from creasekit.sources.store import TableStore
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +26,34 @@ def spark():
     yield session
 
 
+class WriteStopped(Exception):
+    """Stands for a crash right after a table write."""
+
+
+class StoppingStore(TableStore):
+    """A store that starts with another's tables, read in place, and fails after `stop` writes."""
+
+    def __init__(self, base, root, stop=None):
+        super().__init__(base.spark, root, external={t: base.data_paths(t) for t in base.schemas}, schemas=base.schemas)
+        self.left, self._one_at_a_time = stop, threading.Lock()
+
+    def _publish(self, commit):
+        with self._one_at_a_time:
+            if self.left == 0:
+                raise WriteStopped
+            done = super()._publish(commit)
+            if self.left is not None:
+                self.left -= 1
+                if self.left == 0:
+                    raise WriteStopped
+            return done
+
+
+def files_of(store):
+    """Every file below the store's folder; equal sets before and after a job mean that it wrote nothing."""
+    return {os.path.join(folder, name) for folder, _, names in os.walk(store.root.removeprefix("file:")) for name in names}
+
+
 # A made-up match document for the tests (the worked example of the clean,
 # dimension and fact rules), and helpers that vary it.
 GOLDEN = {

@@ -121,8 +121,3 @@ def test_each_reason_that_drops_a_match(spark):
     found = facts.match_fact_drops(t("match_detail_clean"), t("delivery_clean_tbl"), t(MATCH_REFEREE), t("date_dim"), t("team_dim"),
                                    t("venue_dim"), t("match_type_dim"), t("referee_dim"), t("match_fact"))
     assert dict(map(tuple, found.collect())) == {k: reason for k, reason in enumerate(cases) if reason}
-
-
-def test_restarts_add_no_row_twice(spark, data_root):
-    rows = jobs.refresh_restart_after_failure(spark, os.path.join(data_root, "sf0.001"), stop_points=(2, 12)).collect()
-    assert len(rows) == 12 and all(r.duplicates_added == 0 for r in rows) and any(r.row_count for r in rows)

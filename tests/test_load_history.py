@@ -16,7 +16,7 @@ from creasekit.sources import landed
 from creasekit.streaming import ingest
 from creasekit.streaming.refresh import load_new_files, refresh
 
-from .conftest import golden, raw_rows
+from .conftest import files_of, golden, raw_rows
 
 FILES = "source string, file_name string, last_modified timestamp, body string"
 T0 = dt.datetime(2024, 1, 1)
@@ -51,10 +51,11 @@ def test_known_files_are_skipped_and_changed_ones_loaded(spark, tmp_path):
     one, two = json.dumps(golden()), json.dumps(golden(match_type_number=9002))
     landed = [("stage", "a.json", T0, one), ("stage", "b.json", T0, "{not json")]
     assert load_new_files(store, spark.createDataFrame(landed, FILES))[0] is not None
-    writes = store.writes
+    before = files_of(store)
+    assert before
     # The bodies of known files are never read: these would fail the load.
     unread = spark.createDataFrame(landed, FILES).selectExpr("source", "file_name", "last_modified", "raise_error('read') as body")
-    assert load_new_files(store, unread)[0] is None and store.writes == writes
+    assert load_new_files(store, unread)[0] is None and files_of(store) == before
     landed[0] = ("stage", "a.json", T0 + dt.timedelta(days=1), two)
     load_new_files(store, spark.createDataFrame(landed, FILES))
     assert store.read("match_raw").count() == 2 and store.read("load_rejects").count() == 1

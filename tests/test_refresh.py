@@ -3,9 +3,11 @@
 import os
 
 from creasekit import jobs
-from creasekit.sources.store import WriteStopped
+from creasekit.session import new_work_dir
 from creasekit.streaming.refresh import refresh
 
+from .conftest import StoppingStore, WriteStopped, files_of
+
 
 def test_idle_refresh_adds_nothing(spark, data_root):
     rows = jobs.idle_refresh(spark, os.path.join(data_root, "sf0.001")).collect()
@@ -16,14 +18,13 @@ def test_restart_after_stop_equals_uninterrupted(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     ref, _ = jobs.refreshed_store(spark, d, "t-uninterrupted")
     files = jobs.read_landed(spark, d)
-    store = jobs.bootstrapped_store(spark, d, "t-stopped")
-    store.stop_after_writes = store.writes + 3
+    store = StoppingStore(jobs.bootstrapped_store(spark, d, "t-base"), new_work_dir(spark, "t-stopped"), stop=3)
     try:
         refresh(store, files)
         raise AssertionError("the refresh should have stopped")
     except WriteStopped:
         pass
-    store.stop_after_writes = None
+    store.left = None
     refresh(store, files)
     for t in ("match_raw", "match_detail_clean", "delivery_clean_tbl", "team_dim", "player_dim",
               "match_fact", "delivery_fact"):
@@ -35,10 +36,11 @@ def test_second_refresh_does_no_work(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     store, first = jobs.refreshed_store(spark, d, "t-idle")
     assert first.raw_batch is not None and first.processed_batches
-    writes = store.writes
+    before = files_of(store)
+    assert before
     second = refresh(store, jobs.read_landed(spark, d))
     assert second.raw_batch is None and second.processed_batches == []
-    assert store.writes == writes
+    assert files_of(store) == before
 
 
 def test_marker_commits_match_rename_commits(spark, data_root):

@@ -13,10 +13,9 @@ from creasekit.plans import chases, facts, revisions
 from creasekit.plans.star_schema import DIM_TABLES, empty_store, write_layers
 from creasekit.schemas import MATCH_REFEREE
 from creasekit.session import new_work_dir
-from creasekit.sources.store import WriteStopped
 from creasekit.streaming.reissues import apply_reissues, reissued_matches
 
-from .conftest import golden, raw_rows
+from .conftest import StoppingStore, WriteStopped, files_of, golden, raw_rows
 
 
 def _raw(spark, docs, *file):
@@ -56,7 +55,7 @@ def corrected(spark):
 def test_corrections_replace_older_versions(spark, corrected):
     base, later = corrected
     before = {d: base.read(d) for d in DIM_TABLES}
-    store = base.clone(new_work_dir(spark, "t-reissue"))
+    store = StoppingStore(base, new_work_dir(spark, "t-reissue"))
     store.append("match_raw", later, "second")
     assert apply_reissues(store) == 3
     rows = {r.match_id: r for r in reissued_matches(store).collect()}
@@ -69,19 +68,20 @@ def test_corrections_replace_older_versions(spark, corrected):
     assert _facts_hold(store)
     assert store.read("date_dim").agg(F.max("full_dt")).first()[0] == dt.date(2023, 11, 2)
     assert all(rows.exceptAll(store.read(d)).isEmpty() for d, rows in before.items())
-    writes = store.writes
-    assert apply_reissues(store) == 0 and store.writes == writes
+    written = files_of(store)
+    assert written
+    assert apply_reissues(store) == 0 and files_of(store) == written
 
 
 @pytest.mark.parametrize("stop", [3, 6, 11])
 def test_stopped_corrections_finish_on_rerun(spark, corrected, stop):
     base, later = corrected
-    store = base.clone(new_work_dir(spark, f"t-reissue-{stop}"))
+    store = StoppingStore(base, new_work_dir(spark, f"t-reissue-{stop}"))
     store.append("match_raw", later, "second")
-    store.stop_after_writes = store.writes + stop
+    store.left = stop
     with pytest.raises(WriteStopped):
         apply_reissues(store)
-    store.stop_after_writes = None
+    store.left = None
     assert apply_reissues(store) == 3 and _facts_hold(store)
     assert all(store.read(t).groupBy(store.read(t).columns[0]).count().where("count > 1").isEmpty() for t in DIM_TABLES)
 

@@ -1,4 +1,4 @@
-"""Stream ingest under a processing-time trigger, restart from checkpoint, and store clones."""
+"""Stream ingest under a processing-time trigger, restart from checkpoint, and stores over outside tables."""
 
 import datetime as dt
 import json
@@ -36,15 +36,15 @@ def test_processing_time_trigger_and_restart(spark, tmp_path):
     assert names == ["one.json", "two.json"]
 
 
-def test_clone_reads_base_and_writes_only_its_own_batches(spark, tmp_path):
+def test_outside_tables_are_read_in_place_and_never_written(spark, tmp_path):
     base = TableStore(spark, str(tmp_path / "base"))
     teams = spark.createDataFrame([(1, "A")], "team_id bigint, team_name string")
     base.replace("team_dim", teams)
-    clone = base.clone(str(tmp_path / "clone"))
-    assert clone.count("team_dim") == 1
-    clone.append("team_dim", spark.createDataFrame([(2, "B")], "team_id bigint, team_name string"), "b1")
-    assert clone.count("team_dim") == 2 and base.count("team_dim") == 1
-    assert clone.batches("team_dim") == ["b1"] and base.batches("team_dim") == []
+    other = TableStore(spark, str(tmp_path / "other"), external={"team_dim": base.data_paths("team_dim")})
+    assert other.count("team_dim") == 1
+    other.append("team_dim", spark.createDataFrame([(2, "B")], "team_id bigint, team_name string"), "b1")
+    assert other.count("team_dim") == 2 and base.count("team_dim") == 1
+    assert other.batches("team_dim") == ["b1"] and base.batches("team_dim") == []
 
 
 def test_directory_stream_ingest(spark, tmp_path):

@@ -137,6 +137,16 @@ def raw_rows(files: DataFrame) -> DataFrame:
                     F.col("last_modified").alias("stg_modified_ts"))
 
 
+def loaded_keys(raw: DataFrame, files: DataFrame) -> DataFrame:
+    """Content keys that both the raw table and the files hold, once each.
+
+    There are never more than the files have, so that loading a few files into a
+    large raw table does not move all of its keys.
+    """
+    wanted = files.select("stg_file_hashkey")
+    return raw.select("stg_file_hashkey").join(wanted, "stg_file_hashkey", "left_semi").distinct()
+
+
 def load_once(files: DataFrame, raw: DataFrame) -> DataFrame:
     """Files still to load: content not in raw, and one file per content key.
 
@@ -157,10 +167,13 @@ def unseen_files(files: DataFrame, history: DataFrame) -> DataFrame | None:
     """Landed files that the load history lacks by name and time; None when there are none.
 
     Names and times alone decide.  Bodies are read only when a file is new, and then
-    only of files at least as recent as the oldest new one.
+    only of files at least as recent as the oldest new one.  Of the history only the
+    entries of these files are compared, however long it has grown.
     """
     name = ["source", "file_name", "last_modified"]
-    new = files.select(*name).join(history.select(*name), name, "left_anti").checkpoint(eager=True)
+    listed = files.select(*name).checkpoint(eager=True)
+    seen = history.select(*name).join(listed, name, "left_semi")
+    new = listed.join(seen, name, "left_anti").checkpoint(eager=True)
     oldest = new.agg(F.min("last_modified")).first()[0]
     if oldest is None:
         return None
@@ -171,7 +184,7 @@ def load_history(keyed: DataFrame, taken: DataFrame, raw: DataFrame) -> DataFram
     """What a load does with each file.
 
     keyed holds every file with its content key, taken the framed files that load_once
-    chooses, raw the raw table before the load.
+    chooses, raw the raw table before the load or its loaded_keys.
     """
     loaded = F.size(F.filter("docs", lambda d: d["is_match"]))
     bad = F.size(F.filter("docs", lambda d: ~d["is_match"]))

@@ -66,7 +66,7 @@ def load_new_files(store: TableStore, files: DataFrame, on_error: str = "continu
         return None, store.spark.createDataFrame([], store.schemas["load_rejects"])
     keyed = landed.with_hashkey(files).drop("body").checkpoint(eager=True)
     bid = f"load-{batch_id or content_batch_id(keyed)}"
-    known = store.read("match_raw", exclude_batch=bid)
+    known = landed.loaded_keys(store.read("match_raw", exclude_batch=bid), keyed).checkpoint(eager=True)
     taken = landed.framed(landed.with_hashkey(landed.chosen_files(files, known, keyed))).drop("body").checkpoint(eager=True)
     history = landed.load_history(keyed, taken, known)
     rejects = landed.load_rejects(taken)

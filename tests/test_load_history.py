@@ -109,3 +109,9 @@ def test_a_directory_load_opens_new_files_only(spark, tmp_path):
     assert len(second.inputFiles()) == 1 and [r.file_name for r in second.collect()] == ["d *new.json"]
     load_new_files(store, second)
     assert store.count("match_raw") == 4 and store.count("load_history") == 4
+
+
+def test_a_load_compares_only_the_keys_of_its_files(spark):
+    raw = spark.createDataFrame([(f"k{i % 500}",) for i in range(1000)] + [(None,)], "stg_file_hashkey string")
+    files = spark.createDataFrame([("k1",), ("k1",), ("new",), (None,)], "stg_file_hashkey string")
+    assert [r[0] for r in landed.loaded_keys(raw, files).collect()] == ["k1"]

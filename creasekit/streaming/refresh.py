@@ -97,15 +97,20 @@ class LoadRejected(Exception):
 
 def process_raw_batch(store: TableStore, batch: str) -> None:
     """Clean, dimension and fact steps for one raw batch (each write at most once)."""
-    new_raw = store.read_batches("match_raw", [batch])
-    done_matches = store.read("match_detail_clean", exclude_batch=batch).select("match_type_number")
-    kept = (kept_documents(new_raw).join(done_matches, "match_type_number", "left_anti")
-            .checkpoint(eager=True))
-    concurrently(
-        lambda: store.append("match_detail_clean", clean.match_detail(kept), batch),
-        lambda: store.append("player_clean_tbl", by_match(clean.players(kept)), batch),
-        lambda: store.append("delivery_clean_tbl", by_match(clean.deliveries(kept)), batch),
-        lambda: store.append(MATCH_REFEREE, facts.first_referee(kept), batch))
+    from_documents = {
+        "match_detail_clean": clean.match_detail,
+        "player_clean_tbl": lambda kept: by_match(clean.players(kept)),
+        "delivery_clean_tbl": lambda kept: by_match(clean.deliveries(kept)),
+        MATCH_REFEREE: facts.first_referee}
+    # A rerun chooses the documents again only while a table made from them is missing.
+    missing = [t for t in from_documents if not store.committed(t, batch)]
+    if missing or not store.committed("referee_dim", batch):
+        new_raw = store.read_batches("match_raw", [batch])
+        done_matches = store.read("match_detail_clean", exclude_batch=batch).select("match_type_number")
+        kept = (kept_documents(new_raw).join(done_matches, "match_type_number", "left_anti")
+                .checkpoint(eager=True))
+    if missing:
+        concurrently(*[lambda t=t: store.append(t, from_documents[t](kept), batch) for t in missing])
     store.append(BALL_NAMES, facts.ball_names(store.read_batches("delivery_clean_tbl", [batch])), batch)
 
     md_new = store.read_batches("match_detail_clean", [batch])

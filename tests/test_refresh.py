@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from creasekit import jobs
 from creasekit.session import new_work_dir
 from creasekit.streaming.refresh import refresh
@@ -32,6 +34,23 @@ def test_restart_after_stop_equals_uninterrupted(spark, data_root):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, t
 
 
+def test_rerun_chooses_no_documents_again_once_their_tables_are_complete(spark, data_root, monkeypatch):
+    d = os.path.join(data_root, "sf0.001")
+    files = jobs.read_landed(spark, d)
+    store = StoppingStore(jobs.bootstrapped_store(spark, d, "t-late-base"), new_work_dir(spark, "t-late"), stop=14)
+    with pytest.raises(WriteStopped):
+        refresh(store, files)
+    assert store.batches("referee_dim") and not store.batches("delivery_fact")
+
+    def chosen_again(*_):
+        raise AssertionError("documents were chosen again")
+
+    monkeypatch.setattr("creasekit.streaming.refresh.kept_documents", chosen_again)
+    store.left = None
+    refresh(store, files)
+    assert store.batches("delivery_fact")
+
+
 def test_second_refresh_does_no_work(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     store, first = jobs.refreshed_store(spark, d, "t-idle")

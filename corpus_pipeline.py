@@ -42,8 +42,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's pieces with their places in training sequences."""
-    return pack_documents(docs, default_tokenizer())
+    """Every document's pieces with their places in training sequences.
+
+    The stages before it leave executors with little free memory, so few words are remembered.
+    """
+    return pack_documents(docs, default_tokenizer(), cached_words=250_000)
 
 
 STAGES = [

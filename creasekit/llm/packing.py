@@ -18,32 +18,41 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import read_table, stored, texts
+from .common import read_table, stored
 from .tokens import default_tokenizer, encode_in_parts
 
 Packing = list[list[int]]  # each sequence as a list of piece positions
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
-def cut_pieces(documents: DataFrame, tokenizer: str, limit: int, end_id: int) -> DataFrame:
-    """One row per piece of every document's ids, the end id included."""
+def cut_pieces(documents: DataFrame, tokenizer: str, limit: int, end_id: int,
+               cached_words: int = 1_500_000) -> DataFrame:
+    """One row per piece of every document's ids, the end id included.
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    Texts leave their Arrow batch one after another, so that a process never holds
+    all of a batch as Python strings.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch["doc_id"].array, encode_in_parts(tokenizer, texts(batch["text"]))):
+            found = encode_in_parts(tokenizer, (text.as_py() or "" for text in batch["text"]),
+                                    cached_words=cached_words)
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), found):
                 ids += end
                 for k, start in enumerate(range(0, len(ids) // 4, limit)):
                     part = ids[4 * start:4 * (start + limit)]
                     rows.append((doc_id, k, start, len(part) // 4, zlib.crc32(part)))
-            frame = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield frame.astype({"doc_id": batch["doc_id"].dtype})
+            columns = zip(*rows) if rows else [()] * len(kinds)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], names=list(kinds))
 
-    return documents.select("doc_id", "text").mapInPandas(run, PIECES)
+    kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
+    return documents.select("doc_id", "text").mapInArrow(run, PIECES)
 
 
 def best_fit(packing: Packing, loads: list[int], items: list[int], lengths: list[int], limit: int) -> None:
@@ -163,16 +172,17 @@ def pack_blocks(blocks: DataFrame, limit: int, islands: int, eras: int, children
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, limit: int = 2048, end_id: int = 0, block_size: int = 4096,
-                   islands: int = 3, eras: int = 2, children: int = 40) -> DataFrame:
+                   islands: int = 3, eras: int = 2, children: int = 40, cached_words: int = 1_500_000) -> DataFrame:
     """Pack the token ids of every document (doc_id, text) into sequences of at most limit tokens.
 
     Each document's ids are followed by end_id; null and empty texts are that id
     alone.  Returns one row per piece: doc_id, piece (from 0), start (ids of the
     document before it), length, ids_crc32, sequence_id and offset (place in the
     sequence, without gaps).  Repeated rows are packed as often as they occur, and
-    documents without an id keep a null id.  Other columns are not read.
+    documents without an id keep a null id.  Other columns are not read.  Each Python
+    process remembers the ids of up to cached_words words: fewer take less memory, more time.
     """
-    pieces = stored(cut_pieces(documents, tokenizer, limit, end_id)
+    pieces = stored(cut_pieces(documents, tokenizer, limit, end_id, cached_words)
                     .withColumn("uid", F.monotonically_increasing_id()), "pieces")
     short = pieces.where(F.col("length") < limit)
     count = math.ceil(short.count() / block_size)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 import numpy as np
 
@@ -63,9 +64,9 @@ class TokenEncoder:
         return [b"".join(map(self._known.__getitem__, w)) for w in held]
 
 
-def encoder(path: str) -> TokenEncoder:
+def encoder(path: str, cached_words: int = 1_500_000) -> TokenEncoder:
     """The process's encoder for a tokenizer file; Spark reuses its Python processes."""
-    return process_cache(path, lambda: TokenEncoder(path))
+    return process_cache(f"{path} {cached_words}", lambda: TokenEncoder(path, cached_words))
 
 
 def default_tokenizer() -> str:
@@ -73,13 +74,13 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def encode_in_parts(path: str, batch: list[str], chars: int = 1_000_000):
+def encode_in_parts(path: str, batch: Iterable[str], chars: int = 1_000_000, cached_words: int = 1_500_000):
     """The ids of each text in order, encoding about so many characters at a time."""
     part, size = [], 0
     for text in batch:
         part.append(text)
         size += len(text)
         if size >= chars:
-            yield from encoder(path).encode(part)
+            yield from encoder(path, cached_words).encode(part)
             part, size = [], 0
-    yield from encoder(path).encode(part) if part else ()
+    yield from encoder(path, cached_words).encode(part) if part else ()

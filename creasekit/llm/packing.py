@@ -23,14 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import read_table, stored
-from .tokens import default_tokenizer, encode_in_parts
+from .tokens import CACHED_WORDS, default_tokenizer, encode_in_parts
 
 Packing = list[list[int]]  # each sequence as a list of piece positions
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
 def cut_pieces(documents: DataFrame, tokenizer: str, limit: int, end_id: int,
-               cached_words: int = 1_500_000) -> DataFrame:
+               cached_words: int = CACHED_WORDS) -> DataFrame:
     """One row per piece of every document's ids, the end id included.
 
     Texts leave their Arrow batch one after another, so that a process never holds
@@ -172,7 +172,7 @@ def pack_blocks(blocks: DataFrame, limit: int, islands: int, eras: int, children
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, limit: int = 2048, end_id: int = 0, block_size: int = 4096,
-                   islands: int = 3, eras: int = 2, children: int = 40, cached_words: int = 1_500_000) -> DataFrame:
+                   islands: int = 3, eras: int = 2, children: int = 40, cached_words: int = CACHED_WORDS) -> DataFrame:
     """Pack the token ids of every document (doc_id, text) into sequences of at most limit tokens.
 
     Each document's ids are followed by end_id; null and empty texts are that id

@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from creasekit.llm import fingerprints, mixing, packing, similarity_join, token_files, url_rules, warc
-from creasekit.llm.tokens import default_tokenizer
+from creasekit.llm.tokens import TokenEncoder, default_tokenizer
 from creasekit.session import new_work_dir
 
 
@@ -184,3 +184,16 @@ def test_cutting_pieces_never_holds_a_batch_as_strings():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert pieces >= 1500 and peak < 30e6
+
+
+def test_word_ids_equal_the_library_and_plain_words_need_only_its_model():
+    # Words made up for the test.
+    plain = ["Plain words, 12 of them: DON'T 'Stop' we'll (they're) x'd a''s", "Été ÀÇÑ, Straße ÿ1é2! \x0b\t tail~ ~", "A.B-c_d"]
+    odd = ["H\u0331 h\u0331 e\u0301 E\u0301s", "\u212aelvin lo\u017f \u0130stanbul \u039f\u03a3 \u00b5\u00d7\u00f7\u00aa", "a\x1cb \x00 \x7f a\u00a0b \u0085",
+           "x<|endoftext|>Y <|ENDOFTEXT|> <|startoftext|>", "漢字 👍 ٣ Ⅷ", ""]
+    encoder, seen = TokenEncoder(default_tokenizer(), cached_words=40), []
+    whole = encoder._ids
+    encoder._ids = lambda text: seen.append(text) or whole(text)
+    for batch in ([*plain[:1], *plain[2:]], plain[1:2], odd, [*odd, *plain], [" ".join(odd + plain)]):
+        assert [i + b"\0" * 4 for i in encoder.encode(batch)] == [_ids(t, 0).tobytes() for t in batch]
+    assert any("漢字" in t for t in seen) and not any("Plain" in t or "Été" in t for t in seen)
